@@ -129,19 +129,19 @@ def comparable_day(col: Column) -> Column:
 def parse_day(col: Column) -> Column:
     """Read ``yyyy-MM-dd`` or ``yyyyMMdd`` text as a date; anything else is null."""
     compact = F.regexp_replace(col, "-", "")
-    return F.when(compact.rlike(r"^\d{8}$"), F.try_to_date(compact, F.lit("yyyyMMdd")))
+    return F.when(compact.rlike(r"^\d{8}$"), F.try_to_date(compact, "yyyyMMdd"))
 
 
 def resolve_month_day(mmdd: Column, anchor: DateLike) -> Column:
     """Give a year-less ``MM-dd`` the anchor's year, or the year before when that
     date would fall after the anchor."""
     a = as_date(anchor)
-    this_year = F.try_to_date(F.concat(F.lit(f"{a.year}-"), mmdd), F.lit("yyyy-MM-dd"))
-    last_year = F.try_to_date(F.concat(F.lit(f"{a.year - 1}-"), mmdd), F.lit("yyyy-MM-dd"))
+    this_year = F.try_to_date(F.concat(F.lit(f"{a.year}-"), mmdd), "yyyy-MM-dd")
+    last_year = F.try_to_date(F.concat(F.lit(f"{a.year - 1}-"), mmdd), "yyyy-MM-dd")
     return F.when(this_year > F.lit(a), last_year).otherwise(F.coalesce(this_year, last_year))
 
 
 def last_day_of_month_text(month: Column) -> Column:
     """Day count of a ``yyyy-MM`` month."""
-    return F.dayofmonth(F.last_day(F.try_to_date(F.concat(month, F.lit("-01")), F.lit("yyyy-MM-dd"))))
+    return F.dayofmonth(F.last_day(F.try_to_date(F.concat(month, F.lit("-01")), "yyyy-MM-dd")))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arrearlytics import config as C
-from arrearlytics.plans import marts
+from arrearlytics.plans import agencies, cohorts, marts, recovery, trends, workforce
 from arrearlytics.sources.tables import load_source
 
 
@@ -113,3 +113,127 @@ def precall_afterkeep(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) ->
     return marts.precall_afterkeep(
         _src(spark, folder, "kept_case_calls"), _src(spark, folder, "holiday_calendar"), as_of
     )
+
+
+# ---- recovery curves and grids --------------------------------------------
+
+def stage_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, scope: str = "all") -> DataFrame:
+    """Cumulative S-module recovery per case type and month, by day."""
+    daily = marts.stage_daily(_src(spark, folder, "stage_ledger"), as_of, C.S_MODULES, scope)
+    return recovery.stage_recovery_curve(daily, scope)
+
+
+def stage_recovery_table(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, scope: str = "all") -> DataFrame:
+    """Day x S-module x latest three months grid of recovery rates."""
+    return recovery.stage_recovery_table(stage_recovery_curve(spark, folder, as_of, scope), scope)
+
+
+def m2_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Cumulative M2 recovery per month, by day."""
+    return recovery.late_recovery_curve(m2_class_all(spark, folder, as_of))
+
+
+def m2_recovery_table(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Day x latest three months grid of M2 recovery with heat scores."""
+    return recovery.late_recovery_table(m2_recovery_curve(spark, folder, as_of))
+
+
+def m1_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Daily month-to-date M1 recovery for new, old and overall."""
+    return recovery.m1_recovery_curve(m1_assignment_repayment(spark, folder, as_of))
+
+
+def m1_recovery_table(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Day x latest three months M1 grid per segment: volume, rate and heat score."""
+    return recovery.m1_recovery_table(m1_recovery_curve(spark, folder, as_of))
+
+
+# ---- billing cohorts ------------------------------------------------------
+
+def overdue_rate_monthly(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Monthly one-day overdue rates, same period to date."""
+    return cohorts.overdue_rate_monthly(m0_billing(spark, folder, as_of), as_of)
+
+
+def overdue_rate_weekly(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """One-day overdue rate of the latest twelve Sunday weeks."""
+    return cohorts.overdue_rate_weekly(m0_billing(spark, folder, as_of), as_of)
+
+
+def cure_rate_weekly(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """k-day cure rates per Sunday week, latest twelve weeks."""
+    return cohorts.cure_rate_weekly(m0_billing(spark, folder, as_of), as_of)
+
+
+def cure_rate_monthly(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Monthly 7- and 30-day cure rates, same period to date."""
+    return cohorts.cure_rate_monthly(m0_billing(spark, folder, as_of), as_of)
+
+
+def merged_order_share(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Share of one-day-overdue principal from merged-order users per month."""
+    return cohorts.merged_order_share(m0_billing_grouped(spark, folder, as_of), as_of)
+
+
+def cure_rate_by_segment(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Monthly cure rates per merged-order indicator."""
+    return cohorts.cure_rate_by_segment(m0_billing_grouped(spark, folder, as_of), as_of)
+
+
+# ---- agencies -------------------------------------------------------------
+
+def agency_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Cumulative recovery per agency and case type, latest two months."""
+    return agencies.agency_recovery_curve(agency_daily(spark, folder, as_of))
+
+
+def agency_month_comparison(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Previous versus current month agency recovery on aligned days."""
+    return agencies.agency_month_comparison(agency_recovery_curve(spark, folder, as_of))
+
+
+def agency_ranking(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Current-month agency ranking per case type on the last aligned day."""
+    curve = agency_recovery_curve(spark, folder, as_of)
+    return agencies.agency_ranking(agencies.agency_month_comparison(curve), curve)
+
+
+# ---- workforce ------------------------------------------------------------
+
+def worktime_comparison(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, channel: str = "total") -> DataFrame:
+    """Work time per S-module queue label, slot and month, with the latest change."""
+    rows = marts.worktime(_src(spark, folder, "collector_days"), as_of, channel)
+    return workforce.worktime_comparison(rows, channel)
+
+
+def caseload_rollup(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Monthly caseload per staffing mode and overall."""
+    return workforce.caseload_rollup(case_stock(spark, folder, as_of))
+
+
+def caseload_breakdown(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Monthly caseload per case group and staffing mode, with per-mode totals."""
+    stock = case_stock(spark, folder, as_of)
+    return workforce.caseload_breakdown(stock, workforce.caseload_rollup(stock), as_of)
+
+
+# ---- call and dialler trends ----------------------------------------------
+
+def call_productivity_trend(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Last five weeks of call-effort ratios for types active in the latest week."""
+    return trends.call_productivity_trend(full_call(spark, folder, as_of))
+
+
+def call_type_trend(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Last twelve weeks of connect rate, calls and share per call type."""
+    return trends.call_type_trend(connect_rate(spark, folder, as_of))
+
+
+def dialler_trend(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Daily dialler ratios over sixty days as long rows with key points."""
+    return trends.dialler_trend(precall_task(spark, folder, as_of), as_of)
+
+
+def afterkeep_trend(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Daily after-keep ratios over sixty days as long rows with key points."""
+    return trends.afterkeep_trend(precall_afterkeep(spark, folder, as_of), as_of)
