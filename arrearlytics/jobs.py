@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arrearlytics import config as C
-from arrearlytics.plans import agencies, cohorts, marts, recovery, trends, workforce
+from arrearlytics.plans import agencies, cohorts, kpis, marts, recovery, trends, workforce
 from arrearlytics.sources.tables import load_source
 
 
@@ -237,3 +237,103 @@ def dialler_trend(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> Data
 def afterkeep_trend(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Daily after-keep ratios over sixty days as long rows with key points."""
     return trends.afterkeep_trend(precall_afterkeep(spark, folder, as_of), as_of)
+
+
+# ---- headline KPIs --------------------------------------------------------
+
+def _optional_source(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """A source that a folder may lack (the aging ledger); None when absent."""
+    try:
+        return _src(spark, folder, name)
+    except Exception as exc:  # a missing path is reported by Spark as an analysis error
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def kpi_overdue(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Overdue rates of the latest billing month to date against the previous month."""
+    return kpis.kpi_overdue(m0_billing(spark, folder, as_of))
+
+
+def kpi_weekly_cure(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Latest mature-week 7- and 15-day cure rates and their changes."""
+    return kpis.kpi_weekly_cure(m0_billing(spark, folder, as_of), as_of)
+
+
+def kpi_monthly_cure(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Latest eligible monthly 7- and 30-day cure rates and their changes."""
+    return kpis.kpi_monthly_cure(m0_billing(spark, folder, as_of), as_of)
+
+
+def kpi_segment_cure(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Latest eligible 7-day cure rate per merged-order indicator."""
+    return kpis.kpi_segment_cure(m0_billing_grouped(spark, folder, as_of), as_of)
+
+
+def kpi_merged_share(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Merged-order share of overdue principal: latest, previous and change."""
+    return kpis.kpi_merged_share(merged_order_share(spark, folder, as_of))
+
+
+def kpi_m1_recovery(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """M1 month-to-date recovery per segment against the same day a month earlier."""
+    return kpis.kpi_m1_recovery(m1_recovery_curve(spark, folder, as_of))
+
+
+def kpi_m2_recovery(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """M2 month-to-date cumulative recovery on the latest day and its change."""
+    return kpis.kpi_m2_recovery(m2_class_all(spark, folder, as_of))
+
+
+def m6_class_all(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Daily principal of cases 31-180 days overdue, from the folder's aging ledger."""
+    return marts.m6_class_all(_src(spark, folder, "aging_ledger"), as_of)
+
+
+def m6_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Cumulative recovery of cases 31-180 days overdue per month, by day."""
+    return recovery.late_recovery_curve(m6_class_all(spark, folder, as_of))
+
+
+def kpi_m2m6_recovery(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Month-to-date recovery of cases 31-180 days overdue on the latest day."""
+    return kpis.kpi_m2m6_recovery(m6_class_all(spark, folder, as_of))
+
+
+def all_kpis(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Every KPI row of the report, computed from the sources in ``folder``.
+
+    The 31-180 days KPI needs an aging ledger; a folder without one leaves
+    that value null (its row is still present in the report).
+    """
+    parts = [
+        kpis.kpi_calendar(spark, as_of),
+        kpi_overdue(spark, folder, as_of), kpi_weekly_cure(spark, folder, as_of),
+        kpi_monthly_cure(spark, folder, as_of), kpi_segment_cure(spark, folder, as_of),
+        kpi_merged_share(spark, folder, as_of), kpi_m1_recovery(spark, folder, as_of),
+        kpi_m2_recovery(spark, folder, as_of),
+    ]
+    aging = _optional_source(spark, folder, "aging_ledger")
+    if aging is not None:
+        parts.append(kpis.kpi_m2m6_recovery(marts.m6_class_all(aging, as_of)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def kpi_directions(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Direction and favourability of every headline change."""
+    return kpis.kpi_directions(all_kpis(spark, folder, as_of))
+
+
+def kpi_report(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """The weekly headline table: every report value with unit, periods and direction."""
+    return kpis.kpi_report(all_kpis(spark, folder, as_of))
+
+
+def kpi_template_coverage(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
+                          required=kpis.KPI_NAMES, strict: bool = False) -> DataFrame:
+    """Names a report template asks for against the KPIs computed for ``as_of``."""
+    return kpis.kpi_template_coverage(all_kpis(spark, folder, as_of), required, strict)

@@ -125,7 +125,7 @@ def monthly_cure_sums(
     return out.withColumn("cutoff_day", F.lit(cutoff)).withColumn("hidden", hidden)
 
 
-def _cure_rates(sums: DataFrame) -> DataFrame:
+def cure_rates(sums: DataFrame) -> DataFrame:
     def rate(num_a, num_b, ok):
         return F.when(~F.col("hidden") & ok,
                       F.lit(100.0) * (F.col(num_a) - F.col(num_b)).cast("double") / F.col(num_a).cast("double"))
@@ -141,7 +141,7 @@ def cure_rate_monthly(m0: DataFrame, as_of=C.REPORT_DATE, fallback: bool = True)
     Each rate uses its own mature rows and its own one-day balance.  A fully
     cured month (31-day balance 0) gives a null 30-day rate.
     """
-    out = _cure_rates(monthly_cure_sums(m0, as_of, (), fallback))
+    out = cure_rates(monthly_cure_sums(m0, as_of, (), fallback))
     return out.select("month", "cutoff_day", "pd1", "cure_7d_pct", "cure_30d_pct")
 
 
@@ -165,5 +165,5 @@ def cure_rate_by_segment(
     the five-day figure some legacy reports show under the 7-day label.
     """
     sums = monthly_cure_sums(m0_grouped, as_of, ["c_billing_user_overdue_ind"], fallback, balance_day)
-    out = _cure_rates(sums)
+    out = cure_rates(sums)
     return out.select("month", "c_billing_user_overdue_ind", "cutoff_day", "pd1", "cure_7d_pct", "cure_30d_pct")
