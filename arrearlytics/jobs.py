@@ -10,11 +10,18 @@ logic can be reused on DataFrames from any other origin.
 
 from __future__ import annotations
 
+import os
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrearlytics import config as C
-from arrearlytics.plans import agencies, cohorts, kpis, marts, recovery, trends, workforce
-from arrearlytics.sources.tables import load_source
+from arrearlytics.functions import calendar as cal
+from arrearlytics.plans import agencies, cohorts, kpis, marts, quality, recovery, runs, trends, workforce
+from arrearlytics.sources import extracts, sinks
+from arrearlytics.sources.tables import MAIN_DATES, REPORT_SOURCES, load_source, load_sources, read_raw
 
 
 def _src(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -337,3 +344,210 @@ def kpi_template_coverage(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
                           required=kpis.KPI_NAMES, strict: bool = False) -> DataFrame:
     """Names a report template asks for against the KPIs computed for ``as_of``."""
     return kpis.kpi_template_coverage(all_kpis(spark, folder, as_of), required, strict)
+
+
+# ---- quality checks -------------------------------------------------------
+
+def stage_mart_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Check findings of the S-module and M2 daily marts."""
+    return quality.stage_mart_checks(
+        s_class_all(spark, folder, as_of), s_class_new(spark, folder, as_of),
+        s_class_mtd(spark, folder, as_of), m2_class_all(spark, folder, as_of),
+    )
+
+
+def m1_billing_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Check findings of the M1 and billing marts."""
+    return quality.m1_billing_checks(
+        m1_assignment_repayment(spark, folder, as_of), m0_billing(spark, folder, as_of),
+        m0_billing_grouped(spark, folder, as_of),
+    )
+
+
+def agency_worktime_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Check findings of the agency and work-time marts."""
+    return quality.agency_worktime_checks(
+        agency_daily(spark, folder, as_of),
+        {"worktime_total": worktime_total(spark, folder, as_of), "worktime_call": worktime_call(spark, folder, as_of),
+         "worktime_wa": worktime_wa(spark, folder, as_of)},
+    )
+
+
+def call_mart_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Check findings of the caseload, call-effort and connect-rate marts."""
+    return quality.call_mart_checks(
+        case_stock(spark, folder, as_of), full_call(spark, folder, as_of), connect_rate(spark, folder, as_of)
+    )
+
+
+def precall_mart_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Check findings of the two dialler marts."""
+    return quality.precall_mart_checks(precall_task(spark, folder, as_of), precall_afterkeep(spark, folder, as_of))
+
+
+def source_repeat_check(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Rows, distinct rows and repeated rows of every source table, whole."""
+    parts = [quality.repeat_profile(n, read_raw(spark, n, folder)) for n in REPORT_SOURCES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def source_month_profile(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Rows and first and last date per source table and month of its main date."""
+    parts = [quality.month_profile(n, read_raw(spark, n, folder), MAIN_DATES[n]) for n in REPORT_SOURCES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def as_of_resolution(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """The as-of date implied by the billing data (fails when none can be inferred)."""
+    return quality.resolve_as_of(_src(spark, folder, "billing_cohorts"))
+
+
+def billing_date_gaps(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Billing dates missing from the billing mart between its first and last date."""
+    return quality.missing_dates(m0_billing(spark, folder, as_of), "billing_date")
+
+
+def dial_task_key_check(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Dialler task-days carried by more than one distinct task version."""
+    return quality.multi_version_keys(dial_task_dimension(spark, folder, as_of), ["dt", "task_id"])
+
+
+# ---- runs -------------------------------------------------------------------
+
+def run_root(spark: SparkSession, folder: str, output: str | None = None) -> str:
+    """Where the runs over ``folder`` write: ``output``, or a folder named after
+    the source folder under the shared checkpoint folder."""
+    if output:
+        return output
+    tag = re.sub(r"[^A-Za-z0-9_.-]+", "_", folder.rstrip("/").split("/")[-1] or "sources")
+    return os.path.join(sinks.output_root(spark), tag)
+
+
+def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return load_sources(spark, folder)
+
+
+def mart_extract_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
+    """Build every mart of ``as_of``, write each as that date's partition, and
+    return the manifest rows of the run."""
+    root = run_root(spark, folder, output)
+    return runs.extract_marts(spark, _sources(spark, folder), root, as_of)
+
+
+def _extracted(spark: SparkSession, folder: str, as_of, output: str | None):
+    root = run_root(spark, folder, output)
+    manifest = runs.extract_marts(spark, _sources(spark, folder), root, as_of)
+    return root, manifest, runs.read_marts(spark, root, as_of)
+
+
+def dataset_completeness(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None,
+                         expected=runs.MART_NAMES) -> DataFrame:
+    """Datasets of an extract run against the expected list; stops the run
+    (raises) when any expected dataset is missing."""
+    _, manifest, _ = _extracted(spark, folder, as_of, output)
+    return quality.require_complete(quality.dataset_completeness(manifest, expected))
+
+
+def same_as_of_check(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
+    """After an extract run, checks that datasets read together share one as-of
+    date across every manifest row written under the run folder."""
+    root, _, _ = _extracted(spark, folder, as_of, output)
+    return quality.same_as_of(sinks.read_manifest(spark, root), runs.RELATED_MARTS)
+
+
+def mart_validation_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
+    """Extract the marts, write their check findings and return the gate status."""
+    root, manifest, written = _extracted(spark, folder, as_of, output)
+    return runs.validate(spark, written, root, as_of, present=manifest)
+
+
+def chart_data_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
+    """Extract the marts, then compute and write every chart series from them."""
+    root, _, written = _extracted(spark, folder, as_of, output)
+    counts = runs.write_charts(written, root, as_of)
+    return runs.counts_frame(spark, "charts", counts, "chart")
+
+
+def weekly_report_refresh(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None,
+                          force_publish: bool = False) -> DataFrame:
+    """The whole weekly run: extract marts, check completeness, validate, and
+    publish chart series and the KPI table only when validation passes.
+
+    Returns one row per step and dataset.  When the gate blocks publishing a
+    single ``publish`` row with status ``blocked`` records it.
+    """
+    root, manifest, written = _extracted(spark, folder, as_of, output)
+    quality.require_complete(quality.dataset_completeness(manifest, runs.MART_NAMES))
+    status = runs.validate(spark, written, root, as_of, present=manifest)
+    gate = status.agg(F.max("status")).first()[0]
+    steps = [
+        manifest.select(F.lit("extract").alias("step"), "dataset", "row_count",
+                        F.lit("written").alias("status")),
+        status.select(F.lit("validate").alias("step"), "dataset", F.col("failed").alias("row_count"),
+                      F.when(F.col("failed") > 0, "failed").when(F.col("warned") > 0, "warned")
+                      .otherwise("passed").alias("status")),
+    ]
+    if gate == 0 or force_publish:
+        counts = runs.write_charts(written, root, as_of)
+        counts["kpi_report"] = sinks.write_dataset(
+            runs.report_kpis(spark, written, as_of), sinks.dataset_path(root, "report", "kpi_report"), as_of)
+        steps.append(runs.counts_frame(spark, "publish", counts, "x").select(
+            "step", "dataset", "row_count", F.lit("written").alias("status")))
+    else:
+        steps.append(spark.createDataFrame(
+            [("publish", None, None, "blocked")], "step string, dataset string, row_count bigint, status string"))
+    return reduce(DataFrame.unionByName, steps)
+
+
+def as_of_backfill(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None,
+                   dates=None) -> DataFrame:
+    """Recompute marts and KPIs for past as-of dates, each as if run that day.
+
+    By default the four weekly dates before ``as_of``.  Each date's marts and
+    KPI table are written as that date's partitions; returns the KPI rows of
+    every backfilled date.
+    """
+    t = cal.as_date(as_of)
+    dates = [cal.as_date(d) for d in dates] if dates else [cal.days_before(t, 7 * k) for k in (4, 3, 2, 1)]
+    root = run_root(spark, folder, output)
+    src = _sources(spark, folder)
+    path = sinks.dataset_path(root, "report", "kpi_report")
+    for d in dates:
+        runs.extract_marts(spark, src, root, d)
+        sinks.write_dataset(runs.report_kpis(spark, runs.read_marts(spark, root, d), d), path, d)
+    kept = [d.isoformat() for d in dates]
+    return sinks.read_dataset(spark, path).where(F.col("as_of").cast("string").isin(*kept))
+
+
+# ---- extract envelopes --------------------------------------------------------
+
+def _envelope_folder(spark: SparkSession, folder: str, as_of, output: str | None) -> str:
+    return os.path.join(run_root(spark, folder, output), "extracts", cal.as_date(as_of).isoformat())
+
+
+def extract_envelope_export(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None,
+                            name: str = "m0_billing") -> DataFrame:
+    """Export one billing mart as a header-plus-rows JSON envelope and return it as written."""
+    mart = {"m0_billing": m0_billing, "m0_billing_grouped": m0_billing_grouped}[name](spark, folder, as_of)
+    order = ["billing_date", "c_billing_user_overdue_ind"] if name == "m0_billing_grouped" else ["billing_date"]
+    path = os.path.join(_envelope_folder(spark, folder, as_of, output), name)
+    extracts.write_envelopes(extracts.envelope(mart, name, C.MART_SOURCES[name], as_of, order), path)
+    return extracts.read_envelopes(spark, path).select("metadata", "header", "rowCount", "rows")
+
+
+def extract_row_count_check(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
+                            output: str | None = None) -> DataFrame:
+    """Export the billing marts as envelopes, then check every file in the
+    extract folder: declared row count against rows held, unreadable files failing."""
+    for name in ("m0_billing", "m0_billing_grouped"):
+        extract_envelope_export(spark, folder, as_of, output, name)
+    archive = _envelope_folder(spark, folder, as_of, output)
+    return extracts.row_count_check(extracts.read_envelopes(spark, archive))
+
+
+def extract_reimport(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
+    """Export the billing mart as an envelope and read it back into typed rows."""
+    extract_envelope_export(spark, folder, as_of, output, "m0_billing")
+    archive = os.path.join(_envelope_folder(spark, folder, as_of, output), "m0_billing")
+    schema = m0_billing(spark, folder, as_of).schema
+    return extracts.reimport(extracts.read_envelopes(spark, archive), schema, query_id="m0_billing")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arrearlytics import config as C
 from arrearlytics.functions import calendar as cal
@@ -79,6 +80,46 @@ def m2_class_all(stage_ledger: DataFrame, as_of=C.REPORT_DATE) -> DataFrame:
     return stage_daily(stage_ledger, as_of, (C.M2_BUCKET,), "all")
 
 
+AMOUNT_SUM = T.DecimalType(28, 2)
+
+
+def stage_marts(
+    stage_ledger: DataFrame, as_of=C.REPORT_DATE, lookback_days: int = C.STAGE_LOOKBACK_DAYS, keep=None,
+) -> dict[str, DataFrame]:
+    """The S-module (all, new, old) and M2 marts from one aggregate of the ledger.
+
+    The ledger is grouped once by (month, day, case type, case scope); each
+    mart re-adds the partial sums it needs.  A sum of partial sums keeps the
+    null rule (null only when every input is null) and decimal sums are exact.
+    ``keep`` (for example ``DataFrame.persist``) is applied to the shared
+    aggregate so the marts built from it do not rescan the ledger.
+    """
+    first, last = cal.month_bounds(as_of, lookback_days)
+    assign = F.col("assign_type")
+    scope = F.when(assign == C.OLD_CASE_ASSIGN_TYPE, "mtd").when(assign.isNotNull(), "new")
+    base = stage_ledger.where(
+        (F.col("p_month") >= first) & (F.col("p_month") <= last)
+        & (F.col("p_date") <= F.lit(cal.as_date(as_of)))
+        & F.col("case_type").isin(*C.S_MODULES, C.M2_BUCKET)
+    ).groupBy("p_month", F.dayofmonth("p_date").alias("day"), "case_type", scope.alias("scope")).agg(
+        *[F.sum(c).alias(c) for c in STAGE_AMOUNTS]
+    )
+    base = keep(base) if keep else base
+
+    def mart(cond):
+        return base.where(cond).groupBy("p_month", "day", "case_type").agg(
+            *[F.sum(c).cast(AMOUNT_SUM).alias(c) for c in STAGE_AMOUNTS]
+        )
+
+    s_types = F.col("case_type").isin(*C.S_MODULES)
+    return {
+        "s_class_all": mart(s_types),
+        "s_class_new": mart(s_types & (F.col("scope") == "new")),
+        "s_class_mtd": mart(s_types & (F.col("scope") == "mtd")),
+        "m2_class_all": mart(F.col("case_type") == C.M2_BUCKET),
+    }
+
+
 def m6_class_all(
     aging_ledger: DataFrame, as_of=C.REPORT_DATE, lo: int = 31, hi: int = 180,
     lookback_days: int = C.STAGE_LOOKBACK_DAYS,
@@ -169,6 +210,28 @@ def m0_billing_grouped(
     )
 
 
+def billing_marts(
+    billing_cohorts: DataFrame, as_of=C.REPORT_DATE,
+    lookback_days: int = C.BILLING_LOOKBACK_DAYS, floor=C.BILLING_FLOOR, keep=None,
+) -> dict[str, DataFrame]:
+    """Both billing marts from one aggregate by (billing date, indicator)."""
+    base = _billing_window(billing_cohorts, as_of, lookback_days, floor).groupBy(
+        "billing_date", "c_billing_user_overdue_ind"
+    ).agg(*[F.sum(c).alias(c) for c in BILLING_MEASURES])
+    base = keep(base) if keep else base
+    types = {f.name: f.dataType for f in billing_cohorts.schema.fields}
+
+    def total(c):
+        dtype = T.DecimalType(28, 2) if isinstance(types[c], T.DecimalType) else T.LongType()
+        return F.sum(c).cast(dtype).alias(c)
+
+    return {
+        "m0_billing": base.groupBy("billing_date").agg(*[total(c) for c in BILLING_MEASURES]),
+        "m0_billing_grouped": base.where(F.col("c_billing_user_overdue_ind").isin(0, 1)).select(
+            "billing_date", "c_billing_user_overdue_ind", *BILLING_MEASURES),
+    }
+
+
 # --------------------------------------------------------------------------
 # Agencies
 # --------------------------------------------------------------------------
@@ -216,6 +279,53 @@ WORKTIME_CHANNELS = {
 }
 
 
+def _eligible_worktime_rows(collector_days: DataFrame, as_of, lookback_days: int, min_minutes: float) -> DataFrame:
+    t = cal.as_date(as_of)
+    start = cal.add_months(cal.days_before(t, lookback_days), 0)
+    return collector_days.where(
+        (F.col("p_date") >= F.lit(start)) & (F.col("p_date") <= F.lit(t))
+        & cls.eligible_collector_day(min_minutes)
+    )
+
+
+WORKTIME_KEYS = ("area_type", "area_ranking_type", "p_month", "scope_x")
+
+
+def _with_previous_month(daily: DataFrame, as_of) -> DataFrame:
+    """Add the same slot's value in the previous month present, and the change
+    for the month of ``T-1`` only."""
+    current = cal.month_text(cal.days_before(as_of, 1))
+    w = Window.partitionBy("area_type", "area_ranking_type", "scope_x").orderBy("p_month")
+    last = F.lag("avg_eff_worktime").over(w)
+    return daily.select(*WORKTIME_KEYS, "avg_eff_worktime", last.alias("last_avg_eff_worktime")).withColumn(
+        "diff_avg_eff_worktime",
+        F.when(F.col("p_month") == current, F.col("avg_eff_worktime") - F.col("last_avg_eff_worktime")),
+    )
+
+
+def worktime_marts(
+    collector_days: DataFrame, as_of=C.REPORT_DATE, channels=tuple(WORKTIME_CHANNELS),
+    lookback_days: int = C.WORKTIME_LOOKBACK_DAYS, min_minutes: float = C.MIN_WORK_MINUTES, keep=None,
+) -> dict[str, DataFrame]:
+    """The work-time marts of several channels from one aggregate of the source.
+
+    One grouping computes the sum and count of every channel's minutes, so
+    the three marts share a single scan and shuffle of ``collector_days``.
+    """
+    rows = _eligible_worktime_rows(collector_days, as_of, lookback_days, min_minutes)
+    groups = rows.groupBy(
+        "area_type", "area_ranking_type", cal.month_of(F.col("p_date")).alias("p_month"),
+        cal.comparable_day(F.col("p_date")).alias("scope_x"),
+    ).agg(*[agg for ch in channels for agg in (
+        F.sum(WORKTIME_CHANNELS[ch]()).alias(f"s_{ch}"), F.count(WORKTIME_CHANNELS[ch]()).alias(f"n_{ch}"))])
+    groups = keep(groups) if keep else groups
+    return {
+        f"worktime_{ch}": _with_previous_month(
+            groups.select(*WORKTIME_KEYS, ratio(f"s_{ch}", f"n_{ch}").alias("avg_eff_worktime")), as_of)
+        for ch in channels
+    }
+
+
 def worktime(
     collector_days: DataFrame, as_of=C.REPORT_DATE, channel: str = "total",
     lookback_days: int = C.WORKTIME_LOOKBACK_DAYS, min_minutes: float = C.MIN_WORK_MINUTES,
@@ -227,27 +337,7 @@ def worktime(
     always uses call plus WA minutes; ``channel`` picks what is averaged.
     ``diff_avg_eff_worktime`` is shown only for the month of ``T-1``.
     """
-    t = cal.as_date(as_of)
-    start = cal.add_months(cal.days_before(t, lookback_days), 0)
-    current = cal.month_text(cal.days_before(t, 1))
-    minutes = WORKTIME_CHANNELS[channel]()
-    rows = collector_days.where(
-        (F.col("p_date") >= F.lit(start)) & (F.col("p_date") <= F.lit(t))
-        & cls.eligible_collector_day(min_minutes)
-    )
-    daily = rows.groupBy(
-        "area_type", "area_ranking_type", cal.month_of(F.col("p_date")).alias("p_month"),
-        cal.comparable_day(F.col("p_date")).alias("scope_x"),
-    ).agg(ratio(F.sum(minutes), F.count(minutes)).alias("avg_eff_worktime"))
-    w = Window.partitionBy("area_type", "area_ranking_type", "scope_x").orderBy("p_month")
-    last = F.lag("avg_eff_worktime").over(w)
-    return daily.select(
-        "area_type", "area_ranking_type", "p_month", "scope_x", "avg_eff_worktime",
-        last.alias("last_avg_eff_worktime"),
-    ).withColumn(
-        "diff_avg_eff_worktime",
-        F.when(F.col("p_month") == current, F.col("avg_eff_worktime") - F.col("last_avg_eff_worktime")),
-    )
+    return worktime_marts(collector_days, as_of, (channel,), lookback_days, min_minutes)[f"worktime_{channel}"]
 
 
 def worktime_total(collector_days: DataFrame, as_of=C.REPORT_DATE) -> DataFrame:

@@ -137,3 +137,18 @@ def load_source(spark: SparkSession, name: str, location: str) -> DataFrame:
 def load_sources(spark: SparkSession, location: str, names=REPORT_SOURCES) -> dict[str, DataFrame]:
     """Lazily bound DataFrames for several sources in one location."""
     return {n: load_source(spark, n, location) for n in names}
+
+
+# Main date column of each source, for month profiles and load monitoring.
+MAIN_DATES = {
+    "stage_ledger": "p_date", "m1_snapshot": "dt", "billing_cohorts": "billing_date", "agency_ledger": "date",
+    "collector_days": "p_date", "case_stock_days": "dt", "call_productivity": "dt", "call_log": "created_date",
+    "dial_tasks": "dt", "dial_batches": "call_create_date", "kept_case_calls": "dt", "holiday_calendar": "date",
+}
+
+
+def read_raw(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """A source table exactly as stored, every column (for whole-row checks)."""
+    if location.startswith("catalog:"):
+        return spark.read.table(f"{location[len('catalog:'):]}.{name}")
+    return spark.read.parquet(os.path.join(location, f"{name}.parquet"))
