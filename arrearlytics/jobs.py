@@ -201,8 +201,7 @@ def agency_month_comparison(spark: SparkSession, folder: str, as_of=C.REPORT_DAT
 
 def agency_ranking(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Current-month agency ranking per case type on the last aligned day."""
-    curve = agency_recovery_curve(spark, folder, as_of)
-    return agencies.agency_ranking(agencies.agency_month_comparison(curve), curve)
+    return agencies.agency_ranking(agency_recovery_curve(spark, folder, as_of))
 
 
 # ---- workforce ------------------------------------------------------------

@@ -54,10 +54,52 @@ def agency_recovery_curve(agency_daily: DataFrame) -> DataFrame:
     return curve.withColumn("recovery_rate_pct", rate)
 
 
-def _months_per_type(curve: DataFrame) -> DataFrame:
-    """Current (latest) and previous month per case type; a type seen in one
-    month is compared with itself."""
-    return curve.groupBy("case_type").agg(F.max("mth").alias("cur_mth"), F.min("mth").alias("prev_mth"))
+def _comparison(curve: DataFrame) -> DataFrame:
+    """Month comparison rows plus ``in_cur``: whether the agency has rows in
+    the current month's curve.
+
+    Each agency's curve collapses to two small maps (day -> rate, at most 31
+    entries each) and each case type's observed days to two small arrays, so
+    the aligned grid is produced by exploding a day array per agency: no
+    self-join of the curve and no pairing of unrelated rows.
+    """
+    by_type = Window.partitionBy("case_type")
+    rows = curve.select(
+        "case_type", "collector_ins", "mth", "dt", "recovery_rate_pct",
+        F.max("mth").over(by_type).alias("cur_mth"), F.min("mth").over(by_type).alias("prev_mth"),
+    )
+    in_prev, in_cur = F.col("mth") == F.col("prev_mth"), F.col("mth") == F.col("cur_mth")
+    days = rows.groupBy("case_type").agg(
+        F.array_sort(F.collect_set(F.when(in_prev, F.col("dt")))).alias("prev_days"),
+        F.array_sort(F.collect_set(F.when(in_cur, F.col("dt")))).alias("cur_days"),
+    )
+    shared = F.array_intersect("prev_days", "cur_days")
+    spine = F.when(F.size(shared) > 0, shared).otherwise(
+        F.sequence(F.lit(1), F.array_max(F.array_union("prev_days", "cur_days")))
+    )
+    days = days.select("case_type", spine.alias("days"))
+
+    def day_map(cond):
+        return F.map_from_entries(F.collect_list(F.when(cond, F.struct("dt", "recovery_rate_pct"))))
+
+    agencies = rows.groupBy("case_type", "collector_ins", "prev_mth", "cur_mth").agg(
+        day_map(in_prev).alias("prev_map"), day_map(in_cur).alias("cur_map"),
+        F.max(in_cur).alias("in_cur"),
+    )
+    cells = agencies.join(F.broadcast(days), "case_type").select(
+        "*", F.explode("days").alias("dt")
+    )
+
+    def carried(m):
+        # the rate of the latest day at or before dt; 0 before the first day
+        last = F.array_max(F.filter(F.map_keys(m), lambda k: k <= F.col("dt")))
+        return F.coalesce(F.element_at(m, last), F.lit(0.0))
+
+    return cells.select(
+        "case_type", "collector_ins", "dt", "prev_mth", "cur_mth",
+        carried(F.col("prev_map")).alias("prev_rate_pct"), carried(F.col("cur_map")).alias("cur_rate_pct"),
+        "in_cur",
+    )
 
 
 def agency_month_comparison(curve: DataFrame) -> DataFrame:
@@ -68,38 +110,7 @@ def agency_month_comparison(curve: DataFrame) -> DataFrame:
     largest day of either month, each month's rate carried forward from its
     last earlier day and 0 before its first.
     """
-    months = _months_per_type(curve)
-    days = curve.select("case_type", "mth", "dt").distinct()
-    prev_days = days.join(months.select("case_type", F.col("prev_mth").alias("mth")), ["case_type", "mth"])
-    cur_days = days.join(months.select("case_type", F.col("cur_mth").alias("mth")), ["case_type", "mth"])
-    prev_days, cur_days = prev_days.select("case_type", "dt"), cur_days.select("case_type", "dt")
-    shared = prev_days.join(cur_days, ["case_type", "dt"], "inner")
-    no_shared = months.join(shared.select("case_type").distinct(), "case_type", "left_anti")
-    fallback = days.join(no_shared.select("case_type"), "case_type", "left_semi").groupBy("case_type").agg(
-        F.max("dt").alias("max_dt")
-    ).select("case_type", F.explode(F.sequence(F.lit(1), F.col("max_dt"))).alias("dt"))
-    day_spine = shared.unionByName(fallback)
-
-    grid = curve.select("case_type", "collector_ins").distinct().withColumn(
-        "dt", F.explode(F.sequence(F.lit(1), F.lit(31)))
-    ).join(day_spine, ["case_type", "dt"], "left_semi").join(months, "case_type")
-
-    def month_rates(which: str, out: str) -> DataFrame:
-        return curve.join(months.select("case_type", F.col(which).alias("mth")), ["case_type", "mth"]).select(
-            "case_type", "collector_ins", "dt", F.col("recovery_rate_pct").alias(out)
-        )
-
-    cells = grid.join(month_rates("prev_mth", "prev_raw"), ["case_type", "collector_ins", "dt"], "left").join(
-        month_rates("cur_mth", "cur_raw"), ["case_type", "collector_ins", "dt"], "left"
-    )
-    carry = Window.partitionBy("case_type", "collector_ins").orderBy("dt").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return cells.select(
-        "case_type", "collector_ins", "dt", "prev_mth", "cur_mth",
-        F.coalesce(F.last("prev_raw", ignorenulls=True).over(carry), F.lit(0.0)).alias("prev_rate_pct"),
-        F.coalesce(F.last("cur_raw", ignorenulls=True).over(carry), F.lit(0.0)).alias("cur_rate_pct"),
-    )
+    return _comparison(curve).drop("in_cur")
 
 
 def ranking_entry(name, rate) -> F.Column:
@@ -108,39 +119,31 @@ def ranking_entry(name, rate) -> F.Column:
     return F.concat(name, F.lit("（"), F.format_string("%.2f", F.round(rate, 2)), F.lit("%）"))
 
 
-def agency_ranking(comparison: DataFrame, curve: DataFrame, show_all_up_to: int = 8,
-                   top: int = 5) -> DataFrame:
+def agency_ranking(curve: DataFrame, show_all_up_to: int = 8, top: int = 5) -> DataFrame:
     """Rank each case type's current-month agencies on the last aligned day.
 
     Ties go by name.  The ranking line lists every agency when there are at
     most ``show_all_up_to``; otherwise the first ``top``, ``...`` and the last.
-    Only the entries shown are gathered, so the line never grows with the
-    number of agencies.
+    Windows partitioned by case type do all the work, so the comparison is
+    computed once.
     """
-    months = _months_per_type(curve)
-    current = curve.join(months.select("case_type", F.col("cur_mth").alias("mth")), ["case_type", "mth"]).select(
-        "case_type", "collector_ins").distinct()
-    last_day = comparison.groupBy("case_type").agg(F.max("dt").alias("dt"))
-    ranked = comparison.join(last_day, ["case_type", "dt"]).join(current, ["case_type", "collector_ins"], "left_semi")
+    cmp = _comparison(curve)
+    by_type = Window.partitionBy("case_type")
+    last = cmp.withColumn("__last", F.max("dt").over(by_type)).where(
+        (F.col("dt") == F.col("__last")) & F.col("in_cur"))
     order = Window.partitionBy("case_type").orderBy(F.col("cur_rate_pct").desc(), F.col("collector_ins").asc())
-    ranked = ranked.select(
+    ranked = last.select(
         "case_type", "collector_ins", "cur_rate_pct",
-        F.row_number().over(order).alias("rank"),
-        F.count(F.lit(1)).over(Window.partitionBy("case_type")).alias("n"),
-    )
-    shown = ranked.where(
-        (F.col("n") <= show_all_up_to) | (F.col("rank") <= top) | (F.col("rank") == F.col("n"))
-    )
-    parts = shown.groupBy("case_type").agg(
-        F.array_sort(F.collect_list(F.struct("rank", ranking_entry(F.col("collector_ins"), F.col("cur_rate_pct"))
-                                             .alias("entry")))).alias("parts"),
-        F.max("n").alias("n"),
+        F.row_number().over(order).alias("rank"), F.count(F.lit(1)).over(by_type).alias("n"),
     )
-    entries = F.transform("parts", lambda p: p["entry"])
+    shown = (F.col("n") <= show_all_up_to) | (F.col("rank") <= top) | (F.col("rank") == F.col("n"))
+    entry = F.struct("rank", ranking_entry(F.col("collector_ins"), F.col("cur_rate_pct")).alias("entry"))
+    parts = F.array_sort(F.collect_list(F.when(shown, entry)).over(by_type))
+    entries = F.transform(parts, lambda p: p["entry"])
     text = F.when(F.col("n") <= show_all_up_to, F.array_join(entries, " > ")).otherwise(
         F.array_join(F.concat(F.slice(entries, 1, top), F.array(F.lit("...")), F.slice(entries, -1, 1)), " > ")
     )
-    lines = parts.select("case_type", text.alias("ranking_text"))
-    return ranked.join(lines, "case_type").select(
-        "case_type", "collector_ins", F.col("rank").cast("int").alias("rank"), "cur_rate_pct", "ranking_text"
+    return ranked.select(
+        "case_type", "collector_ins", F.col("rank").cast("int").alias("rank"), "cur_rate_pct",
+        text.alias("ranking_text"),
     )

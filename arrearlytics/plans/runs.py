@@ -133,7 +133,7 @@ def chart_series(m: dict[str, DataFrame], as_of=C.REPORT_DATE) -> dict[str, Data
         "cure_rate_by_segment": cohorts.cure_rate_by_segment(m["m0_billing_grouped"], as_of),
         "agency_recovery_curve": agency_curve,
         "agency_month_comparison": comparison,
-        "agency_ranking": agencies.agency_ranking(comparison, agency_curve),
+        "agency_ranking": agencies.agency_ranking(agency_curve),
         "worktime_comparison": union([
             workforce.worktime_comparison(m[f"worktime_{ch}"], ch) for ch in ("total", "call", "wa")
         ]),
