@@ -11,7 +11,7 @@ Layers:
 * ``functions``  column expressions: calendar helpers, classifiers, lenient parsing
 * ``operators``  reusable DataFrame operators: ratios, windows, grids, ranking
 * ``plans``      marts, derived analytics, KPIs, quality checks and whole runs
-* ``streaming``  incremental refresh of marts from an arriving file feed
+* ``streaming``  empty by design: every source is a bounded table, refreshed by reruns
 """
 
 from arrearlytics.config import REPORT_DATE

@@ -1,0 +1,10 @@
+"""Streaming: deliberately empty.
+
+Every collections source is a bounded daily table, and the weekly report is
+recomputed from a trailing window of those tables (look-backs of 60 to 360
+days), with immature and unsettled rows hidden rather than updated in place.
+Late rows are therefore absorbed by the next run, not by stream state, and no
+job here needs watermarks, stream windows or stateful operators.  A
+scheduled ``weekly_report_refresh`` (or ``as_of_backfill`` for past dates) is
+the way to keep outputs current.
+"""
