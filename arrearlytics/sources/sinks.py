@@ -1,10 +1,11 @@
 """Dataset sinks: marts and series written per as-of date, plus a manifest.
 
-Every dataset is a Parquet folder partitioned by ``as_of``.  Writes use
-dynamic partition overwrite, so rerunning a date replaces exactly that date's
-partition and leaves every other date untouched; Spark's commit protocol makes
-each write all-or-nothing, so a rerun after a stop converges to the same
-datasets.  Row counts are taken with an ``Observation`` during the write, so
+Every dataset is a Parquet folder partitioned by ``as_of``.  A write
+replaces exactly the ``as_of=<date>`` folder of its date and leaves every
+other date untouched, also when the new result is empty (Spark then writes a
+schema-only file, so the date still reads back as zero rows).  Spark's commit
+protocol makes each write all-or-nothing, so a rerun after a stop converges to
+the same datasets.  Row counts are taken with an ``Observation`` during the write, so
 no dataset is read twice.
 
 Outputs go under a root folder given by the caller, or, by default, under the
@@ -48,12 +49,15 @@ def write_dataset(df: DataFrame, path: str, as_of) -> int:
     """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (observed.withColumn("as_of", F.lit(as_date(as_of)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of").parquet(path))
+    observed.write.mode("overwrite").parquet(partition_path(path, as_of))
     return int(obs.get["rows"])
 
 
+def partition_path(path: str, as_of) -> str:
+    """The folder holding one as-of date of a dataset."""
+    return os.path.join(path, f"as_of={as_date(as_of).isoformat()}")
+
+
 def read_dataset(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     """A written dataset, all dates or the partition of ``as_of`` (pruned at the scan)."""
     df = spark.read.parquet(path)
