@@ -28,6 +28,12 @@ def _src(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load_source(spark, name, folder)
 
 
+def _kept(mart: DataFrame) -> DataFrame:
+    """A mart that a derived job reads several times, materialized once so the
+    sources are scanned once (see ``sinks.materialize``)."""
+    return sinks.materialize(mart)
+
+
 # ---- marts ---------------------------------------------------------------
 
 def s_class_all(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
@@ -126,7 +132,7 @@ def precall_afterkeep(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) ->
 
 def stage_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, scope: str = "all") -> DataFrame:
     """Cumulative S-module recovery per case type and month, by day."""
-    daily = marts.stage_daily(_src(spark, folder, "stage_ledger"), as_of, C.S_MODULES, scope)
+    daily = _kept(marts.stage_daily(_src(spark, folder, "stage_ledger"), as_of, C.S_MODULES, scope))
     return recovery.stage_recovery_curve(daily, scope)
 
 
@@ -137,7 +143,7 @@ def stage_recovery_table(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
 
 def m2_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Cumulative M2 recovery per month, by day."""
-    return recovery.late_recovery_curve(m2_class_all(spark, folder, as_of))
+    return recovery.late_recovery_curve(_kept(m2_class_all(spark, folder, as_of)))
 
 
 def m2_recovery_table(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
@@ -147,7 +153,7 @@ def m2_recovery_table(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) ->
 
 def m1_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Daily month-to-date M1 recovery for new, old and overall."""
-    return recovery.m1_recovery_curve(m1_assignment_repayment(spark, folder, as_of))
+    return recovery.m1_recovery_curve(_kept(m1_assignment_repayment(spark, folder, as_of)))
 
 
 def m1_recovery_table(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
@@ -159,39 +165,39 @@ def m1_recovery_table(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) ->
 
 def overdue_rate_monthly(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Monthly one-day overdue rates, same period to date."""
-    return cohorts.overdue_rate_monthly(m0_billing(spark, folder, as_of), as_of)
+    return cohorts.overdue_rate_monthly(_kept(m0_billing(spark, folder, as_of)), as_of)
 
 
 def overdue_rate_weekly(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """One-day overdue rate of the latest twelve Sunday weeks."""
-    return cohorts.overdue_rate_weekly(m0_billing(spark, folder, as_of), as_of)
+    return cohorts.overdue_rate_weekly(_kept(m0_billing(spark, folder, as_of)), as_of)
 
 
 def cure_rate_weekly(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """k-day cure rates per Sunday week, latest twelve weeks."""
-    return cohorts.cure_rate_weekly(m0_billing(spark, folder, as_of), as_of)
+    return cohorts.cure_rate_weekly(_kept(m0_billing(spark, folder, as_of)), as_of)
 
 
 def cure_rate_monthly(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Monthly 7- and 30-day cure rates, same period to date."""
-    return cohorts.cure_rate_monthly(m0_billing(spark, folder, as_of), as_of)
+    return cohorts.cure_rate_monthly(_kept(m0_billing(spark, folder, as_of)), as_of)
 
 
 def merged_order_share(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Share of one-day-overdue principal from merged-order users per month."""
-    return cohorts.merged_order_share(m0_billing_grouped(spark, folder, as_of), as_of)
+    return cohorts.merged_order_share(_kept(m0_billing_grouped(spark, folder, as_of)), as_of)
 
 
 def cure_rate_by_segment(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Monthly cure rates per merged-order indicator."""
-    return cohorts.cure_rate_by_segment(m0_billing_grouped(spark, folder, as_of), as_of)
+    return cohorts.cure_rate_by_segment(_kept(m0_billing_grouped(spark, folder, as_of)), as_of)
 
 
 # ---- agencies -------------------------------------------------------------
 
 def agency_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Cumulative recovery per agency and case type, latest two months."""
-    return agencies.agency_recovery_curve(agency_daily(spark, folder, as_of))
+    return agencies.agency_recovery_curve(_kept(agency_daily(spark, folder, as_of)))
 
 
 def agency_month_comparison(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
@@ -208,18 +214,18 @@ def agency_ranking(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> Dat
 
 def worktime_comparison(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, channel: str = "total") -> DataFrame:
     """Work time per S-module queue label, slot and month, with the latest change."""
-    rows = marts.worktime(_src(spark, folder, "collector_days"), as_of, channel)
+    rows = _kept(marts.worktime(_src(spark, folder, "collector_days"), as_of, channel))
     return workforce.worktime_comparison(rows, channel)
 
 
 def caseload_rollup(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Monthly caseload per staffing mode and overall."""
-    return workforce.caseload_rollup(case_stock(spark, folder, as_of))
+    return workforce.caseload_rollup(_kept(case_stock(spark, folder, as_of)))
 
 
 def caseload_breakdown(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Monthly caseload per case group and staffing mode, with per-mode totals."""
-    stock = case_stock(spark, folder, as_of)
+    stock = _kept(case_stock(spark, folder, as_of))
     return workforce.caseload_breakdown(stock, workforce.caseload_rollup(stock), as_of)
 
 
@@ -227,22 +233,22 @@ def caseload_breakdown(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) ->
 
 def call_productivity_trend(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Last five weeks of call-effort ratios for types active in the latest week."""
-    return trends.call_productivity_trend(full_call(spark, folder, as_of))
+    return trends.call_productivity_trend(_kept(full_call(spark, folder, as_of)))
 
 
 def call_type_trend(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Last twelve weeks of connect rate, calls and share per call type."""
-    return trends.call_type_trend(connect_rate(spark, folder, as_of))
+    return trends.call_type_trend(_kept(connect_rate(spark, folder, as_of)))
 
 
 def dialler_trend(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Daily dialler ratios over sixty days as long rows with key points."""
-    return trends.dialler_trend(precall_task(spark, folder, as_of), as_of)
+    return trends.dialler_trend(_kept(precall_task(spark, folder, as_of)), as_of)
 
 
 def afterkeep_trend(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Daily after-keep ratios over sixty days as long rows with key points."""
-    return trends.afterkeep_trend(precall_afterkeep(spark, folder, as_of), as_of)
+    return trends.afterkeep_trend(_kept(precall_afterkeep(spark, folder, as_of)), as_of)
 
 
 # ---- headline KPIs --------------------------------------------------------
@@ -259,22 +265,22 @@ def _optional_source(spark: SparkSession, folder: str, name: str) -> DataFrame |
 
 def kpi_overdue(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Overdue rates of the latest billing month to date against the previous month."""
-    return kpis.kpi_overdue(m0_billing(spark, folder, as_of))
+    return kpis.kpi_overdue(_kept(m0_billing(spark, folder, as_of)))
 
 
 def kpi_weekly_cure(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Latest mature-week 7- and 15-day cure rates and their changes."""
-    return kpis.kpi_weekly_cure(m0_billing(spark, folder, as_of), as_of)
+    return kpis.kpi_weekly_cure(_kept(m0_billing(spark, folder, as_of)), as_of)
 
 
 def kpi_monthly_cure(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Latest eligible monthly 7- and 30-day cure rates and their changes."""
-    return kpis.kpi_monthly_cure(m0_billing(spark, folder, as_of), as_of)
+    return kpis.kpi_monthly_cure(_kept(m0_billing(spark, folder, as_of)), as_of)
 
 
 def kpi_segment_cure(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Latest eligible 7-day cure rate per merged-order indicator."""
-    return kpis.kpi_segment_cure(m0_billing_grouped(spark, folder, as_of), as_of)
+    return kpis.kpi_segment_cure(_kept(m0_billing_grouped(spark, folder, as_of)), as_of)
 
 
 def kpi_merged_share(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
@@ -289,7 +295,7 @@ def kpi_m1_recovery(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> Da
 
 def kpi_m2_recovery(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """M2 month-to-date cumulative recovery on the latest day and its change."""
-    return kpis.kpi_m2_recovery(m2_class_all(spark, folder, as_of))
+    return kpis.kpi_m2_recovery(_kept(m2_class_all(spark, folder, as_of)))
 
 
 def m6_class_all(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
@@ -310,23 +316,20 @@ def kpi_m2m6_recovery(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) ->
 def all_kpis(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Every KPI row of the report, computed from the sources in ``folder``.
 
-    The 31-180 days KPI needs an aging ledger; a folder without one leaves
-    that value null (its row is still present in the report).
+    Each mart the KPIs read is built once and materialized (both billing marts
+    from one aggregate of the billing table).  The 31-180 days KPI needs an
+    aging ledger; a folder without one leaves that value null in the report.
     """
-    parts = [
-        kpis.kpi_calendar(spark, as_of),
-        kpi_overdue(spark, folder, as_of), kpi_weekly_cure(spark, folder, as_of),
-        kpi_monthly_cure(spark, folder, as_of), kpi_segment_cure(spark, folder, as_of),
-        kpi_merged_share(spark, folder, as_of), kpi_m1_recovery(spark, folder, as_of),
-        kpi_m2_recovery(spark, folder, as_of),
-    ]
+    billing = marts.billing_marts(_src(spark, folder, "billing_cohorts"), as_of, keep=sinks.materialize)
+    m = {
+        "m0_billing": _kept(billing["m0_billing"]),
+        "m0_billing_grouped": _kept(billing["m0_billing_grouped"]),
+        "m1_assignment_repayment": _kept(m1_assignment_repayment(spark, folder, as_of)),
+        "m2_class_all": _kept(m2_class_all(spark, folder, as_of)),
+    }
     aging = _optional_source(spark, folder, "aging_ledger")
-    if aging is not None:
-        parts.append(kpis.kpi_m2m6_recovery(marts.m6_class_all(aging, as_of)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    m6 = _kept(marts.m6_class_all(aging, as_of)) if aging is not None else None
+    return runs.kpi_rows(spark, m, as_of, m6)
 
 
 def kpi_directions(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
@@ -350,38 +353,38 @@ def kpi_template_coverage(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
 def stage_mart_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Check findings of the S-module and M2 daily marts."""
     return quality.stage_mart_checks(
-        s_class_all(spark, folder, as_of), s_class_new(spark, folder, as_of),
-        s_class_mtd(spark, folder, as_of), m2_class_all(spark, folder, as_of),
+        _kept(s_class_all(spark, folder, as_of)), _kept(s_class_new(spark, folder, as_of)),
+        _kept(s_class_mtd(spark, folder, as_of)), _kept(m2_class_all(spark, folder, as_of)),
     )
 
 
 def m1_billing_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Check findings of the M1 and billing marts."""
     return quality.m1_billing_checks(
-        m1_assignment_repayment(spark, folder, as_of), m0_billing(spark, folder, as_of),
-        m0_billing_grouped(spark, folder, as_of),
+        _kept(m1_assignment_repayment(spark, folder, as_of)), _kept(m0_billing(spark, folder, as_of)),
+        _kept(m0_billing_grouped(spark, folder, as_of)),
     )
 
 
 def agency_worktime_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Check findings of the agency and work-time marts."""
     return quality.agency_worktime_checks(
-        agency_daily(spark, folder, as_of),
-        {"worktime_total": worktime_total(spark, folder, as_of), "worktime_call": worktime_call(spark, folder, as_of),
-         "worktime_wa": worktime_wa(spark, folder, as_of)},
+        _kept(agency_daily(spark, folder, as_of)),
+        {"worktime_total": _kept(worktime_total(spark, folder, as_of)), "worktime_call": _kept(worktime_call(spark, folder, as_of)),
+         "worktime_wa": _kept(worktime_wa(spark, folder, as_of))},
     )
 
 
 def call_mart_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Check findings of the caseload, call-effort and connect-rate marts."""
     return quality.call_mart_checks(
-        case_stock(spark, folder, as_of), full_call(spark, folder, as_of), connect_rate(spark, folder, as_of)
+        _kept(case_stock(spark, folder, as_of)), _kept(full_call(spark, folder, as_of)), _kept(connect_rate(spark, folder, as_of))
     )
 
 
 def precall_mart_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Check findings of the two dialler marts."""
-    return quality.precall_mart_checks(precall_task(spark, folder, as_of), precall_afterkeep(spark, folder, as_of))
+    return quality.precall_mart_checks(_kept(precall_task(spark, folder, as_of)), _kept(precall_afterkeep(spark, folder, as_of)))
 
 
 def source_repeat_check(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
@@ -403,12 +406,12 @@ def as_of_resolution(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> D
 
 def billing_date_gaps(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Billing dates missing from the billing mart between its first and last date."""
-    return quality.missing_dates(m0_billing(spark, folder, as_of), "billing_date")
+    return quality.missing_dates(_kept(m0_billing(spark, folder, as_of)), "billing_date")
 
 
 def dial_task_key_check(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Dialler task-days carried by more than one distinct task version."""
-    return quality.multi_version_keys(dial_task_dimension(spark, folder, as_of), ["dt", "task_id"])
+    return quality.multi_version_keys(_kept(dial_task_dimension(spark, folder, as_of)), ["dt", "task_id"])
 
 
 # ---- runs -------------------------------------------------------------------

@@ -267,30 +267,30 @@ def same_day_previous(curve: DataFrame, keys, month: str, day: str, value: str)
     ``cur_value`` is the value there.  ``prev_value`` is the value on the
     anchor's day in the previous month present, or, when that day is missing
     or null, the value on that month's largest day (even a later one).
+
+    One window pass ranks the months and spreads the anchor day over the
+    series, and one aggregate picks the four values: the curve is read once.
     """
     keys = list(keys)
-    months = curve.select(*keys, month).distinct()
-    ranked = months.withColumn(
-        "__m", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(month).desc()))
+    series = Window.partitionBy(*keys)
+    ranked = curve.select(
+        *keys, month, day, value,
+        F.dense_rank().over(series.orderBy(F.col(month).desc())).alias("__m"),
     ).where(F.col("__m") <= 2)
-    rows = curve.join(ranked, [*keys, month])
-    per_month = rows.groupBy(*keys, month, "__m").agg(
-        F.max(day).alias("__last_day"), F.max_by(value, day).alias("__last_value")
-    )
-    cur = per_month.where(F.col("__m") == 1).select(
-        *keys, F.col(month).alias("cur_period"), F.col("__last_day").alias("anchor_day"),
-        F.col("__last_value").alias("cur_value"),
-    )
-    prev = per_month.where(F.col("__m") == 2).select(
-        *keys, F.col(month).alias("prev_period"), F.col("__last_value").alias("prev_last_value"),
-    )
-    same_day = rows.where(F.col("__m") == 2).select(
-        *keys, F.col(day).alias("anchor_day"), F.col(value).alias("prev_same_day")
+    anchor = F.max(F.when(F.col("__m") == 1, F.col(day))).over(series)
+    rows = ranked.withColumn("__anchor", anchor)
+    cur, prev = F.col("__m") == 1, F.col("__m") == 2
+    out = rows.groupBy(*keys).agg(
+        F.max(F.when(cur, F.col(month))).alias("cur_period"),
+        F.max("__anchor").alias("anchor_day"),
+        F.max_by(F.when(cur, F.col(value)), F.when(cur, F.col(day))).alias("cur_value"),
+        F.max(F.when(prev, F.col(month))).alias("prev_period"),
+        F.max(F.when(prev & (F.col(day) == F.col("__anchor")), F.col(value))).alias("__same_day"),
+        F.max_by(F.when(prev, F.col(value)), F.when(prev, F.col(day))).alias("__last_value"),
     )
-    out = cur.join(prev, keys, "left").join(same_day, [*keys, "anchor_day"], "left")
     return out.select(
         *keys, "cur_period", "anchor_day", "cur_value", "prev_period",
-        F.coalesce("prev_same_day", "prev_last_value").alias("prev_value"),
+        F.coalesce("__same_day", "__last_value").alias("prev_value"),
     )
 
 

@@ -147,9 +147,10 @@ def chart_series(m: dict[str, DataFrame], as_of=C.REPORT_DATE) -> dict[str, Data
     }
 
 
-def report_kpis(spark: SparkSession, m: dict[str, DataFrame], as_of=C.REPORT_DATE,
-                m6_daily: DataFrame | None = None) -> DataFrame:
-    """Every KPI of the report from the marts (the 31-180 days value needs ``m6_daily``)."""
+def kpi_rows(spark: SparkSession, m: dict[str, DataFrame], as_of=C.REPORT_DATE,
+             m6_daily: DataFrame | None = None) -> DataFrame:
+    """Every KPI row ``(kpi, value, period, previous_period)`` from the marts
+    (the 31-180 days value needs ``m6_daily``)."""
     share = cohorts.merged_order_share(m["m0_billing_grouped"], as_of)
     parts = [
         kpis.kpi_calendar(spark, as_of),
@@ -163,7 +164,13 @@ def report_kpis(spark: SparkSession, m: dict[str, DataFrame], as_of=C.REPORT_DAT
     ]
     if m6_daily is not None:
         parts.append(kpis.kpi_m2m6_recovery(m6_daily))
-    return kpis.kpi_report(reduce(DataFrame.unionByName, parts))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def report_kpis(spark: SparkSession, m: dict[str, DataFrame], as_of=C.REPORT_DATE,
+                m6_daily: DataFrame | None = None) -> DataFrame:
+    """The headline table from the marts."""
+    return kpis.kpi_report(kpi_rows(spark, m, as_of, m6_daily))
 
 
 def write_charts(m: dict[str, DataFrame], root: str, as_of, parallel: int = 4) -> dict[str, int]:

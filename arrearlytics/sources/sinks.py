@@ -89,3 +89,22 @@ def write_manifest(spark: SparkSession, root: str, as_of, counts: dict[str, int]
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every manifest row ever written under ``root``."""
     return spark.read.parquet(os.path.join(root, "manifest")).drop("as_of")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small intermediate result that is read several times.
+
+    The result is checkpointed (reliably) into the shared folder the session
+    names in ``spark.checkpoint.dir``, so every later reference scans that
+    copy instead of recomputing it from the sources, and a lost executor
+    never sends the work back to the sources.  Without a shared folder the
+    DataFrame is returned unchanged and keeps its lineage.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared:
+            return df
+        sc.setCheckpointDir(shared)
+    return df.checkpoint(eager=True)
