@@ -344,8 +344,10 @@ def kpi_report(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFra
 
 def kpi_template_coverage(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
                           required=kpis.KPI_NAMES, strict: bool = False) -> DataFrame:
-    """Names a report template asks for against the KPIs computed for ``as_of``."""
-    return kpis.kpi_template_coverage(all_kpis(spark, folder, as_of), required, strict)
+    """Names a report template asks for against the KPIs computed for ``as_of``;
+    in ``strict`` mode an unknown or uncomputed name stops the run."""
+    coverage = kpis.kpi_template_coverage(all_kpis(spark, folder, as_of), required, strict)
+    return kpis.require_covered(coverage) if strict else coverage
 
 
 # ---- quality checks -------------------------------------------------------

@@ -406,6 +406,18 @@ def kpi_report(kpis: DataFrame) -> DataFrame:
     )
 
 
+class TemplateNotCovered(RuntimeError):
+    """Raised in strict mode when a template asks for unknown or uncomputed KPIs."""
+
+
+def require_covered(coverage: DataFrame) -> DataFrame:
+    """Fail (strict mode) when any template name is unknown or uncomputed."""
+    bad = [r["kpi"] for r in coverage.where(F.col("severity") == "fail").select("kpi").collect()]
+    if bad:
+        raise TemplateNotCovered(f"report template names not covered: {', '.join(sorted(bad))}")
+    return coverage
+
+
 def kpi_template_coverage(kpis: DataFrame, required, strict: bool = False) -> DataFrame:
     """Compare the names a report template asks for with the computed KPIs.
 

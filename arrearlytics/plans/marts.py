@@ -481,7 +481,7 @@ def _recent_calls(call_log: DataFrame, as_of, lookback_days: int) -> DataFrame:
 
 
 def connect_rate(
-    call_log: DataFrame, as_of=C.REPORT_DATE, lookback_days: int = C.CALL_LOG_LOOKBACK_DAYS
+    call_log: DataFrame, as_of=C.REPORT_DATE, lookback_days: int = C.CALL_LOG_LOOKBACK_DAYS, week_year: str = "iso",
 ) -> DataFrame:
     """Weekly call count and connect rate per call type over in-scope calls.
 
@@ -497,7 +497,7 @@ def connect_rate(
         & comment.isNotNull() & ~comment.isin(*C.VOICEMAIL_CODES)
     )
     weekly = rows.groupBy(
-        cal.iso_week_year(F.col("created_date")).alias("year"),
+        cal.week_year(F.col("created_date"), week_year).alias("year"),
         cal.iso_week(F.col("created_date")).alias("week_num"),
         cls.call_type(F.col("call_type_code")).alias("call_type"),
     ).agg(
@@ -510,13 +510,13 @@ def connect_rate(
 
 
 def call_scope_breakdown(
-    call_log: DataFrame, as_of=C.REPORT_DATE, lookback_days: int = C.CALL_LOG_LOOKBACK_DAYS
+    call_log: DataFrame, as_of=C.REPORT_DATE, lookback_days: int = C.CALL_LOG_LOOKBACK_DAYS, week_year: str = "iso",
 ) -> DataFrame:
     """Weekly calls per quality-scope class: how many calls each anomaly rule
     removes from the connect-rate analysis."""
     rows = _recent_calls(call_log, as_of, lookback_days)
     return rows.groupBy(
-        cal.iso_week_year(F.col("created_date")).alias("year"),
+        cal.week_year(F.col("created_date"), week_year).alias("year"),
         cal.iso_week(F.col("created_date")).alias("week_num"),
         cls.call_scope().alias("scope"),
     ).agg(F.count(F.lit(1)).alias("calls"))

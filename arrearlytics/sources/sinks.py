@@ -9,7 +9,8 @@ the same datasets.  Row counts are taken with an ``Observation`` during the writ
 no dataset is read twice.
 
 Outputs go under a root folder given by the caller, or, by default, under the
-shared folder the cluster names in ``spark.checkpoint.dir``.
+shared folder the cluster names in ``spark.checkpoint.dir`` (else under the
+session's warehouse folder, where managed tables live).
 """
 
 from __future__ import annotations
@@ -29,10 +30,12 @@ MANIFEST_SCHEMA = (
 
 
 def output_root(spark: SparkSession, output: str | None = None) -> str:
-    """The folder run outputs go to: ``output`` or ``<spark.checkpoint.dir>/arrearlytics``."""
+    """The folder run outputs go to: ``output``, else ``<spark.checkpoint.dir>/arrearlytics``,
+    else ``<spark.sql.warehouse.dir>/arrearlytics``."""
     if output:
         return output
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+              or spark.conf.get("spark.sql.warehouse.dir", None))
     if not shared:
         raise ValueError("no output folder: pass one, or set spark.checkpoint.dir to a shared folder")
     return os.path.join(shared, "arrearlytics")

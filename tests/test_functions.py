@@ -100,3 +100,11 @@ def test_call_scope_rules_in_order(spark):
     assert got == ["reminder_ivr", "collection_ivr", "no_case_id", "not_dialled", "no_call_uuid",
                    "connected_no_note", "connected_no_signal", "note_without_connect", "unexpected_contact",
                    "in_scope"]
+
+
+def test_week_year_modes(spark):
+    df = spark.createDataFrame([(dt.date(2025, 12, 29),), (dt.date(2027, 1, 1),)], "d date")
+    iso = [(r[0], r[1]) for r in df.select(cal.week_year(F.col("d")), cal.iso_week(F.col("d"))).collect()]
+    calendar = [r[0] for r in df.select(cal.week_year(F.col("d"), "calendar")).collect()]
+    assert iso == [(2026, 1), (2026, 53)]
+    assert calendar == [2025, 2027]

@@ -160,3 +160,12 @@ def test_report_has_every_catalogue_name(spark):
     assert len(rows) == 33 and len({r["kpi"] for r in rows}) == 33
     cal = {r["kpi"]: r["value"] for r in rows if r["unit"] in ("month", "day")}
     assert cal == {"mm": 4.0, "mm1": 3.0, "mm2": 2.0, "DD": 20.0, "DD1": 19.0}
+
+
+def test_strict_template_coverage_stops_on_missing_names(spark):
+    computed = spark.createDataFrame([("mm", 4.0)], "kpi string, value double")
+    coverage = kpis.kpi_template_coverage(computed, ["mm", "DD"], strict=True)
+    with pytest.raises(kpis.TemplateNotCovered, match="DD"):
+        kpis.require_covered(coverage)
+    relaxed = kpis.kpi_template_coverage(computed, ["mm", "DD"], strict=False)
+    assert kpis.require_covered(relaxed).count() == 2
