@@ -253,16 +253,6 @@ def afterkeep_trend(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> Da
 
 # ---- headline KPIs --------------------------------------------------------
 
-def _optional_source(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """A source that a folder may lack (the aging ledger); None when absent."""
-    try:
-        return _src(spark, folder, name)
-    except Exception as exc:  # a missing path is reported by Spark as an analysis error
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def kpi_overdue(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Overdue rates of the latest billing month to date against the previous month."""
     return kpis.kpi_overdue(_kept(m0_billing(spark, folder, as_of)))
@@ -313,12 +303,12 @@ def kpi_m2m6_recovery(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) ->
     return kpis.kpi_m2m6_recovery(m6_class_all(spark, folder, as_of))
 
 
-def all_kpis(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+def all_kpis(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, aging: DataFrame | None = None) -> DataFrame:
     """Every KPI row of the report, computed from the sources in ``folder``.
 
     Each mart the KPIs read is built once and materialized (both billing marts
     from one aggregate of the billing table).  The 31-180 days KPI needs an
-    aging ledger; a folder without one leaves that value null in the report.
+    aging ledger (``aging``); without one that value is null in the report.
     """
     billing = marts.billing_marts(_src(spark, folder, "billing_cohorts"), as_of, keep=sinks.materialize)
     m = {
@@ -327,26 +317,25 @@ def all_kpis(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame
         "m1_assignment_repayment": _kept(m1_assignment_repayment(spark, folder, as_of)),
         "m2_class_all": _kept(m2_class_all(spark, folder, as_of)),
     }
-    aging = _optional_source(spark, folder, "aging_ledger")
     m6 = _kept(marts.m6_class_all(aging, as_of)) if aging is not None else None
     return runs.kpi_rows(spark, m, as_of, m6)
 
 
-def kpi_directions(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+def kpi_directions(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, aging: DataFrame | None = None) -> DataFrame:
     """Direction and favourability of every headline change."""
-    return kpis.kpi_directions(all_kpis(spark, folder, as_of))
+    return kpis.kpi_directions(all_kpis(spark, folder, as_of, aging))
 
 
-def kpi_report(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+def kpi_report(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, aging: DataFrame | None = None) -> DataFrame:
     """The weekly headline table: every report value with unit, periods and direction."""
-    return kpis.kpi_report(all_kpis(spark, folder, as_of))
+    return kpis.kpi_report(all_kpis(spark, folder, as_of, aging))
 
 
 def kpi_template_coverage(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
-                          required=kpis.KPI_NAMES, strict: bool = False) -> DataFrame:
+                          required=kpis.KPI_NAMES, strict: bool = False, aging: DataFrame | None = None) -> DataFrame:
     """Names a report template asks for against the KPIs computed for ``as_of``;
     in ``strict`` mode an unknown or uncomputed name stops the run."""
-    coverage = kpis.kpi_template_coverage(all_kpis(spark, folder, as_of), required, strict)
+    coverage = kpis.kpi_template_coverage(all_kpis(spark, folder, as_of, aging), required, strict)
     return kpis.require_covered(coverage) if strict else coverage
 
 
