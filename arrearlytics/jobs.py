@@ -29,8 +29,9 @@ def _src(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _kept(mart: DataFrame) -> DataFrame:
-    """A mart that a derived job reads several times, materialized once so the
-    sources are scanned once (see ``sinks.materialize``)."""
+    """A mart that a derived job reads more than once, materialized so the
+    sources are scanned once (see ``sinks.materialize``).  Jobs that read
+    their mart once keep the plain lineage."""
     return sinks.materialize(mart)
 
 
@@ -132,40 +133,41 @@ def precall_afterkeep(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) ->
 
 def stage_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, scope: str = "all") -> DataFrame:
     """Cumulative S-module recovery per case type and month, by day."""
-    daily = _kept(marts.stage_daily(_src(spark, folder, "stage_ledger"), as_of, C.S_MODULES, scope))
+    daily = marts.stage_daily(_src(spark, folder, "stage_ledger"), as_of, C.S_MODULES, scope)
     return recovery.stage_recovery_curve(daily, scope)
 
 
 def stage_recovery_table(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, scope: str = "all") -> DataFrame:
     """Day x S-module x latest three months grid of recovery rates."""
-    return recovery.stage_recovery_table(stage_recovery_curve(spark, folder, as_of, scope), scope)
+    daily = _kept(marts.stage_daily(_src(spark, folder, "stage_ledger"), as_of, C.S_MODULES, scope))
+    return recovery.stage_recovery_table(recovery.stage_recovery_curve(daily, scope), scope)
 
 
 def m2_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Cumulative M2 recovery per month, by day."""
-    return recovery.late_recovery_curve(_kept(m2_class_all(spark, folder, as_of)))
+    return recovery.late_recovery_curve(m2_class_all(spark, folder, as_of))
 
 
 def m2_recovery_table(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Day x latest three months grid of M2 recovery with heat scores."""
-    return recovery.late_recovery_table(m2_recovery_curve(spark, folder, as_of))
+    return recovery.late_recovery_table(recovery.late_recovery_curve(_kept(m2_class_all(spark, folder, as_of))))
 
 
 def m1_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Daily month-to-date M1 recovery for new, old and overall."""
-    return recovery.m1_recovery_curve(_kept(m1_assignment_repayment(spark, folder, as_of)))
+    return recovery.m1_recovery_curve(m1_assignment_repayment(spark, folder, as_of))
 
 
 def m1_recovery_table(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Day x latest three months M1 grid per segment: volume, rate and heat score."""
-    return recovery.m1_recovery_table(m1_recovery_curve(spark, folder, as_of))
+    return recovery.m1_recovery_table(recovery.m1_recovery_curve(_kept(m1_assignment_repayment(spark, folder, as_of))))
 
 
 # ---- billing cohorts ------------------------------------------------------
 
 def overdue_rate_monthly(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Monthly one-day overdue rates, same period to date."""
-    return cohorts.overdue_rate_monthly(_kept(m0_billing(spark, folder, as_of)), as_of)
+    return cohorts.overdue_rate_monthly(m0_billing(spark, folder, as_of), as_of)
 
 
 def overdue_rate_weekly(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
@@ -180,17 +182,17 @@ def cure_rate_weekly(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> D
 
 def cure_rate_monthly(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Monthly 7- and 30-day cure rates, same period to date."""
-    return cohorts.cure_rate_monthly(_kept(m0_billing(spark, folder, as_of)), as_of)
+    return cohorts.cure_rate_monthly(m0_billing(spark, folder, as_of), as_of)
 
 
 def merged_order_share(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Share of one-day-overdue principal from merged-order users per month."""
-    return cohorts.merged_order_share(_kept(m0_billing_grouped(spark, folder, as_of)), as_of)
+    return cohorts.merged_order_share(m0_billing_grouped(spark, folder, as_of), as_of)
 
 
 def cure_rate_by_segment(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Monthly cure rates per merged-order indicator."""
-    return cohorts.cure_rate_by_segment(_kept(m0_billing_grouped(spark, folder, as_of)), as_of)
+    return cohorts.cure_rate_by_segment(m0_billing_grouped(spark, folder, as_of), as_of)
 
 
 # ---- agencies -------------------------------------------------------------
@@ -214,7 +216,7 @@ def agency_ranking(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> Dat
 
 def worktime_comparison(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, channel: str = "total") -> DataFrame:
     """Work time per S-module queue label, slot and month, with the latest change."""
-    rows = _kept(marts.worktime(_src(spark, folder, "collector_days"), as_of, channel))
+    rows = marts.worktime(_src(spark, folder, "collector_days"), as_of, channel)
     return workforce.worktime_comparison(rows, channel)
 
 
@@ -260,7 +262,7 @@ def kpi_overdue(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFr
 
 def kpi_weekly_cure(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Latest mature-week 7- and 15-day cure rates and their changes."""
-    return kpis.kpi_weekly_cure(_kept(m0_billing(spark, folder, as_of)), as_of)
+    return kpis.kpi_weekly_cure(m0_billing(spark, folder, as_of), as_of)
 
 
 def kpi_monthly_cure(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
@@ -270,22 +272,22 @@ def kpi_monthly_cure(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> D
 
 def kpi_segment_cure(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Latest eligible 7-day cure rate per merged-order indicator."""
-    return kpis.kpi_segment_cure(_kept(m0_billing_grouped(spark, folder, as_of)), as_of)
+    return kpis.kpi_segment_cure(m0_billing_grouped(spark, folder, as_of), as_of)
 
 
 def kpi_merged_share(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Merged-order share of overdue principal: latest, previous and change."""
-    return kpis.kpi_merged_share(merged_order_share(spark, folder, as_of))
+    return kpis.kpi_merged_share(cohorts.merged_order_share(m0_billing_grouped(spark, folder, as_of), as_of))
 
 
 def kpi_m1_recovery(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """M1 month-to-date recovery per segment against the same day a month earlier."""
-    return kpis.kpi_m1_recovery(m1_recovery_curve(spark, folder, as_of))
+    return kpis.kpi_m1_recovery(recovery.m1_recovery_curve(m1_assignment_repayment(spark, folder, as_of)))
 
 
 def kpi_m2_recovery(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """M2 month-to-date cumulative recovery on the latest day and its change."""
-    return kpis.kpi_m2_recovery(_kept(m2_class_all(spark, folder, as_of)))
+    return kpis.kpi_m2_recovery(m2_class_all(spark, folder, as_of))
 
 
 def m6_class_all(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
@@ -402,7 +404,7 @@ def billing_date_gaps(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) ->
 
 def dial_task_key_check(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Dialler task-days carried by more than one distinct task version."""
-    return quality.multi_version_keys(_kept(dial_task_dimension(spark, folder, as_of)), ["dt", "task_id"])
+    return quality.multi_version_keys(dial_task_dimension(spark, folder, as_of), ["dt", "task_id"])
 
 
 # ---- runs -------------------------------------------------------------------
@@ -507,7 +509,7 @@ def as_of_backfill(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output
     path = sinks.dataset_path(root, "report", "kpi_report")
     for d in dates:
         runs.extract_marts(spark, src, root, d)
-        sinks.write_dataset(runs.report_kpis(spark, runs.read_marts(spark, root, d), d), path, d)
+        sinks.write_dataset(runs.report_kpis(spark, runs.read_marts(spark, root, d, runs.KPI_MARTS), d), path, d)
     kept = [d.isoformat() for d in dates]
     return sinks.read_dataset(spark, path).where(F.col("as_of").cast("string").isin(*kept))
 

@@ -15,7 +15,6 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arrearlytics import config as C
 from arrearlytics.plans import agencies, cohorts, kpis, marts, quality, recovery, trends, workforce
@@ -23,6 +22,9 @@ from arrearlytics.sources import sinks
 
 MART_NAMES = tuple(C.MART_SOURCES)
 
+# The marts the headline KPIs read.
+KPI_MARTS = ("m0_billing", "m0_billing_grouped", "m1_assignment_repayment", "m2_class_all")
+
 # Datasets fetched together, which must share one as-of date.
 RELATED_MARTS = {
     "m0_billing": ("m0_billing", "m0_billing_grouped"),
@@ -33,13 +35,18 @@ RELATED_MARTS = {
 
 
 class _Kept:
-    """Persisted intermediates of one run, released when the run ends."""
+    """Persisted intermediates of one run, released when the run ends.
+
+    Each is filled at once (one job), before the marts built on it are written
+    concurrently; filled lazily, every concurrent write would compute it again.
+    """
 
     def __init__(self):
         self.frames: list[DataFrame] = []
 
     def __call__(self, df: DataFrame) -> DataFrame:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df.count()
         self.frames.append(df)
         return df
 

@@ -62,9 +62,15 @@ def partition_path(path: str, as_of) -> str:
 
 
 def read_dataset(spark: SparkSession, path: str, as_of=None) -> DataFrame:
-    """A written dataset, all dates or the partition of ``as_of`` (pruned at the scan)."""
-    df = spark.read.parquet(path)
-    return df.where(F.col("as_of") == F.lit(as_date(as_of))) if as_of is not None else df
+    """A written dataset: every date, or only the folder of ``as_of``.
+
+    Reading one date opens that date's folder directly, so neither the file
+    listing nor the schema discovery grows with the number of dates kept.
+    """
+    if as_of is None:
+        return spark.read.parquet(path)
+    d = as_date(as_of)
+    return spark.read.parquet(partition_path(path, d)).withColumn("as_of", F.lit(d))
 
 
 def write_all(datasets: dict[str, DataFrame], root: str, kind: str, as_of, parallel: int = 4) -> dict[str, int]:
