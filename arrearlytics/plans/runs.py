@@ -11,6 +11,7 @@ sources to be scanned again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -37,8 +38,9 @@ RELATED_MARTS = {
 class _Kept:
     """Persisted intermediates of one run, released when the run ends.
 
-    Each is filled at once (one job), before the marts built on it are written
-    concurrently; filled lazily, every concurrent write would compute it again.
+    ``fill`` computes them (concurrently, one job each) before the marts built
+    on them are written; left to fill lazily, every concurrent write would
+    compute the same intermediate again.
     """
 
     def __init__(self):
@@ -46,10 +48,13 @@ class _Kept:
 
     def __call__(self, df: DataFrame) -> DataFrame:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        df.count()
         self.frames.append(df)
         return df
 
+    def fill(self, parallel: int = 4):
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            list(pool.map(lambda df: df.count(), self.frames))
+
     def release(self):
         for df in self.frames:
             df.unpersist()
@@ -78,7 +83,9 @@ def extract_marts(spark: SparkSession, src: dict[str, DataFrame], root: str, as_
     then record the manifest.  Returns the manifest rows of this date."""
     kept = _Kept()
     try:
-        counts = sinks.write_all(build_marts(src, as_of, keep=kept), root, "marts", as_of, parallel)
+        built = build_marts(src, as_of, keep=kept)
+        kept.fill(parallel)
+        counts = sinks.write_all(built, root, "marts", as_of, parallel)
     finally:
         kept.release()
     manifest = sinks.write_manifest(spark, root, as_of, counts, C.MART_SOURCES)
