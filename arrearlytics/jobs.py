@@ -309,13 +309,13 @@ def all_kpis(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, aging: DataF
     """Every KPI row of the report, computed from the sources in ``folder``.
 
     Each mart the KPIs read is built once and materialized (both billing marts
-    from one aggregate of the billing table).  The 31-180 days KPI needs an
+    come from one materialized aggregate of the billing table).  The 31-180 days KPI needs an
     aging ledger (``aging``); without one that value is null in the report.
     """
     billing = marts.billing_marts(_src(spark, folder, "billing_cohorts"), as_of, keep=sinks.materialize)
     m = {
-        "m0_billing": _kept(billing["m0_billing"]),
-        "m0_billing_grouped": _kept(billing["m0_billing_grouped"]),
+        "m0_billing": billing["m0_billing"],
+        "m0_billing_grouped": billing["m0_billing_grouped"],
         "m1_assignment_repayment": _kept(m1_assignment_repayment(spark, folder, as_of)),
         "m2_class_all": _kept(m2_class_all(spark, folder, as_of)),
     }
