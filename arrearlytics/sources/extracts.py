@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arrearlytics.functions.calendar import as_date
+from arrearlytics.functions.calendar import as_date, resolve_month_day
 
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("metadata", T.MapType(T.StringType(), T.StringType())),
@@ -104,10 +104,15 @@ def _cell(cells: Column, header: Column, names) -> Column:
     return F.when(~F.trim(text).isin(*NULL_MARKERS), text)
 
 
-def _typed(text: Column, dtype: T.DataType) -> Column:
+def _typed(text: Column, dtype: T.DataType, anchor=None) -> Column:
     if isinstance(dtype, T.DateType):
-        compact = F.regexp_replace(F.trim(text), "-", "")
-        return F.try_to_date(compact, "yyyyMMdd")
+        trimmed = F.trim(text)
+        compact = F.regexp_replace(trimmed, "-", "")
+        full = F.when(compact.rlike(r"^[0-9]{8}$"), F.try_to_date(compact, "yyyyMMdd"))
+        if anchor is None:
+            return full
+        year_less = F.when(trimmed.rlike(r"^[0-9]{2}-[0-9]{2}$"), resolve_month_day(trimmed, anchor))
+        return F.coalesce(full, year_less)
     if isinstance(dtype, T.IntegralType):
         number = F.trim(text).try_cast("decimal(38,6)")
         return F.when(number == F.floor(number), number).try_cast(dtype)
@@ -115,21 +120,30 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
 
 
 def reimport(envelopes: DataFrame, schema: T.StructType, aliases: dict[str, tuple] | None = None,
-             query_id: str | None = None) -> DataFrame:
+             query_id: str | None = None, fallbacks: dict[str, str] | None = None, anchor=None) -> DataFrame:
     """Typed rows from envelopes, columns looked up by header name.
 
     ``aliases`` maps a column to other header names it may carry (a renamed
-    column).  Cells that do not parse as the declared type become null.  Each
-    row keeps ``file_name`` and its position ``row_index`` in its envelope.
-    Unreadable envelopes contribute no rows (see ``row_count_check``).
+    column; ``""`` names an unnamed column).  ``fallbacks`` maps a column to
+    another one whose value it takes when missing (older extracts without a
+    queue use the area).  Dates are read dashed or compact; with an
+    ``anchor`` date a year-less ``MM-dd`` gets the anchor's year, or the year
+    before when that would fall after the anchor.  Cells that do not parse as
+    the declared type become null.  Each row keeps ``file_name`` and its
+    position ``row_index`` in its envelope.  Unreadable envelopes contribute no
+    rows (see ``row_count_check``).
     """
     aliases = aliases or {}
+    fallbacks = fallbacks or {}
     ok = envelopes.where(F.col("_corrupt_record").isNull() & F.col("rows").isNotNull())
     if query_id is not None:
         ok = ok.where(F.col("metadata")["query_id"] == query_id)
     exploded = ok.select("file_name", "header", F.posexplode("rows").alias("row_index", "cells"))
     cols = [
-        _typed(_cell(F.col("cells"), F.col("header"), (f.name, *aliases.get(f.name, ()))), f.dataType).alias(f.name)
+        _typed(_cell(F.col("cells"), F.col("header"), (f.name, *aliases.get(f.name, ()))), f.dataType, anchor).alias(f.name)
         for f in schema.fields
     ]
-    return exploded.select("file_name", "row_index", *cols)
+    typed = exploded.select("file_name", "row_index", *cols)
+    for col, other in fallbacks.items():
+        typed = typed.withColumn(col, F.coalesce(F.col(col), F.col(other)))
+    return typed

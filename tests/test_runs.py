@@ -84,3 +84,16 @@ def test_refresh_blocks_publishing_when_checks_fail(spark, tmp_path):
         assert not os.path.exists(tmp_path / "r" / "charts")
     else:
         assert publish and all(r["status"] == "written" for r in publish)
+
+
+def test_reimport_resolves_year_less_dates_and_fallbacks(spark, tmp_path):
+    # a hand-written envelope in the older layout: unnamed MM-dd date column, no queue on one row
+    doc = ('{"metadata": {"query_id": "w"}, "header": ["", "area_type", "area_ranking_type"], "rowCount": 3, '
+           '"rows": [["12-30", "S1", "S1RA"], ["04-19", "S2", null], ["02-30", "S3", "S3"]]}')
+    (tmp_path / "w.json").write_text(doc)
+    env = extracts.read_envelopes(spark, str(tmp_path))
+    schema = spark.createDataFrame([], "p_date date, area_type string, area_ranking_type string").schema
+    got = extracts.reimport(env, schema, aliases={"p_date": ("",)}, fallbacks={"area_ranking_type": "area_type"},
+                            anchor=AS_OF).orderBy("row_index").collect()
+    assert [(r["p_date"], r["area_ranking_type"]) for r in got] == [
+        (dt.date(2025, 12, 30), "S1RA"), (dt.date(2026, 4, 19), "S2"), (None, "S3")]
