@@ -344,28 +344,23 @@ def kpi_template_coverage(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
 # ---- quality checks -------------------------------------------------------
 
 def stage_mart_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
-    """Check findings of the S-module and M2 daily marts."""
-    return quality.stage_mart_checks(
-        _kept(s_class_all(spark, folder, as_of)), _kept(s_class_new(spark, folder, as_of)),
-        _kept(s_class_mtd(spark, folder, as_of)), _kept(m2_class_all(spark, folder, as_of)),
-    )
+    """Check findings of the S-module and M2 daily marts (one scan of the ledger)."""
+    m = marts.stage_marts(_src(spark, folder, "stage_ledger"), as_of, keep=sinks.materialize)
+    return quality.stage_mart_checks(m["s_class_all"], m["s_class_new"], m["s_class_mtd"], m["m2_class_all"])
 
 
 def m1_billing_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
-    """Check findings of the M1 and billing marts."""
+    """Check findings of the M1 and billing marts (one scan of the billing table)."""
+    billing = marts.billing_marts(_src(spark, folder, "billing_cohorts"), as_of, keep=sinks.materialize)
     return quality.m1_billing_checks(
-        _kept(m1_assignment_repayment(spark, folder, as_of)), _kept(m0_billing(spark, folder, as_of)),
-        _kept(m0_billing_grouped(spark, folder, as_of)),
+        _kept(m1_assignment_repayment(spark, folder, as_of)), billing["m0_billing"], billing["m0_billing_grouped"],
     )
 
 
 def agency_worktime_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
-    """Check findings of the agency and work-time marts."""
-    return quality.agency_worktime_checks(
-        _kept(agency_daily(spark, folder, as_of)),
-        {"worktime_total": _kept(worktime_total(spark, folder, as_of)), "worktime_call": _kept(worktime_call(spark, folder, as_of)),
-         "worktime_wa": _kept(worktime_wa(spark, folder, as_of))},
-    )
+    """Check findings of the agency and work-time marts (one scan of the collector days)."""
+    worktime = marts.worktime_marts(_src(spark, folder, "collector_days"), as_of, keep=sinks.materialize)
+    return quality.agency_worktime_checks(_kept(agency_daily(spark, folder, as_of)), worktime)
 
 
 def call_mart_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
