@@ -25,8 +25,6 @@ from arrearlytics.functions import calendar as cal
 from arrearlytics.operators.ratios import pct_or_zero, sum0
 from arrearlytics.plans import cohorts, recovery
 
-KPI_COLUMNS = ("kpi", "value", "period", "previous_period")
-
 # The 33 values of the weekly report: name, unit, whether a rise is good
 # (None for values that are not changes), and what the value means.
 CATALOGUE = (

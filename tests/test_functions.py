@@ -108,3 +108,13 @@ def test_week_year_modes(spark):
     calendar = [r[0] for r in df.select(cal.week_year(F.col("d"), "calendar")).collect()]
     assert iso == [(2026, 1), (2026, 53)]
     assert calendar == [2025, 2027]
+
+
+def test_period_delta_uses_previous_observed_period(spark):
+    from arrearlytics.operators.windows import period_delta
+
+    df = spark.createDataFrame([("a", 1, 10.0), ("a", 3, 13.0), ("a", 4, None), ("b", 2, 5.0)],
+                               "k string, week int, m double")
+    got = {(r["k"], r["week"]): (r["lag_m"], r["m_dif"]) for r in period_delta(df, ["k"], ["week"], ["m"]).collect()}
+    # week 2 of series a is missing, so week 3 compares with week 1
+    assert got == {("a", 1): (None, None), ("a", 3): (10.0, 3.0), ("a", 4): (13.0, None), ("b", 2): (None, None)}
