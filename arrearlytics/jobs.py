@@ -459,12 +459,13 @@ def chart_data_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output
 
 
 def weekly_report_refresh(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None,
-                          force_publish: bool = False) -> DataFrame:
+                          force_publish: bool = False, aging: DataFrame | None = None) -> DataFrame:
     """The whole weekly run: extract marts, check completeness, validate, and
     publish chart series and the KPI table only when validation passes.
 
     Returns one row per step and dataset.  When the gate blocks publishing a
-    single ``publish`` row with status ``blocked`` records it.
+    single ``publish`` row with status ``blocked`` records it.  ``aging`` (an
+    aging ledger) fills the 31-180 days KPI of the published table.
     """
     root, manifest, written = _extracted(spark, folder, as_of, output)
     quality.require_complete(quality.dataset_completeness(manifest, runs.MART_NAMES))
@@ -479,8 +480,9 @@ def weekly_report_refresh(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
     ]
     if gate == 0 or force_publish:
         counts = runs.write_charts(written, root, as_of)
+        m6 = marts.m6_class_all(aging, as_of) if aging is not None else None
         counts["kpi_report"] = sinks.write_dataset(
-            runs.report_kpis(spark, written, as_of), sinks.dataset_path(root, "report", "kpi_report"), as_of)
+            runs.report_kpis(spark, written, as_of, m6), sinks.dataset_path(root, "report", "kpi_report"), as_of)
         steps.append(runs.counts_frame(spark, "publish", counts, "x").select(
             "step", "dataset", "row_count", F.lit("written").alias("status")))
     else:
@@ -490,7 +492,7 @@ def weekly_report_refresh(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
 
 
 def as_of_backfill(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None,
-                   dates=None) -> DataFrame:
+                   dates=None, aging: DataFrame | None = None) -> DataFrame:
     """Recompute marts and KPIs for past as-of dates, each as if run that day.
 
     By default the four weekly dates before ``as_of``.  Each date's marts and
@@ -504,7 +506,9 @@ def as_of_backfill(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output
     path = sinks.dataset_path(root, "report", "kpi_report")
     for d in dates:
         runs.extract_marts(spark, src, root, d)
-        sinks.write_dataset(runs.report_kpis(spark, runs.read_marts(spark, root, d, runs.KPI_MARTS), d), path, d)
+        m6 = marts.m6_class_all(aging, d) if aging is not None else None
+        kpi_marts = runs.read_marts(spark, root, d, runs.KPI_MARTS)
+        sinks.write_dataset(runs.report_kpis(spark, kpi_marts, d, m6), path, d)
     kept = [d.isoformat() for d in dates]
     return sinks.read_dataset(spark, path).where(F.col("as_of").cast("string").isin(*kept))
 
