@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrearlytics.llm.common import drop_rows, small, stored, text_key
@@ -26,15 +26,18 @@ SIMILARITY = 0.8
 #: Min-hashes agree with a probability equal to the sets' similarity s, so two sets
 #: miss each other in all bands with (1 - s**ROWS)**BANDS: 5e-8 at 0.8.
 BANDS, ROWS = 32, 4
-#: How far a signature's estimate may fall short of the similarity it estimates: five standard deviations at 0.8.
-ESTIMATE_SLACK = 0.18
+#: Bits that a signature keeps of each min-hash. Equal min-hashes agree in both, others in one on average.
+BITS = 2
+#: Standard deviations by which a signature may be further off than the similarity asked for lets expect.
+SLACK = 4
 #: Buckets up to this size compare all members that are still apart; larger ones use as many pivots each time.
-PIVOTS = 6
+PIVOTS = 4
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _random.integers(0, 1 << 63, BANDS * ROWS, np.uint64)
-_SIGNED = ("doc_id long, text_key long, n_shingles long, class long, bands array<long>, minima array<int>")
+_SIGNED = ("doc_id long, text_key long, n_shingles long, class long, bands array<long>, "
+           "signature array<long>")
 
 
 def find_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
@@ -58,20 +61,16 @@ def find_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     signed = stored(read.mapInArrow(_signer(shingle), _SIGNED))
     classes = signed.where("n_shingles > 0").groupBy("class").agg(
-        F.min(F.struct("text_key", "bands", "minima")).alias("one")).select("class", "one.*")
+        F.min(F.struct("text_key", "bands", "signature")).alias("one")).select("class", "one.*")
     members = _shared_buckets(classes)
-    involved = stored(members.select("class").distinct().join(classes, "class"))
-    sets = _full_sets(read, involved, shingle)
+    sets = _full_sets(read, stored(members.select("class", "text_key").distinct()), shingle)
+    limit = _distance_limit(similarity)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return stored(_confirm(pairs, involved, sets, percent))
-
-    links = confirmed(_pairs_with_centre(members))
+    links = _confirm(_pairs_with_centre(members, limit), sets, percent)
     roots = connected_components(links)
     trial = 0
     while True:
-        apart = _apart(members, roots)
-        more = confirmed(_pairs_apart(apart, trial))
+        more = _confirm(_pairs_apart(members, roots, limit, trial), sets, percent)
         if more.isEmpty():
             break
         links, trial = links.unionByName(more), trial + 1
@@ -123,11 +122,13 @@ def _signer(size: int):
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
             for k in range(ROWS):
                 bands = mix(bands + rows[:, :, k])
-            short = (mix(minima) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            mixed = mix(minima)
+            bits = np.stack([mixed >> np.uint64(k) & np.uint64(1) for k in range(BITS)], axis=2).astype(np.uint8)
+            signatures = np.packbits(bits.reshape(len(batch), BITS * BANDS * ROWS), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()),
-                pa.array(np.array(classes, np.uint64).view(np.int64)), _lists(bands.view(np.int64)), _lists(short),
-            ], ["doc_id", "text_key", "n_shingles", "class", "bands", "minima"])
+                pa.array(np.array(classes, np.uint64).view(np.int64)), _lists(bands.view(np.int64)), _lists(signatures),
+            ], ["doc_id", "text_key", "n_shingles", "class", "bands", "signature"])
     return sign
 
 
@@ -136,48 +137,67 @@ def _lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.reshape(-1)))
 
 
+def _distance_limit(similarity: float) -> float:
+    """The most bits by which the signatures of sets of that similarity differ.
+
+    A min-hash differs with a probability of 1 - similarity, and then each of
+    its bits with one half.
+    """
+    apart = 1 - similarity
+    mean, square = apart * BITS / 2, apart * (BITS / 4 + BITS ** 2 / 4)
+    return BANDS * ROWS * mean + SLACK * (BANDS * ROWS * (square - mean ** 2)) ** 0.5
+
+
+def _distance(a: str, b: str) -> Column:
+    """By how many bits two signatures differ."""
+    longs = BITS * BANDS * ROWS // 64
+    return sum((F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(longs)), F.lit(0))
+
+
 def _shared_buckets(classes: DataFrame) -> DataFrame:
-    """Class, band and bucket size, for the buckets of more than one class."""
+    """Each class with the bands, and their numbers of classes, that it shares with others."""
     banded = classes.select("class", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return stored(banded.join(sizes, "band"))
+    return stored(banded.join(sizes, "band").join(classes.select("class", "text_key", "signature"), "class"))
 
 
-def _pairs_with_centre(members: DataFrame) -> DataFrame:
+def _pairs_with_centre(members: DataFrame, limit: float) -> DataFrame:
     """Each class with the most central one of each of its buckets: that which shares buckets with most others."""
     central = members.groupBy("class").agg(F.sum("size").alias("centrality"))
     centres = members.join(central, "class").groupBy("band").agg(
-        F.max(F.struct("centrality", "class")).alias("centre")).select("band", F.col("centre.class").alias("b"))
-    return members.join(centres, "band").select(F.col("class").alias("a"), "b").where("a <> b").distinct()
+        F.max(F.struct("centrality", "class", "signature")).alias("centre")).select(
+        "band", F.col("centre.class").alias("b"), F.col("centre.signature").alias("other_signature"))
+    near = (F.col("class") != F.col("b")) & (_distance("signature", "other_signature") <= limit)
+    return members.join(centres, "band").where(near).select(F.col("class").alias("a"), "b").distinct()
 
 
-def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that more than one component shares, with their components."""
-    rooted = members.join(roots, members["class"] == roots["node"], "left").select(
-        "band", "size", "class", F.coalesce("root", "class").alias("root"))
-    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return stored(rooted.join(split.select("band"), "band"))
-
-
-def _pairs_apart(apart: DataFrame, trial: int) -> DataFrame:
+def _pairs_apart(members: DataFrame, roots: DataFrame, limit: float, trial: int) -> DataFrame:
     """Pairs of classes that share a bucket but no component yet.
 
-    Small buckets give all such pairs, larger ones those with a few pivots,
-    which differ from bucket to bucket and from trial to trial.
+    The first trial takes all such pairs of small buckets.  In larger ones,
+    each trial compares every member with a few pivots, which differ from
+    bucket to bucket and from trial to trial.
     """
-    few, many = apart.where(F.col("size") <= PIVOTS), apart.where(F.col("size") > PIVOTS)
-    other = few.select("band", F.col("class").alias("b"), F.col("root").alias("other"))
-    pairs = few.join(other, "band").where("root <> other AND class < b").select(F.col("class").alias("a"), "b")
+    rooted = members.join(roots, members["class"] == roots["node"], "left").select(
+        "band", "size", "class", "signature", F.coalesce("root", "class").alias("root"))
+    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = stored(rooted.join(split.select("band"), "band"))
+    other = [F.col(c).alias(f"other_{c}") for c in ("class", "signature", "root")]
+    near = (F.col("root") != F.col("other_root")) & (_distance("signature", "other_signature") <= limit)
+
+    many = apart.where(F.col("size") > PIVOTS)
     turn = F.xxhash64("class", "band", F.lit(trial))
     pivots = many.groupBy("band", F.pmod(turn, F.lit(PIVOTS)).alias("seat")).agg(
-        F.min(F.struct(turn, "class", "root")).alias("pivot")).select(
-        "band", F.col("pivot.class").alias("b"), F.col("pivot.root").alias("other"))
-    wide = many.join(pivots, "band").where("root <> other").select(
-        F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b"))
-    return pairs.unionByName(wide).distinct()
+        F.min(F.struct(turn, "class", "signature", "root")).alias("pivot")).select("band", "pivot.*").select("band", *other)
+    pairs = many.join(pivots, "band").where(near)
+    if trial == 0:
+        few = apart.where(F.col("size") <= PIVOTS)
+        pairs = pairs.unionByName(few.join(few.select("band", *other), "band").where(
+            near & (F.col("class") < F.col("other_class"))))
+    return pairs.select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct()
 
 
-def _full_sets(read: DataFrame, involved: DataFrame, size: int) -> DataFrame:
+def _full_sets(read: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """The full shingle set of each class that shares a bucket."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,26 +207,22 @@ def _full_sets(read: DataFrame, involved: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("class"), pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
 
-    wanted = involved.select("text_key", "class")
     texts = read.select("text_key", "text").join(small(wanted), "text_key")
     return stored(texts.select("class", "text").mapInArrow(cut, "class long, shingles array<long>")
                   .dropDuplicates(["class"]))
 
 
-def _confirm(pairs: DataFrame, involved: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose signatures allow, and whose full sets have, the similarity asked for."""
-    def with_both(df: DataFrame, side: DataFrame, value: str) -> DataFrame:
-        for end in "ab":
-            df = df.join(side.select(F.col("class").alias(end), F.col(value).alias(f"{value}_{end}")), end)
-        return df
-
-    signed = with_both(pairs, involved, "minima")
-    agree = F.size(F.filter(F.arrays_zip("minima_a", "minima_b"), lambda z: z["minima_a"] == z["minima_b"]))
-    likely = signed.where(agree >= BANDS * ROWS * (percent / 100 - ESTIMATE_SLACK)).select("a", "b")
-    both = with_both(likely, sets, "shingles")
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets have the similarity asked for."""
+    pairs = stored(pairs)
+    asked = small(stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()))
+    asked = sets.join(asked, "class", "left_semi")
+    both = pairs
+    for end in "ab":
+        both = both.join(asked.select(F.col("class").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - shared
-    return both.where(100 * shared >= percent * union).select("a", "b")
+    return stored(both.where(100 * shared >= percent * union).select("a", "b"))
 
 
 def _label(signed: DataFrame, roots: DataFrame) -> DataFrame:
