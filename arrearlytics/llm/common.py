@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrearlytics.sources.sinks import shared_folder
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: ASCII characters that are neither digits nor letters.
 MARKS = "".join(map(chr, (*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80))))
@@ -39,27 +39,12 @@ def text_key(text: Column) -> Column:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder, with its lineage cut.
 
-    The folder is the one the session names in ``spark.checkpoint.dir``.  Only
-    a local session without that setting gets a temporary folder; elsewhere
-    executors would not share it, so the setting is required.
+    The folder is the one the session names in ``spark.checkpoint.dir``.
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, after making sure that it has one."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="checkpoints-")
-        sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir()
-
-
 def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``df``, marked for broadcast if it has at most ``limit`` rows.
 

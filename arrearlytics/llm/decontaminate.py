@@ -107,7 +107,7 @@ def _probe(read: DataFrame, grams: DataFrame, lengths: list[int], first: bool) -
             F.struct(F.lit(n).alias("length"), _hash_at("words", "pos", n).alias("probe")) for n in lengths])))
     joined = at.join(F.broadcast(grams.select("gram", "hash", "items")), F.col("probe") == F.col("hash"), "left")
     # The hash finds candidates; the words themselves decide.
-    hit = F.col("gram").isNotNull() & (
+    hit = F.col("gram").isNotNull() & (F.col("pos") + F.col("length") <= F.col("n_words")) & (
         F.array_join(F.slice("words", F.col("pos") + 1, F.col("length")), " ") == F.col("gram"))
     stands = F.coalesce(F.col("pos"), F.lit(0)).eqNullSafe(0) & (F.col("length") == lengths[0])
     span = F.struct(F.col("pos").alias("start"), (F.col("pos") + F.col("length")).alias("end"))

@@ -25,7 +25,7 @@ from arrearlytics.llm.hashing import mix, sequence_powers, word_hashes
 MIN_WORDS = 5
 
 _LINES = "doc_id long, text_key long, line int, words int, hash long, halves array<long>"
-_VARIANTS = "doc_id long, text_key long, line int, hash long, place int, variant long, text string"
+_VARIANTS = "doc_id long, line int, hash long, place int, variant long, text string"
 
 
 def find_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -42,13 +42,13 @@ def find_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
 
     Null and empty texts have no lines.  Rows without an id come first.  Rows
     that repeat id and text are one document; rows that only share the id are
-    ordered by a hash of their texts.
+    ordered by hashes of their texts and lines.
     """
     read = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_key(F.col(text_col)).alias("text_key"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     lines = stored(read.mapInArrow(_lines, _LINES))
     firsts = lines.where("line >= 0").groupBy("hash").agg(
-        F.min(_place("words", "halves")).alias("first"), F.count(F.lit(1)).alias("copies")).select(
+        F.min(_place("text_key", "line", "words", "halves")).alias("first"), F.count(F.lit(1)).alias("copies")).select(
         "hash", "copies", "first.*")
     later = _near_repeats(read, firsts, min_words)
     again = stored(firsts.where("copies > 1").select(
@@ -90,7 +90,7 @@ def one_word_apart(a: list[str], b: list[str]) -> bool:
 
 
 def _place(*more: str) -> Column:
-    return F.struct("doc_id", "text_key", "line", *more)
+    return F.struct("doc_id", *more)
 
 
 def _near_repeats(read: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
@@ -102,10 +102,10 @@ def _near_repeats(read: DataFrame, firsts: DataFrame, min_words: int) -> DataFra
         F.collect_set("line").alias("lines")))
     asked = small(wanted.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "lines"))
     texts = read.join(asked, read["doc_id"].eqNullSafe(F.col("_id")) & (read["text_key"] == F.col("_key")))
-    variants = stored(texts.select("doc_id", "text_key", "text", "lines").mapInArrow(_variants, _VARIANTS))
+    variants = stored(texts.select("doc_id", "text", "lines").mapInArrow(_variants, _VARIANTS))
 
-    whole = variants.where("place < 0").select(_place("hash").alias("whole"), "variant", "text")
-    cut = variants.where("place >= 0").select(_place("hash").alias("cut"), "place", "variant")
+    whole = variants.where("place < 0").select(_place("line", "hash").alias("whole"), "variant", "text")
+    cut = variants.where("place >= 0").select(_place("line", "hash").alias("cut"), "place", "variant")
     earliest = cut.groupBy("variant", "place").agg(F.min("cut").alias("other"), F.count(F.lit(1)).alias("n"))
     changed = cut.join(earliest.where("n > 1").drop("n"), ["variant", "place"]).select("cut", "other")
     added = cut.join(whole.select("variant", F.col("whole").alias("other")), "variant").select("cut", "other")
@@ -172,8 +172,8 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each line asked for, its own hash (place -1, with its text) and that of each deletion of one word."""
-    names = ["doc_id", "text_key", "line", "hash", "place", "variant", "text"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.string()]
+    names = ["doc_id", "line", "hash", "place", "variant", "text"]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.string()]
     for batch in batches:
         for row in batch.to_pylist():
             w, texts = _Words(row["text"]), row["text"].split(b"\n")
@@ -186,6 +186,6 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 hashed = int(mix(whole + np.uint64(n)).view(np.int64)[0])
                 variants = np.concatenate([whole, left]).view(np.int64)
                 line = int(w.lines[k])
-                columns = [[row["doc_id"]] * (n + 1), [row["text_key"]] * (n + 1), [line] * (n + 1), [hashed] * (n + 1),
+                columns = [[row["doc_id"]] * (n + 1), [line] * (n + 1), [hashed] * (n + 1),
                            np.arange(-1, n), variants, [texts[line].decode()] + [None] * n]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)

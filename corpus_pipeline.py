@@ -12,12 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrearlytics.llm.common import shared_folder
 from arrearlytics.llm.decontaminate import remove_documents
 from arrearlytics.llm.line_dedup import remove_repeated_lines
 from arrearlytics.llm.near_duplicates import remove_near_duplicates
 from arrearlytics.llm.packing import pack
 from arrearlytics.llm.quality_rules import remove_low_quality
+from arrearlytics.sources.sinks import shared_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
