@@ -128,8 +128,8 @@ def comparable_day(col: Column) -> Column:
 
 def parse_day(col: Column) -> Column:
     """Read ``yyyy-MM-dd`` or ``yyyyMMdd`` text as a date; anything else is null."""
-    compact = F.regexp_replace(col, "-", "")
-    return F.when(compact.rlike(r"^\d{8}$"), F.try_to_date(compact, "yyyyMMdd"))
+    shaped = col.rlike(r"^([0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2})$")
+    return F.when(shaped, F.try_to_date(F.regexp_replace(col, "-", ""), "yyyyMMdd"))
 
 
 def resolve_month_day(mmdd: Column, anchor: DateLike) -> Column:

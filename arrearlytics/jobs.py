@@ -1,7 +1,8 @@
 """Runnable jobs: each reads the source tables from a folder and returns one result.
 
 Every job has the signature ``job(spark, folder, as_of=REPORT_DATE)`` and
-returns a lazy DataFrame; nothing is collected.  ``folder`` holds one
+returns a DataFrame.  Jobs that read a mart several times, and whole runs,
+start Spark work when called.  ``folder`` holds one
 ``<table>.parquet`` per source (or is ``catalog:<database>``).
 
 The jobs are thin: they bind sources to the functions in ``plans`` so the same
@@ -10,10 +11,12 @@ logic can be reused on DataFrames from any other origin.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,11 @@ def _src(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load_source(spark, name, folder)
 
 
+def _aging(spark: SparkSession, folder: str, aging: DataFrame | None) -> DataFrame:
+    """The aging ledger given, or the folder's own."""
+    return _src(spark, folder, "aging_ledger") if aging is None else aging
+
+
 def _kept(mart: DataFrame) -> DataFrame:
     """A mart that a derived job reads more than once, materialized so the
     sources are scanned once (see ``sinks.materialize``).  Jobs that read
@@ -107,6 +115,11 @@ def connect_rate(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataF
     return marts.connect_rate(_src(spark, folder, "call_log"), as_of)
 
 
+def case_contact_history(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Per case: how often and when it was called, and when someone was last reached."""
+    return marts.case_contact_history(_src(spark, folder, "call_log"), as_of)
+
+
 def call_scope_breakdown(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Weekly calls per quality-scope class."""
     return marts.call_scope_breakdown(_src(spark, folder, "call_log"), as_of)
@@ -300,6 +313,11 @@ def m6_recovery_curve(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) ->
     return recovery.late_recovery_curve(m6_class_all(spark, folder, as_of))
 
 
+def m6_recovery_table(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Day x latest three months grid of 31-180 days overdue recovery with heat scores."""
+    return recovery.late_recovery_table(recovery.late_recovery_curve(_kept(m6_class_all(spark, folder, as_of))))
+
+
 def kpi_m2m6_recovery(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Month-to-date recovery of cases 31-180 days overdue on the latest day."""
     return kpis.kpi_m2m6_recovery(m6_class_all(spark, folder, as_of))
@@ -309,8 +327,8 @@ def all_kpis(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, aging: DataF
     """Every KPI row of the report, computed from the sources in ``folder``.
 
     Each mart the KPIs read is built once and materialized (both billing marts
-    come from one materialized aggregate of the billing table).  The 31-180 days KPI needs an
-    aging ledger (``aging``); without one that value is null in the report.
+    come from one materialized aggregate of the billing table).  The 31-180 days KPI reads
+    the folder's aging ledger, or the one given as ``aging``.
     """
     billing = marts.billing_marts(_src(spark, folder, "billing_cohorts"), as_of, keep=sinks.materialize)
     m = {
@@ -319,7 +337,7 @@ def all_kpis(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, aging: DataF
         "m1_assignment_repayment": _kept(m1_assignment_repayment(spark, folder, as_of)),
         "m2_class_all": _kept(m2_class_all(spark, folder, as_of)),
     }
-    m6 = _kept(marts.m6_class_all(aging, as_of)) if aging is not None else None
+    m6 = _kept(marts.m6_class_all(_aging(spark, folder, aging), as_of))
     return runs.kpi_rows(spark, m, as_of, m6)
 
 
@@ -349,6 +367,11 @@ def stage_mart_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) ->
     return quality.stage_mart_checks(m["s_class_all"], m["s_class_new"], m["s_class_mtd"], m["m2_class_all"])
 
 
+def m6_mart_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Check findings of the mart of cases 31-180 days overdue."""
+    return quality.m6_mart_checks(_kept(m6_class_all(spark, folder, as_of)))
+
+
 def m1_billing_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """Check findings of the M1 and billing marts (one scan of the billing table)."""
     billing = marts.billing_marts(_src(spark, folder, "billing_cohorts"), as_of, keep=sinks.materialize)
@@ -405,12 +428,17 @@ def dial_task_key_check(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -
 # ---- runs -------------------------------------------------------------------
 
 def run_root(spark: SparkSession, folder: str, output: str | None = None) -> str:
-    """Where the runs over ``folder`` write: ``output``, or a folder named after
-    the source folder under the shared checkpoint folder."""
+    """Where the runs over ``folder`` write: ``output``, or a folder of their own
+    under the shared checkpoint folder.
+
+    Its name ends with a hash of the whole source path, so that sources with
+    the same last name keep their outputs apart.
+    """
     if output:
         return output
-    tag = re.sub(r"[^A-Za-z0-9_.-]+", "_", folder.rstrip("/").split("/")[-1] or "sources")
-    return os.path.join(sinks.output_root(spark), tag)
+    source = folder.rstrip("/")
+    tag = re.sub(r"[^A-Za-z0-9_.-]+", "_", source.split("/")[-1] or "sources")
+    return os.path.join(sinks.output_root(spark), f"{tag}-{hashlib.sha256(source.encode()).hexdigest()[:10]}")
 
 
 def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -432,17 +460,35 @@ def _extracted(spark: SparkSession, folder: str, as_of, output: str | None):
 
 def dataset_completeness(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None,
                          expected=runs.MART_NAMES) -> DataFrame:
-    """Datasets of an extract run against the expected list; stops the run
-    (raises) when any expected dataset is missing."""
-    _, manifest, _ = _extracted(spark, folder, as_of, output)
+    """Datasets of the extract run of ``as_of`` against the expected list; stops
+    the run (raises) when any expected dataset is missing.
+
+    Reads the manifest as it stands, and extracts only if that date has none.
+    """
+    manifest = _manifest(spark, folder, as_of, output).where(F.col("data_fetch_date") == F.lit(cal.as_date(as_of)))
+    if manifest.isEmpty():
+        manifest = mart_extract_run(spark, folder, as_of, output)
     return quality.require_complete(quality.dataset_completeness(manifest, expected))
 
 
 def same_as_of_check(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
-    """After an extract run, checks that datasets read together share one as-of
-    date across every manifest row written under the run folder."""
-    root, _, _ = _extracted(spark, folder, as_of, output)
-    return quality.same_as_of(sinks.read_manifest(spark, root), runs.RELATED_MARTS)
+    """Checks that datasets read together were last written for one as-of date.
+
+    Reads the manifest as it stands, and extracts only if there is none.
+    """
+    return quality.same_as_of(_manifest(spark, folder, as_of, output), runs.RELATED_MARTS)
+
+
+def _manifest(spark: SparkSession, folder: str, as_of, output: str | None) -> DataFrame:
+    """Every manifest row of the runs over ``folder``, after a first run if there was none."""
+    root = run_root(spark, folder, output)
+    try:
+        return sinks.read_manifest(spark, root)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    mart_extract_run(spark, folder, as_of, output)
+    return sinks.read_manifest(spark, root)
 
 
 def mart_validation_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
@@ -452,9 +498,14 @@ def mart_validation_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, o
 
 
 def chart_data_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
-    """Extract the marts, then compute and write every chart series from them."""
+    """Extract the marts, then compute and write every chart series from them.
+
+    The series are drafts: they go to ``draft_charts``, and only a refresh that
+    passes its checks writes the published ``charts``.
+    """
     root, _, written = _extracted(spark, folder, as_of, output)
-    counts = runs.write_charts(written, root, as_of)
+    written["m6_class_all"] = _kept(m6_class_all(spark, folder, as_of))
+    counts = runs.write_charts(written, root, as_of, "draft_charts")
     return runs.counts_frame(spark, "charts", counts, "chart")
 
 
@@ -464,8 +515,8 @@ def weekly_report_refresh(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
     publish chart series and the KPI table only when validation passes.
 
     Returns one row per step and dataset.  When the gate blocks publishing a
-    single ``publish`` row with status ``blocked`` records it.  ``aging`` (an
-    aging ledger) fills the 31-180 days KPI of the published table.
+    single ``publish`` row with status ``blocked`` records it.  ``aging``
+    replaces the folder's aging ledger.
     """
     root, manifest, written = _extracted(spark, folder, as_of, output)
     quality.require_complete(quality.dataset_completeness(manifest, runs.MART_NAMES))
@@ -480,7 +531,7 @@ def weekly_report_refresh(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
     ]
     if gate == 0 or force_publish:
         counts = runs.write_charts(written, root, as_of)
-        m6 = marts.m6_class_all(aging, as_of) if aging is not None else None
+        m6 = marts.m6_class_all(_aging(spark, folder, aging), as_of)
         counts["kpi_report"] = sinks.write_dataset(
             runs.report_kpis(spark, written, as_of, m6), sinks.dataset_path(root, "report", "kpi_report"), as_of)
         steps.append(runs.counts_frame(spark, "publish", counts, "x").select(
@@ -496,17 +547,18 @@ def as_of_backfill(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output
     """Recompute marts and KPIs for past as-of dates, each as if run that day.
 
     By default the four weekly dates before ``as_of``.  Each date's marts and
-    KPI table are written as that date's partitions; returns the KPI rows of
+    KPI table are written as that date's partitions, the KPIs apart from the
+    published report; returns the KPI rows of
     every backfilled date.
     """
     t = cal.as_date(as_of)
     dates = [cal.as_date(d) for d in dates] if dates else [cal.days_before(t, 7 * k) for k in (4, 3, 2, 1)]
     root = run_root(spark, folder, output)
     src = _sources(spark, folder)
-    path = sinks.dataset_path(root, "report", "kpi_report")
+    path = sinks.dataset_path(root, "backfill", "kpi_report")
     for d in dates:
         runs.extract_marts(spark, src, root, d)
-        m6 = marts.m6_class_all(aging, d) if aging is not None else None
+        m6 = marts.m6_class_all(_aging(spark, folder, aging), d)
         kpi_marts = runs.read_marts(spark, root, d, runs.KPI_MARTS)
         sinks.write_dataset(runs.report_kpis(spark, kpi_marts, d, m6), path, d)
     kept = [d.isoformat() for d in dates]

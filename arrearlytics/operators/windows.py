@@ -68,8 +68,3 @@ def minmax_scale(df: DataFrame, keys, value_col: str, out: str = "heat") -> Data
         out, heat_score(F.col(value_col), F.min(value_col).over(w), F.max(value_col).over(w))
     )
 
-
-def share_of_total(value: str, keys) -> Column:
-    """``100 * value / Σvalue`` over the partition; null when the total is 0."""
-    total = F.sum(value).over(Window.partitionBy(*keys))
-    return F.when(total != 0, F.lit(100.0) * F.col(value).cast("double") / total.cast("double"))

@@ -11,7 +11,7 @@ input is null), and category text is compared exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -480,6 +480,41 @@ def _recent_calls(call_log: DataFrame, as_of, lookback_days: int) -> DataFrame:
     )
 
 
+def _reached() -> Column:
+    """Whether someone was reached: connected, not transferred, with an outcome other than voicemail."""
+    comment = F.col("collector_comment")
+    return (
+        (F.col("connected_ind") == "T") & (F.col("transfer_ind") == "F")
+        & comment.isNotNull() & ~comment.isin(*C.VOICEMAIL_CODES)
+    )
+
+
+def case_contact_history(call_log: DataFrame, as_of=C.REPORT_DATE) -> DataFrame:
+    """How often and when each case was called, and when someone was last reached.
+
+    Looks at all in-scope calls up to ``as_of``; a call loaded twice counts
+    once.  Calls are summed by case and day first, so a very busy case reaches
+    the last step as one row per day.  ``calls_since_connected`` counts calls
+    on days after the last contact, or all calls of a case never reached.
+    """
+    calls = call_log.where((F.col("created_date") <= F.lit(cal.as_date(as_of))) & (cls.call_scope() == "in_scope"))
+    once = calls.select("policy_call_id", "case_id", "created_date", _reached().alias("reached")).dropDuplicates(
+        ["policy_call_id"])
+    daily = once.groupBy("case_id", "created_date").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if("reached").alias("connected"))
+    by_day = F.array_agg(F.struct("created_date", "calls"))
+    cases = daily.groupBy("case_id").agg(
+        F.sum("calls").alias("calls"), F.count(F.lit(1)).alias("call_days"),
+        F.min("created_date").alias("first_call_date"), F.max("created_date").alias("last_call_date"),
+        F.sum("connected").alias("connected_calls"),
+        F.max(F.when(F.col("connected") > 0, F.col("created_date"))).alias("last_connected_date"),
+        by_day.alias("by_day"))
+    since = F.aggregate("by_day", F.lit(0).cast("bigint"), lambda n, d: n + F.when(
+        F.col("last_connected_date").isNull() | (d["created_date"] > F.col("last_connected_date")), d["calls"]
+    ).otherwise(0))
+    return cases.withColumn("calls_since_connected", since).drop("by_day")
+
+
 def connect_rate(
     call_log: DataFrame, as_of=C.REPORT_DATE, lookback_days: int = C.CALL_LOG_LOOKBACK_DAYS, week_year: str = "iso",
 ) -> DataFrame:
@@ -491,11 +526,7 @@ def connect_rate(
     map-side.
     """
     rows = _recent_calls(call_log, as_of, lookback_days).where(cls.call_scope() == "in_scope")
-    comment = F.col("collector_comment")
-    connected = (
-        (F.col("connected_ind") == "T") & (F.col("transfer_ind") == "F")
-        & comment.isNotNull() & ~comment.isin(*C.VOICEMAIL_CODES)
-    )
+    connected = _reached()
     weekly = rows.groupBy(
         cal.week_year(F.col("created_date"), week_year).alias("year"),
         cal.iso_week(F.col("created_date")).alias("week_num"),
@@ -557,9 +588,9 @@ def precall_task(
     """Daily predictive-dialler ratios per task mode and stage.
 
     Each batch joins the task rows of the same day (``dt`` is the batch date as
-    ``yyyyMMdd``); a batch matching k distinct task rows counts k times.  The
-    task side is cut to the same days before the join, and the planner picks
-    the join strategy from the measured sizes.
+    ``yyyyMMdd``); a batch matching k distinct task rows counts k times.
+    Batches are summed by day, task and stage before the join, so a busy task
+    brings one row per stage and day to it, whatever the number of its batches.
     """
     t = cal.as_date(as_of)
     start = cal.days_before(t, lookback_days)
@@ -571,12 +602,13 @@ def precall_task(
         dial_tasks.where((F.col("dt") >= cal.day_text(start)) & (F.col("dt") <= cal.day_text(t))),
         deleted_flag,
     ).where(F.col("pre_type").isNotNull()).select("dt", "task_id", "pre_type")
-    joined = batches.join(tasks, ["dt", "task_id"], "inner")
-    aggs = []
     ratios = precall_ratios()
-    for name, (num, den) in ratios.items():
-        aggs += [F.sum(num).alias(f"n_{name}"), F.sum(den).alias(f"d_{name}")]
-    daily = joined.groupBy(F.col("call_create_date").alias("call_date"), "pre_type", "stage").agg(*aggs)
+    parts = {f"{side}_{name}": part for name, pair in ratios.items() for side, part in zip("nd", pair)}
+    summed = batches.groupBy("call_create_date", "dt", "task_id", "stage").agg(
+        *[F.sum(part).alias(name) for name, part in parts.items()])
+    joined = summed.join(tasks, ["dt", "task_id"], "inner")
+    daily = joined.groupBy(F.col("call_create_date").alias("call_date"), "pre_type", "stage").agg(
+        *[F.sum(name).alias(name) for name in parts])
     return daily.select(
         "call_date", "pre_type", "stage",
         *[ratio(f"n_{n}", f"d_{n}").alias(n) for n in ratios],
@@ -586,14 +618,13 @@ def precall_task(
 def working_days(df: DataFrame, holiday_calendar: DataFrame, day_col: str = "dt") -> DataFrame:
     """Drop rows on days the calendar flags as rest days.
 
-    Days flagged 0, null or missing from the calendar stay.  The calendar is
-    an anti-join side, so duplicate calendar rows never multiply facts; it has
-    at most one row per calendar day, which bounds the broadcast.
+    Days flagged 0, null or missing from the calendar stay, and repeated
+    calendar rows count once.
     """
     rest = holiday_calendar.where(F.col("is_red_day") == 1).select(
         F.regexp_replace("date", "-", "").alias(day_col)
-    )
-    return df.join(F.broadcast(rest), day_col, "left_anti")
+    ).distinct()
+    return df.join(rest, day_col, "left_anti")
 
 
 AFTERKEEP_RATIOS = {

@@ -58,7 +58,7 @@ def domain_mismatch(col: str, expected) -> Column:
     (null counting as a value) and the ``expected`` set."""
     c = F.col(col)
     inside = c.isin(*expected)
-    extra = F.count_distinct(F.when(~inside, c)) + F.max(F.when(c.isNull(), 1).otherwise(0))
+    extra = F.count_distinct(F.when(~inside, c)) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
     missing = F.lit(len(set(expected))) - F.count_distinct(F.when(inside, c))
     return extra + missing
 
@@ -128,6 +128,21 @@ def stage_mart_checks(s_all: DataFrame, s_new: DataFrame, s_mtd: DataFrame, m2:
     return _union(parts)
 
 
+M6_COLUMNS = ("p_month", "day", "assigned_principal", "overdue_added_principal", "repaid_principal")
+
+
+def m6_mart_checks(m6: DataFrame) -> DataFrame:
+    """Mart of cases 31-180 days overdue: presence, columns, one row per day, and no case type."""
+    name = "m6_class_all"
+    keys = [c for c in ("p_month", "day") if c in m6.columns]
+    unique = (_group_finding(m6, name, "unique_day", FAIL, keys, at_least=2) if len(keys) == 2
+              else _fixed(m6, name, "unique_day", FAIL, 0))
+    return _union([
+        _findings(m6, name, [("not_empty", FAIL, empty())]), _missing_columns(m6, name, M6_COLUMNS), unique,
+        _fixed(m6, name, "no_case_type", WARN, int("case_type" in m6.columns)),
+    ])
+
+
 def m1_billing_checks(m1: DataFrame, m0: DataFrame, m0_grouped: DataFrame, segments=("new", "old"),
                       min_months: int = 3) -> DataFrame:
     """M1 mart: months covered, segment domain, rates over 100%, null

@@ -119,7 +119,7 @@ def validate(spark: SparkSession, m: dict[str, DataFrame], root: str, as_of, pre
 
 
 def chart_series(m: dict[str, DataFrame], as_of=C.REPORT_DATE) -> dict[str, DataFrame]:
-    """Every chart's series computed from the marts."""
+    """Every chart's series computed from the marts; those for 31-180 days overdue need ``m6_class_all``."""
     def union(frames):
         return reduce(DataFrame.unionByName, frames)
 
@@ -132,7 +132,11 @@ def chart_series(m: dict[str, DataFrame], as_of=C.REPORT_DATE) -> dict[str, Data
     m1_curve = recovery.m1_recovery_curve(m["m1_assignment_repayment"])
     agency_curve = agencies.agency_recovery_curve(m["agency_daily"])
     comparison = agencies.agency_month_comparison(agency_curve)
-    return {
+    late = {}
+    if "m6_class_all" in m:
+        m6_curve = recovery.late_recovery_curve(m["m6_class_all"])
+        late = {"m6_recovery_curve": m6_curve, "m6_recovery_table": recovery.late_recovery_table(m6_curve)}
+    return late | {
         "stage_recovery_curve": union(stage_curves.values()),
         "stage_recovery_table": union([recovery.stage_recovery_table(c, s) for s, c in stage_curves.items()]),
         "m2_recovery_curve": m2_curve,
@@ -187,9 +191,9 @@ def report_kpis(spark: SparkSession, m: dict[str, DataFrame], as_of=C.REPORT_DAT
     return kpis.kpi_report(kpi_rows(spark, m, as_of, m6_daily))
 
 
-def write_charts(m: dict[str, DataFrame], root: str, as_of, parallel: int = 4) -> dict[str, int]:
-    """Write every chart series as the ``as_of`` partition of its table."""
-    return sinks.write_all(chart_series(m, as_of), root, "charts", as_of, parallel)
+def write_charts(m: dict[str, DataFrame], root: str, as_of, kind: str = "charts", parallel: int = 4) -> dict[str, int]:
+    """Write every chart series as the ``as_of`` partition of its table below ``kind``."""
+    return sinks.write_all(chart_series(m, as_of), root, kind, as_of, parallel)
 
 
 def counts_frame(spark: SparkSession, step: str, counts: dict[str, int], kind: str) -> DataFrame:

@@ -17,11 +17,13 @@ null markers, and reports files it cannot read instead of skipping them.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arrearlytics.functions.calendar import as_date, resolve_month_day
+from arrearlytics.functions.calendar import as_date, parse_day, resolve_month_day
 
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("metadata", T.MapType(T.StringType(), T.StringType())),
@@ -64,18 +66,26 @@ def envelope(df: DataFrame, query_id: str, data_source: str, as_of, order_by, sp
 
 
 def write_envelopes(env: DataFrame, path: str) -> None:
-    """Write envelopes as JSON, one document per line; an existing folder is replaced."""
-    env.write.mode("overwrite").json(path)
+    """Write each envelope as a JSON file of its own; an existing folder is replaced."""
+    env.write.mode("overwrite").option("maxRecordsPerFile", 1).json(path)
 
 
 def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """Envelopes under ``path`` (files or folders, globs allowed), one row per
     file, with the file name.  Unreadable files keep a row with their text in
-    ``_corrupt_record``; names starting with ``_`` or ``.`` are skipped."""
+    ``_corrupt_record``, an empty one for files without any; names starting
+    with ``_`` or ``.`` are skipped."""
     df = (spark.read.schema(ENVELOPE_SCHEMA).option("multiLine", "true").option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", "_corrupt_record").option("recursiveFileLookup", "true")
           .json(path))
-    return df.select("*", F.col("_metadata.file_name").alias("file_name"))
+    read = df.select("*", F.col("_metadata.file_name").alias("file_name"))
+    # JSON scans leave files without content out; the listing of the scan has them.
+    names = [(unquote(urlsplit(f).path).rsplit("/", 1)[-1],) for f in df.inputFiles()]
+    listed = spark.createDataFrame(names, "file_name string")
+    empty = listed.join(read.select("file_name"), "file_name", "left_anti").select(
+        *[F.lit("" if f.name == "_corrupt_record" else None).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA],
+        "file_name")
+    return read.unionByName(empty)
 
 
 def row_count_check(envelopes: DataFrame) -> DataFrame:
@@ -98,7 +108,7 @@ def row_count_check(envelopes: DataFrame) -> DataFrame:
 
 def _cell(cells: Column, header: Column, names) -> Column:
     """The text cell of the first of ``names`` present in the header; null markers become null."""
-    picks = [F.when(F.array_position(header, n) > 0, F.element_at(cells, F.array_position(header, n).cast("int")))
+    picks = [F.when(F.array_position(header, n) > 0, F.get(cells, F.array_position(header, n).cast("int") - 1))
              for n in names]
     text = F.coalesce(*picks) if len(picks) > 1 else picks[0]
     return F.when(~F.trim(text).isin(*NULL_MARKERS), text)
@@ -107,8 +117,7 @@ def _cell(cells: Column, header: Column, names) -> Column:
 def _typed(text: Column, dtype: T.DataType, anchor=None) -> Column:
     if isinstance(dtype, T.DateType):
         trimmed = F.trim(text)
-        compact = F.regexp_replace(trimmed, "-", "")
-        full = F.when(compact.rlike(r"^[0-9]{8}$"), F.try_to_date(compact, "yyyyMMdd"))
+        full = parse_day(trimmed)
         if anchor is None:
             return full
         year_less = F.when(trimmed.rlike(r"^[0-9]{2}-[0-9]{2}$"), resolve_month_day(trimmed, anchor))
@@ -129,7 +138,7 @@ def reimport(envelopes: DataFrame, schema: T.StructType, aliases: dict[str, tupl
     queue use the area).  Dates are read dashed or compact; with an
     ``anchor`` date a year-less ``MM-dd`` gets the anchor's year, or the year
     before when that would fall after the anchor.  Cells that do not parse as
-    the declared type become null.  Each row keeps ``file_name`` and its
+    the declared type, or that a short row lacks, become null.  Each row keeps ``file_name`` and its
     position ``row_index`` in its envelope.  Unreadable envelopes contribute no
     rows (see ``row_count_check``).
     """

@@ -1,22 +1,20 @@
 """Dataset sinks: marts and series written per as-of date, plus a manifest.
 
 Every dataset is a Parquet folder partitioned by ``as_of``.  A write
-replaces exactly the ``as_of=<date>`` folder of its date and leaves every
-other date untouched, also when the new result is empty (Spark then writes a
-schema-only file, so the date still reads back as zero rows).  Spark's commit
-protocol makes each write all-or-nothing, so a rerun after a stop converges to
-the same datasets.  Row counts are taken with an ``Observation`` during the write, so
-no dataset is read twice.
+replaces exactly the ``as_of=<date>`` partition of its date and leaves every
+other date untouched.  The date's earlier rows stay readable until the new
+ones are complete, so a write that fails changes nothing.  Row counts are
+taken with an ``Observation`` during the write, so no dataset is read twice.
 
 Outputs go under a root folder given by the caller, or, by default, under the
-shared folder the cluster names in ``spark.checkpoint.dir`` (else under the
-session's warehouse folder, where managed tables live).
+shared folder the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,16 +27,26 @@ MANIFEST_SCHEMA = (
 )
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that all executors share.
+
+    It is the one the session names in ``spark.checkpoint.dir``.  Only a local
+    session without that setting gets a temporary folder.
+    """
+    sc = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not named:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            named = tempfile.mkdtemp(prefix="checkpoints-")
+        sc.setCheckpointDir(named)
+    return named or sc.getCheckpointDir()
+
+
 def output_root(spark: SparkSession, output: str | None = None) -> str:
-    """The folder run outputs go to: ``output``, else ``<spark.checkpoint.dir>/arrearlytics``,
-    else ``<spark.sql.warehouse.dir>/arrearlytics``."""
-    if output:
-        return output
-    shared = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-              or spark.conf.get("spark.sql.warehouse.dir", None))
-    if not shared:
-        raise ValueError("no output folder: pass one, or set spark.checkpoint.dir to a shared folder")
-    return os.path.join(shared, "arrearlytics")
+    """The folder run outputs go to: ``output``, else ``arrearlytics`` in the shared folder."""
+    return output or os.path.join(shared_folder(spark), "arrearlytics")
 
 
 def dataset_path(root: str, kind: str, name: str) -> str:
@@ -48,12 +56,17 @@ def dataset_path(root: str, kind: str, name: str) -> str:
 def write_dataset(df: DataFrame, path: str, as_of) -> int:
     """Write ``df`` as the ``as_of`` partition of the dataset at ``path``.
 
-    Only that partition is replaced.  Returns the number of rows written.
+    Only that partition is replaced, once the new rows are complete.  Returns
+    the number of rows written.
     """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").parquet(partition_path(path, as_of))
-    return int(obs.get["rows"])
+    (observed.withColumn("as_of", F.lit(as_date(as_of))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
+    rows = int(obs.get["rows"])
+    if not rows:  # which leaves no partition to replace the earlier one
+        df.limit(0).write.mode("overwrite").parquet(partition_path(path, as_of))
+    return rows
 
 
 def partition_path(path: str, as_of) -> str:
@@ -106,14 +119,9 @@ def materialize(df: DataFrame) -> DataFrame:
     The result is checkpointed (reliably) into the shared folder the session
     names in ``spark.checkpoint.dir``, so every later reference scans that
     copy instead of recomputing it from the sources, and a lost executor
-    never sends the work back to the sources.  Without a shared folder the
-    DataFrame is returned unchanged and keeps its lineage.
+    never sends the work back to the sources.  Spark removes the copy when it
+    is no longer used if ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    is set.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared:
-            return df
-        sc.setCheckpointDir(shared)
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -5,6 +5,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from arrearlytics import jobs
 from arrearlytics.plans import runs
@@ -97,3 +98,52 @@ def test_reimport_resolves_year_less_dates_and_fallbacks(spark, tmp_path):
                             anchor=AS_OF).orderBy("row_index").collect()
     assert [(r["p_date"], r["area_ranking_type"]) for r in got] == [
         (dt.date(2025, 12, 30), "S1RA"), (dt.date(2026, 4, 19), "S2"), (None, "S3")]
+
+
+def test_sources_with_the_same_last_name_keep_separate_outputs(spark):
+    one, other = (jobs.run_root(spark, f"s3://x/{book}/sources") for book in ("a", "b"))
+    assert one != other and one == jobs.run_root(spark, "s3://x/a/sources/")
+
+
+def test_failed_rewrite_keeps_the_old_rows_and_an_empty_one_replaces_them(spark, tmp_path):
+    path = str(tmp_path / "mart")
+    good = spark.range(3)
+    assert sinks.write_dataset(good, path, AS_OF) == 3
+    broken = good.select(F.when(F.col("id") > 1, F.raise_error(F.lit("broken"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="broken"):
+        sinks.write_dataset(broken, path, AS_OF)
+    assert sinks.read_dataset(spark, path, AS_OF).count() == 3
+    assert sinks.write_dataset(good.limit(0), path, AS_OF) == 0
+    assert sinks.read_dataset(spark, path, AS_OF).count() == 0
+
+
+def test_split_mart_comes_back_whole_and_odd_files_are_reported(spark, tmp_path):
+    mart = jobs.m0_billing_grouped(spark, table_dir("sf0.001"), AS_OF)
+    split = extracts.envelope(mart, "g", "billing_cohorts", AS_OF, ["billing_date"], ["c_billing_user_overdue_ind"])
+    extracts.write_envelopes(split.coalesce(1), str(tmp_path / "g"))
+    # made-up files: one without content, one cut off, one with a row shorter than its header
+    (tmp_path / "empty.json").write_text("")
+    (tmp_path / "cut.json").write_text('{"metadata": {"query_id"')
+    (tmp_path / "short.json").write_text('{"metadata": {"query_id": "s"}, "header": ["a", "b"], "rowCount": 2, '
+                                         '"rows": [["1", "2"], ["3"]]}')
+    envelopes = extracts.read_envelopes(spark, str(tmp_path))
+    back = extracts.reimport(envelopes, mart.schema, query_id="g").drop("file_name", "row_index")
+    assert same(back, mart)
+    passed = {r["file_name"]: r["passed"] for r in extracts.row_count_check(envelopes).collect()}
+    assert (passed["empty.json"], passed["cut.json"], passed["short.json"]) == (False, False, True)
+    short = extracts.reimport(envelopes, spark.createDataFrame([], "a int, b int").schema, query_id="s")
+    assert [(r["a"], r["b"]) for r in short.orderBy("row_index").collect()] == [(1, 2), (3, None)]
+
+
+def test_related_marts_of_different_dates_are_noticed(spark, tmp_path):
+    root, path = str(tmp_path / "out"), table_dir("sf0.001")
+    assert all(r["passed"] for r in jobs.same_as_of_check(spark, path, AS_OF, output=root).collect())
+    sinks.write_manifest(spark, root, AS_OF + dt.timedelta(days=1), {"m0_billing": 1}, {})
+    failed = [r["dataset"] for r in jobs.same_as_of_check(spark, path, AS_OF, output=root).collect() if not r["passed"]]
+    assert failed == ["m0_billing"]
+
+
+def test_draft_charts_stay_out_of_the_published_folder(spark, tmp_path):
+    out = jobs.chart_data_run(spark, table_dir("sf0.001"), AS_OF, output=str(tmp_path / "r"))
+    assert {"m6_recovery_curve", "stage_recovery_curve"} <= {r["dataset"] for r in out.collect()}
+    assert os.path.exists(tmp_path / "r" / "draft_charts") and not os.path.exists(tmp_path / "r" / "charts")
