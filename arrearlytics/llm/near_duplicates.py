@@ -30,7 +30,7 @@ BANDS, ROWS = 32, 4
 BITS = 2
 #: Standard deviations by which a signature may be further off than the similarity asked for lets expect.
 SLACK = 4
-#: Buckets up to this size compare all members that are still apart; larger ones use as many pivots each time.
+#: Buckets up to this size compare all members that are still apart; larger ones use as many pivots at a time.
 PIVOTS = 4
 
 _random = np.random.default_rng(20)
@@ -188,12 +188,16 @@ def _pairs_apart(members: DataFrame, roots: DataFrame, limit: float, trial: int)
     many = apart.where(F.col("size") > PIVOTS)
     turn = F.xxhash64("class", "band", F.lit(trial))
     pivots = many.groupBy("band", F.pmod(turn, F.lit(PIVOTS)).alias("seat")).agg(
-        F.min(F.struct(turn, "class", "signature", "root")).alias("pivot")).select("band", "pivot.*").select("band", *other)
-    pairs = many.join(pivots, "band").where(near)
+        F.min(F.struct(turn, "class", "signature", "root")).alias("pivot")).select(
+        "band", "seat", "pivot.*").select("band", "seat", *other)
+    # A class joins a component by one link, so it tries the nearest of the pivots in each seat.
+    nearest = many.join(pivots, "band").where(near).groupBy("class", "seat").agg(
+        F.min(F.struct(_distance("signature", "other_signature"), "other_class")).alias("nearest"))
+    pairs = nearest.select("class", "nearest.other_class")
     if trial == 0:
         few = apart.where(F.col("size") <= PIVOTS)
         pairs = pairs.unionByName(few.join(few.select("band", *other), "band").where(
-            near & (F.col("class") < F.col("other_class"))))
+            near & (F.col("class") < F.col("other_class"))).select("class", "other_class"))
     return pairs.select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct()
 
 
