@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrearlytics.llm.common import stored
 from arrearlytics.llm.tokens import encoder, ranks_path
 
 #: Lengths that are summed up together; their totals give each block its start.
@@ -38,7 +39,7 @@ def count_tokens(docs: DataFrame, *, text_col: str = "text", tokenizer: str | No
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["tokens"])
 
     encoded = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInArrow(lengths, "tokens long")
-    return limits(encoded.groupBy("tokens").agg(F.count(F.lit(1)).alias("documents")))
+    return limits(stored(encoded.groupBy("tokens").agg(F.count(F.lit(1)).alias("documents"))))
 
 
 def limits(histogram: DataFrame) -> DataFrame:
