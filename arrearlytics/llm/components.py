@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrearlytics.llm.common import stored
+from arrearlytics.llm.common import BROADCAST_ROWS, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,19 +25,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state
-        edges = stored(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges, state[0]), state[0]))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node's larger neighbours, linked to the smallest of the node and its neighbours."""
+def _lowest(edges: DataFrame, size: int) -> DataFrame:
+    """Each node's smallest smaller neighbour; there are at most ``size`` of them."""
     lowest = edges.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("low"))
-    as_root = edges.select(F.col("b").alias("hub")).distinct().join(lowest, "hub", "left").select(
-        "hub", F.coalesce("low", "hub").alias("low"))
-    return edges.join(as_root, edges["b"] == as_root["hub"]).select("a", F.col("low").alias("b")).distinct()
+    return F.broadcast(lowest) if size <= BROADCAST_ROWS else lowest
+
 
+def _large_star(edges: DataFrame, size: int) -> DataFrame:
+    """Each node's larger neighbours, linked to the smallest of the node and its neighbours."""
+    lowest = _lowest(edges, size)
+    return edges.join(lowest, edges["b"] == lowest["hub"], "left").select("a", F.coalesce("low", "b").alias("b"))
 
-def _small_star(edges: DataFrame) -> DataFrame:
+
+def _small_star(edges: DataFrame, size: int) -> DataFrame:
     """Each node and its smaller neighbours, linked to the smallest of these."""
-    lowest = edges.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("low"))
-    moved = edges.join(lowest, edges["a"] == lowest["hub"]).select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return moved.where("a <> b").unionByName(lowest.select(F.col("hub").alias("a"), F.col("low").alias("b"))).distinct()
+    lowest = _lowest(edges, size)
+    joined = edges.join(lowest, edges["a"] == lowest["hub"])
+    links = F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
+    return joined.select(F.inline(links)).where("a <> b").distinct()

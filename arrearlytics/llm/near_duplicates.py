@@ -66,15 +66,14 @@ def find_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     sets = _full_sets(read, stored(members.select("class", "text_key").distinct()), shingle)
     limit = _distance_limit(similarity)
 
-    links = _confirm(_pairs_with_centre(members, limit), sets, percent)
-    roots = connected_components(links)
+    roots = connected_components(_confirm(_pairs_with_centre(members, limit), sets, percent))
     trial = 0
     while True:
         more = _confirm(_pairs_apart(members, roots, limit, trial), sets, percent)
         if more.isEmpty():
             break
-        links, trial = links.unionByName(more), trial + 1
-        roots = connected_components(links)
+        trial += 1
+        roots = connected_components(roots.toDF("a", "b").unionByName(more))
     return _label(signed, roots)
 
 
