@@ -57,5 +57,6 @@ def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
 def drop_rows(docs: DataFrame, flagged: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` without the rows whose id and text key (``doc_id``, ``text_key``) are in ``flagged``."""
     flagged = flagged.select(F.col("doc_id").alias("_flagged_id"), F.col("text_key").alias("_flagged_key")).distinct()
+    flagged = stored(flagged)
     same = docs[id_col].eqNullSafe(F.col("_flagged_id")) & (text_key(docs[text_col]) == F.col("_flagged_key"))
     return docs.join(small(flagged), same, "left_anti")

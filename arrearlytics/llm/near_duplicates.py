@@ -3,9 +3,10 @@
 Documents with equal sets of shingles form one class first, so copies cost one
 row each.  Bands of the classes' min-hashes put similar classes into common
 buckets.  A bucket never emits all its pairs: its members are compared with
-its most central one, and only what then still lies in different components is
-compared further.  Signatures rule candidates out, full shingle sets confirm
-links.
+its most central one, then with a few pivots, which joins most of them.  Last,
+those still outside their bucket's largest component are compared with every
+member of another component, so that no link of theirs is lost.  Signatures
+rule candidates out, full shingle sets confirm links.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ BITS = 2
 SLACK = 4
 #: Buckets up to this size compare all members that are still apart; larger ones use as many pivots at a time.
 PIVOTS = 4
+#: Shingles, of eight bytes each, of all sets together that may be broadcast; beyond it, joins shuffle.
+BROADCAST_SHINGLES = 4_000_000
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -74,6 +77,9 @@ def find_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
             break
         trial += 1
         roots = connected_components(roots.toDF("a", "b").unionByName(more))
+    rest = _confirm(_pairs_of_outsiders(members, roots, limit), sets, percent)
+    if not rest.isEmpty():
+        roots = connected_components(roots.toDF("a", "b").unionByName(rest))
     return _label(signed, roots)
 
 
@@ -200,6 +206,26 @@ def _pairs_apart(members: DataFrame, roots: DataFrame, limit: float, trial: int)
     return pairs.select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct()
 
 
+def _pairs_of_outsiders(members: DataFrame, roots: DataFrame, limit: float) -> DataFrame:
+    """All pairs of classes that share a large bucket but no component.
+
+    One of each such pair is outside the bucket's largest component, so only
+    these few classes look for partners.
+    """
+    rooted = members.where(F.col("size") > PIVOTS).join(roots, F.col("class") == F.col("node"), "left").select(
+        "band", "class", "signature", F.coalesce("root", "class").alias("root"))
+    largest = rooted.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    apart = stored(rooted.join(largest.drop("parts"), "band"))
+    outside = apart.where("root <> largest").select(
+        "band", *[F.col(c).alias(f"other_{c}") for c in ("class", "signature", "root")])
+    near = (F.col("root") != F.col("other_root")) & (_distance("signature", "other_signature") <= limit)
+    # Of two outsiders, one asks the other.
+    once = (F.col("root") == F.col("largest")) | (F.col("class") < F.col("other_class"))
+    return apart.join(outside, "band").where(near & once).select(
+        F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct()
+
+
 def _full_sets(read: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """The full shingle set of each class that shares a bucket."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +245,9 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have the similarity asked for."""
     pairs = stored(pairs)
     asked = small(stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()))
-    asked = sets.join(asked, "class", "left_semi")
+    asked = stored(sets.join(asked, "class", "left_semi"))
+    if (asked.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
+        asked = F.broadcast(asked)
     both = pairs
     for end in "ab":
         both = both.join(asked.select(F.col("class").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
