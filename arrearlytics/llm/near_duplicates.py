@@ -31,6 +31,9 @@ BANDS, ROWS = 32, 4
 BITS = 2
 #: Standard deviations by which a signature may be further off than the similarity asked for lets expect.
 SLACK = 4
+#: Bits of a set's parity sketch, in which each shingle flips one bit. Two sets differ in
+#: at least as many shingles as their sketches do in bits, so a sketch never rules out a link.
+PARITY_BITS = 1024
 #: Buckets up to this size compare all members that are still apart; larger ones use as many pivots at a time.
 PIVOTS = 4
 #: Shingles, of eight bytes each, of all sets together that may be broadcast; beyond it, joins shuffle.
@@ -77,7 +80,7 @@ def find_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
             break
         trial += 1
         roots = connected_components(roots.toDF("a", "b").unionByName(more))
-    rest = _confirm(_pairs_of_outsiders(members, roots, limit), sets, percent)
+    rest = _confirm(_pairs_of_outsiders(members, roots, sets, limit, percent), sets, percent)
     if not rest.isEmpty():
         roots = connected_components(roots.toDF("a", "b").unionByName(rest))
     return _label(signed, roots)
@@ -112,6 +115,12 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each remainder of the hashes: whether an odd number of ``shingles`` has it."""
+    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signer(size: int):
     """Turns batches of texts into their classes, bands and signatures."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,9 +162,9 @@ def _distance_limit(similarity: float) -> float:
     return BANDS * ROWS * mean + SLACK * (BANDS * ROWS * (square - mean ** 2)) ** 0.5
 
 
-def _distance(a: str, b: str) -> Column:
-    """By how many bits two signatures differ."""
-    longs = BITS * BANDS * ROWS // 64
+def _distance(a: str, b: str, bits: int = BITS * BANDS * ROWS) -> Column:
+    """By how many bits two signatures, or sketches of so many ``bits``, differ."""
+    longs = bits // 64
     return sum((F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(longs)), F.lit(0))
 
 
@@ -206,20 +215,27 @@ def _pairs_apart(members: DataFrame, roots: DataFrame, limit: float, trial: int)
     return pairs.select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct()
 
 
-def _pairs_of_outsiders(members: DataFrame, roots: DataFrame, limit: float) -> DataFrame:
-    """All pairs of classes that share a large bucket but no component.
+def _pairs_of_outsiders(members: DataFrame, roots: DataFrame, sets: DataFrame, limit: float,
+                        percent: int) -> DataFrame:
+    """All pairs of classes that share a large bucket but no component, and may be linked.
 
     One of each such pair is outside the bucket's largest component, so only
-    these few classes look for partners.
+    these few classes look for partners.  Many are a little too different from
+    all members of a large group; the parity sketches tell most of these apart
+    before a pair leaves the join.
     """
     rooted = members.where(F.col("size") > PIVOTS).join(roots, F.col("class") == F.col("node"), "left").select(
         "band", "class", "signature", F.coalesce("root", "class").alias("root"))
     largest = rooted.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
         F.max(F.struct("n", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    apart = stored(rooted.join(largest.drop("parts"), "band"))
+    sketches = sets.select("class", F.size("shingles").alias("n"), "parity")
+    apart = stored(rooted.join(largest.drop("parts"), "band").join(sketches, "class"))
     outside = apart.where("root <> largest").select(
-        "band", *[F.col(c).alias(f"other_{c}") for c in ("class", "signature", "root")])
-    near = (F.col("root") != F.col("other_root")) & (_distance("signature", "other_signature") <= limit)
+        "band", *[F.col(c).alias(f"other_{c}") for c in ("class", "signature", "root", "n", "parity")])
+    # Sets of n and m shingles, d of them in one set only, have the similarity (n + m - d) / (n + m + d).
+    differing = _distance("parity", "other_parity", PARITY_BITS)
+    near = ((F.col("root") != F.col("other_root")) & (_distance("signature", "other_signature") <= limit)
+            & ((100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("other_n"))))
     # Of two outsiders, one asks the other.
     once = (F.col("root") == F.col("largest")) | (F.col("class") < F.col("other_class"))
     return apart.join(outside, "band").where(near & once).select(
@@ -227,17 +243,19 @@ def _pairs_of_outsiders(members: DataFrame, roots: DataFrame, limit: float) -> D
 
 
 def _full_sets(read: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The full shingle set of each class that shares a bucket."""
+    """The full shingle set, and its parity sketch, of each class that shares a bucket."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                sets = [shingle_set(t.as_py(), size).view(np.int64) for t in part.column("text")]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("class"), pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
+                sets = [shingle_set(t.as_py(), size) for t in part.column("text")]
+                yield pa.RecordBatch.from_arrays([
+                    part.column("class"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
+                ], ["class", "shingles", "parity"])
 
     texts = read.select("text_key", "text").join(small(wanted), "text_key")
-    return stored(texts.select("class", "text").mapInArrow(cut, "class long, shingles array<long>")
+    return stored(texts.select("class", "text").mapInArrow(cut, "class long, shingles array<long>, parity array<long>")
                   .dropDuplicates(["class"]))
 
 
@@ -245,7 +263,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have the similarity asked for."""
     pairs = stored(pairs)
     asked = small(stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()))
-    asked = stored(sets.join(asked, "class", "left_semi"))
+    asked = stored(sets.select("class", "shingles").join(asked, "class", "left_semi"))
     if (asked.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
         asked = F.broadcast(asked)
     both = pairs

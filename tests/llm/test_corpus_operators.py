@@ -125,6 +125,33 @@ def test_near_duplicates(docs, size):
     assert kept == {i for i, r in found.items() if r["component_id"] == i}
 
 
+def test_large_group_with_members_that_are_just_too_different(spark):
+    rng = random.Random(11)
+    base = sentence(rng, 120).split()
+    sets, rows = {}, []
+    for i in range(150):
+        words = list(base)
+        for k in rng.sample(range(len(words)), i % 12):
+            words[k] = f"e{rng.randrange(400)}"
+        sets[i] = set(zip(words, words[1:]))
+        rows.append((i, " ".join(words)))
+    expected = linked(sets, 80)
+    assert 5 < len(set(expected.values())) < 100
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=2)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
+def test_parity_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 50, 3000):
+        a = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+        b = np.unique(np.concatenate([a[size // 10:], rng.integers(0, 1 << 63, size // 8, np.uint64)]))
+        bits = near_duplicates.parity_sketch(a) ^ near_duplicates.parity_sketch(b)
+        differing = sum(int(x).bit_count() for x in bits.view(np.uint64))
+        assert differing <= len(np.setxor1d(a, b))
+        assert size != 50 or differing > 0
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(50, 50)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
