@@ -262,8 +262,13 @@ def validation_status(findings: DataFrame, marts, present: DataFrame | None = No
 # ---- source checks -----------------------------------------------------------
 
 def repeat_profile(table_name: str, df: DataFrame) -> DataFrame:
-    """Rows, distinct rows (every column compared, nulls equal) and repeats."""
-    per_row = df.groupBy(*df.columns).count()
+    """Rows, distinct rows (every column compared, nulls equal) and repeats.
+
+    Rows are told apart by 128 bits of hashes, so long texts are never shuffled.
+    """
+    # Hashes skip nulls, so which columns are null is hashed as well.
+    parts = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    per_row = df.groupBy(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(1), *parts[::-1]).alias("h2")).count()
     return per_row.agg(
         F.sum("count").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     ).select(
