@@ -1,104 +1,115 @@
 """Licence scans: which known licence notices a document carries.
 
-A notice is a set of five-word shingles.  Documents are read through windows
-twice as long as the notice that move by its length, so that every occurrence
-lies whole in one of them.  A window retrieves a notice when they agree in at
-least one of many min-hashes; the share of the notice's shingles that the
-window holds then decides.
-
-With ``BANDS`` min-hashes of one row each, a window that holds four fifths of a
-notice agrees with it in none of them with a probability below one in 10,000.
-A min-hash can only agree where the window holds the very shingle that gives
-the notice its minimum, so these few shingles are broadcast, and only windows
-around their occurrences are hashed.
+Each wording of a notice is a set of five-word shingles, or one shorter run if
+it has fewer words.  The shingles that give a wording its min-hashes are looked
+up in every document.  Where one stands, the passage around it is compared with
+the whole wording, and the share of the wording's shingles that it holds
+decides.
+
+Notices of related licences differ in a word or two, so a passage may hold most
+of several.  Of matches that share words, the one that agrees in most words is
+returned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrearlytics.llm.common import alnum_words, text_key
+from arrearlytics.llm.notices import NOTICES
 
 SHINGLE = 5
 BANDS = 24
 MIN_CONTAINMENT = 0.8
 
-#: Opening or identifying passages of common public licences and their short notices.
-NOTICES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "mit": "Released under the MIT License",
-    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files",
-    "bsd-text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                "provided that the following conditions are met",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-text": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
-    "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc0": "This work has been dedicated to the public domain under CC0 1.0 Universal",
-}
-
-
-def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, *, id_col: str = "doc_id",
+
+def scan_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = None, *, id_col: str = "doc_id",
                   text_col: str = "text", min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """The licence notices found in ``docs``.
 
-    Returns a row per document and notice: ``doc_id``, ``text_key``,
-    ``license``, ``containment`` (the largest share of the notice's shingles
-    in one window) and ``first_word`` (where that window's first match
+    Returns a row per document and licence: ``doc_id``, ``text_key``,
+    ``license``, ``containment`` (the largest share of a wording's shingles
+    in one passage) and ``first_word`` (where that passage's first match
     begins).  Documents without a notice have no row; null and empty texts are
     among them.  Rows that repeat an id and text count once.  ``notices`` maps
-    names to texts of at least five words.
+    names to a wording or several.
     """
     known = _known(docs.sparkSession, notices or NOTICES)
-    minima = F.broadcast(known.select("license", "size", F.explode(F.array_distinct("minima_of")).alias("hash")))
+    probes = known.select("wording", "size", "run", "notice", F.explode(F.array_distinct("minima_of")).alias("hash")).select(
+        "wording", "size", "run", "hash", F.array_position("notice", F.col("hash")).cast("int").alias("nth"))
+    lengths = [r["run"] for r in known.select("run").distinct().collect()]
     at = docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("text_key"),
                      alnum_words(F.col(text_col)).alias("words"))
     at = at.select("doc_id", "text_key", "words", F.posexplode("words").alias("pos", "word"))
-    at = at.withColumn("probe", F.xxhash64(*[F.get("words", F.col("pos") + i) for i in range(SHINGLE)]))
-    near = F.floor(F.col("pos") / F.col("size")).cast("int")
-    hit = at.join(minima, F.col("probe") == F.col("hash")).select(
-        "doc_id", "text_key", "license", "size", "words",
-        F.explode(F.array(near, F.greatest(near - 1, F.lit(0)))).alias("window"))
-    windows = hit.select(
-        "doc_id", "text_key", "license", (F.col("window") * F.col("size")).alias("start"),
-        F.slice("words", F.col("window") * F.col("size") + 1, 2 * F.col("size") + SHINGLE - 1).alias("words")).distinct()
-    hashed = windows.withColumn("shingles", shingle_hashes("words")).withColumn("minima", min_hashes("shingles"))
-    compared = hashed.join(F.broadcast(known.select("license", F.col("shingles").alias("notice"),
-                                                    F.col("minima").alias("notice_minima"))), "license")
-    retrieved = compared.where(F.exists(F.arrays_zip("minima", "notice_minima"),
-                                        lambda z: z["minima"] == z["notice_minima"]))
-    held = F.size(F.array_intersect("shingles", "notice")) / F.size("notice")
-    first = F.array_min(F.transform(F.array_intersect("notice", "shingles"),
-                                    lambda h: F.array_position("shingles", h))) - 1
-    return (retrieved.select("doc_id", "text_key", "license", held.alias("containment"),
-                             (F.col("start") + first).alias("first_word"))
-            .where(F.col("containment") >= min_containment)
-            .groupBy("doc_id", "text_key", "license")
+    starts = known.select(F.explode("starts").alias("word")).distinct()
+    runs = F.array(*[_run("words", F.col("pos"), n) for n in lengths])
+    at = at.join(F.broadcast(starts), "word", "left_semi").select(
+        "doc_id", "text_key", "words", "pos", F.explode(runs).alias("hash"))
+    # Where the wording would begin, and half its length more on either side.
+    begin = (F.col("pos") - F.col("nth") + 1).cast("int")
+    margin = F.floor(F.col("size") / 2).cast("int")
+    start = F.greatest(begin - margin, F.lit(0))
+    passages = at.join(F.broadcast(probes), "hash").select(
+        "doc_id", "text_key", "wording", begin.alias("begin"), start.alias("start"),
+        F.slice("words", start + 1, begin + margin + F.col("size") + F.col("run") - 1 - start).alias("words")).distinct()
+    compared = passages.join(F.broadcast(known.select("wording", "license", "run", "notice")), "wording").withColumn(
+        "shingles", shingle_hashes("words", "run"))
+    held = F.size(F.array_intersect("shingles", "notice"))
+    matches = compared.withColumn("held", held).withColumn("containment", F.col("held") / F.size("notice")).where(
+        F.col("containment") >= min_containment)
+    return (_best(matches.withColumn("places", _places())).groupBy("doc_id", "text_key", "license")
             .agg(F.max("containment").alias("containment"),
                  F.min_by("first_word", F.struct(-F.col("containment"), "first_word")).alias("first_word")))
 
 
-def shingle_hashes(words: str) -> Column:
-    """The hash of each run of five words."""
-    starts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE + 1, F.lit(0)))
-    return F.transform(starts, lambda w, i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
-
-
-def min_hashes(shingles: str) -> Column:
-    """For each of ``BANDS`` hash functions, the smallest value among ``shingles``."""
-    return F.array(*[F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, F.lit(seed)))) for seed in range(BANDS)])
-
-
-def _known(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
-    """Each notice's shingles, their number, its min-hashes and the shingles that give them."""
-    rows = spark.createDataFrame(sorted(notices.items()), "license string, text string")
-    cut = rows.select("license", alnum_words(F.col("text")).alias("words")).withColumn(
-        "shingles", F.array_distinct(shingle_hashes("words"))).where(F.size("shingles") > 0)
-    smallest = [F.array_min(F.transform("shingles", lambda h: F.struct(F.xxhash64(h, F.lit(seed)).alias("value"),
-                                                                       h.alias("of")))) for seed in range(BANDS)]
-    return cut.select("license", "shingles", F.size("shingles").alias("size"), min_hashes("shingles").alias("minima"),
-                      F.transform(F.array(*smallest), lambda s: s["of"]).alias("minima_of"))
+def shingle_hashes(words: str, run: str) -> Column:
+    """The hash of each run of ``run`` words."""
+    starts = F.slice(words, 1, F.greatest(F.size(words) - F.col(run) + 1, F.lit(0)))
+    return F.transform(starts, lambda w, i: _run(words, i, F.col(run)))
+
+
+def _run(words: str, start: Column, length: Column | int) -> Column:
+    return F.xxhash64(F.slice(words, start + 1, length))
+
+
+def _places() -> Column:
+    """Where each shingle of the notice stands in the document: of several places, the one nearest to its own."""
+    here = F.transform("shingles", lambda h, i: F.struct(h.alias("hash"), (F.col("start") + i).alias("at")))
+    nearest = F.transform("notice", lambda h, k: F.array_min(F.transform(
+        F.filter(here, lambda s: s["hash"] == h),
+        lambda s: F.struct(F.abs(s["at"] - F.col("begin") - k).alias("off"), s["at"].alias("at"))))["at"])
+    return F.filter(nearest, lambda at: at.isNotNull())
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    """``matches`` without those that share words with a better one that stays."""
+    first, last = F.array_min("places"), F.array_max("places") + F.col("run")
+    covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + F.col("run") - 1))))
+    rank = F.struct((-F.col("held") - F.col("run")).alias("agreeing"), (last - first).alias("extent"),
+                    (-F.col("containment")).alias("share"), "license", first.alias("first_word"), covered.alias("covered"))
+    ranked = matches.select("doc_id", "text_key", first.alias("first"), last.alias("last"), rank.alias("match"))
+    # Only matches of one stretch, in which each touches the ones before it, can share words.
+    document = Window.partitionBy("doc_id", "text_key").orderBy("first", "last")
+    reached = F.max("last").over(document.rowsBetween(Window.unboundedPreceding, -1))
+    opens = ranked.withColumn("opens", F.when(F.col("first") < reached, 0).otherwise(1))
+    stretches = opens.withColumn("stretch", F.sum("opens").over(document.rowsBetween(Window.unboundedPreceding, 0)))
+    grouped = stretches.groupBy("doc_id", "text_key", "stretch").agg(F.array_sort(F.collect_set("match")).alias("matches"))
+    kept = F.aggregate("matches", F.slice("matches", 1, 0), lambda kept, m: F.when(
+        F.exists(kept, lambda k: F.arrays_overlap(k["covered"], m["covered"])), kept).otherwise(
+        F.concat(kept, F.array(m))))
+    return grouped.select("doc_id", "text_key", F.explode(kept).alias("match")).select(
+        "doc_id", "text_key", "match.license", (-F.col("match.share")).alias("containment"), "match.first_word")
+
+
+def _known(spark: SparkSession, notices: dict[str, str | tuple[str, ...]]) -> DataFrame:
+    """Each wording's shingles, their number and length, those that give its min-hashes, and the words these begin with."""
+    texts = [(name, text) for name, of in sorted(notices.items()) for text in ([of] if isinstance(of, str) else of)]
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "wording int, license string, text string")
+    cut = rows.select("wording", "license", alnum_words(F.col("text")).alias("words")).where(F.size("words") > 0).withColumn(
+        "run", F.least(F.size("words"), F.lit(SHINGLE))).withColumn("notice", F.array_distinct(shingle_hashes("words", "run")))
+    smallest = [F.array_min(F.transform("notice", lambda h: F.struct(F.xxhash64(h, F.lit(seed)).alias("value"),
+                                                                     h.alias("of")))) for seed in range(BANDS)]
+    return cut.select("wording", "license", "run", "notice", F.size("notice").alias("size"),
+                      F.transform(F.array(*smallest), lambda s: s["of"]).alias("minima_of"),
+                      F.array_distinct("words").alias("starts"))

@@ -254,6 +254,31 @@ def test_licences(spark):
     assert found == {(0, "mit-text", 0), (1, "mit-text", 25), (2, "mit-text", 25), (4, "cc-by-nc-4.0", 0)}
 
 
+def test_notices_go_to_their_own_licence(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+           "published by the Free Software Foundation, either version {} of the License, or any later version.")
+    expected = {
+        "Licensed under the Apache License 2.0": {"apache-2.0"},
+        "Licensed under the MIT License": {"mit"},
+        "This text is available under CC BY-SA 4.0.": {"cc-by-sa-4.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa-4.0"},
+        "This work is licensed under the GNU General Public License, version 2": {"gpl-2.0"},
+        "This work is licensed under the GNU General Public License, version 2. "
+        "This work is licensed under the GNU General Public License, version 3.": {"gpl-2.0", "gpl-3.0"},
+        gnu.format("General Public License", 2): {"gpl-2.0"},
+        gnu.format("Affero General Public License", 3): {"agpl-3.0"},
+        gnu.format("Lesser General Public License", "2.1"): {"lgpl-2.1"},
+        "SPDX-License-Identifier: MIT": {"mit"},
+        "Use it under the MIT License or the Apache License, Version 2.0": {"mit", "apache-2.0"},
+        "the general public has a license to drive": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {text: set() for text in expected}
+    for r in licenses.scan_licenses(docs).collect():
+        found[list(expected)[r["doc_id"]]].add(r["license"])
+    assert found == expected
+
+
 def brute_spans(text):
     found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     found += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text)
