@@ -36,7 +36,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's lines that repeat an earlier line of the corpus, or differ from one in a single word."""
+    """Each document's lines that repeat an earlier line of the corpus; long ones may differ in a word."""
     found = find_repeated_lines(table(spark, folder, "documents"))
     return found.select("doc_id", "n_lines", F.size("repeated").cast("long").alias("n_repeated"), "repeated")
 

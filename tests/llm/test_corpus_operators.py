@@ -158,19 +158,34 @@ def test_components_of_a_path_and_a_star(spark):
     assert dict(found) == {i: 0 for i in range(1, 21)} | {i: 100 for i in range(101, 130)}
 
 
-def test_repeated_lines(docs):
+@pytest.mark.parametrize("min_words", [5, line_dedup.MIN_WORDS])
+def test_repeated_lines(docs, min_words):
     seen, expected = [], {}
     for i, text in sorted(texts_of(docs).items()):
         lines = [(k, re.findall(BLANK, line)) for k, line in enumerate(text.split("\n"))]
-        expected[i] = [k for k, w in lines if w and any(
-            w == v or max(len(w), len(v)) >= 5 and line_dedup.one_word_apart(w, v)
-            for v in seen + [x for n, x in lines if n < k and x])]
-        seen += [w for _, w in lines if w]
-    found = {r["doc_id"]: r["repeated"] for r in line_dedup.find_repeated_lines(docs).collect()}
+        expected[i] = []
+        for k, w in lines:
+            if w and any(w == v or max(len(w), len(v)) >= min_words and line_dedup.one_word_apart(w, v) for v in seen):
+                expected[i].append(k)
+            elif w:
+                seen.append(w)
+    found = {r["doc_id"]: r["repeated"] for r in line_dedup.find_repeated_lines(docs, min_words=min_words).collect()}
     assert found == expected and sum(map(len, expected.values())) > 20
-    left = line_dedup.remove_repeated_lines(docs)
+    left = line_dedup.remove_repeated_lines(docs, min_words=min_words)
     assert left.columns == docs.columns
-    assert line_dedup.find_repeated_lines(left).where("size(repeated) > 0").count() == 0
+    assert line_dedup.find_repeated_lines(left, min_words=min_words).where("size(repeated) > 0").count() == 0
+
+
+def test_lines_that_say_something_new_stay(spark):
+    rng = random.Random(2)
+    base = sentence(rng, 30).split()
+    chain = [" ".join([*(f"new{i}" for i in range(n)), *base[n:]]) for n in range(7)]
+    longer = [" ".join([*base[:15], "more", *base[15:]]), " ".join(base[:-1])]
+    lines = ["He was born in 1957", "He was born in 1958", *chain, *longer, "He was born in 1957"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    # Every second line of the chain is two words from the one that stays before it.
+    left = texts_of(line_dedup.remove_repeated_lines(docs))
+    assert sorted(left) == [0, 1, 2, 4, 6, 8]
 
 
 def test_one_word_apart():
