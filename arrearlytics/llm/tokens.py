@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -37,7 +38,8 @@ class Encoder:
 
     Ids never reach across a single blank between two other characters, so
     most texts are encoded word by word, and frequent words are looked up.
-    Names of special tokens in a text are ordinary text.
+    The vocabulary's added tokens, such as the end-of-text mark, have ids of
+    their own; the texts between them are encoded apart.
     """
 
     def __init__(self, path: str):
@@ -46,8 +48,17 @@ class Encoder:
         self._encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
         self._after_blank = _Words(lambda word: self._ids(" " + word))
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as vocabulary:
+            added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+        self._added = {name: array("I", [number]).tobytes() for name, number in added.items()}
+        longest_first = sorted(added, key=len, reverse=True)
+        self._split = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if added else lambda text: [text]
 
     def ids(self, text: str) -> bytes:
+        # Added tokens stand at odd places.
+        return b"".join(self._added[part] if n % 2 else self._between(part) for n, part in enumerate(self._split(text)))
+
+    def _between(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         if not first or first[-1].isspace():
             return self._in_blocks(text)

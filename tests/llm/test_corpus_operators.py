@@ -28,7 +28,8 @@ def made_up():
         words = texts[i].split(" ")
         words[rng.randrange(len(words))] = "changed"
         texts += [" ".join(words), texts[i]]
-    return texts + [None, "", " \n\t ", "one", "ÉÀ été", "x" * 3000, "a b " * 3000, "  two  blanks\n\n", "#*$ %&| <>"]
+    return texts + [None, "", " \n\t ", "one", "ÉÀ été", "x" * 3000, "a b " * 3000, "  two  blanks\n\n", "#*$ %&| <>",
+                    "one text  <|endoftext|> another<|endoftext|><|endoftext|>\n<|endoftext"]
 
 
 @pytest.fixture(scope="module")
@@ -195,7 +196,6 @@ def test_one_word_apart():
 
 def test_packing_covers_every_token_once(docs):
     encode = Tokenizer.from_file(tokens.ranks_path().replace(".tiktoken", ".json"))
-    encode.encode_special_tokens = True
     pieces = packing.pack(docs).toPandas()
     assert (pieces.groupby("sequence_id")["length"].sum() <= 1024).all()
     for _, group in pieces.sort_values("offset").groupby("sequence_id"):
