@@ -24,8 +24,6 @@ LENGTH = 1024
 END_OF_TEXT = 2
 #: Documents that are packed together; each block wastes less than a sequence beyond its pieces' gaps.
 BLOCK_ROWS = 16_384
-#: The emptiest bins go first, so after so many failures the rest would fail too.
-TRIES = 16
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -117,7 +115,7 @@ def best_fit(lengths: np.ndarray, items: range, capacity: int) -> list[list[int]
 
 
 def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int, least: int) -> list[list[int]]:
-    """Exchange items between underfull bins until ``TRIES`` bins in a row can't be emptied.
+    """Exchange items between underfull bins until ``least`` are left or none of them can be emptied.
 
     The emptiest bin gives one or two items to a fuller bin and takes none,
     one or two smaller ones back.  Each exchange moves length to the fuller
@@ -125,23 +123,29 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int, least:
     """
     size = [int(x) for x in lengths]
     fill = [sum(size[i] for i in b) for b in bins]
-    left = sorted((k for k in range(len(bins)) if fill[k] < capacity), key=fill.__getitem__)
-    count, failed = len(bins), 0
-    for low in left:
-        if count <= least or failed == TRIES:
-            break
-        others = [k for k in left if k != low and bins[k] and fill[k] < capacity]
-        units = _Units(others, bins, fill, size, capacity)
-        while bins[low] and (swap := units.best(bins[low], fill[low])):
-            given, k, taken = swap
-            bins[low] = [i for i in bins[low] if i not in given] + taken
-            bins[k] = [i for i in bins[k] if i not in taken] + given
-            moved = sum(size[i] for i in given) - sum(size[i] for i in taken)
-            fill[low] -= moved
-            fill[k] += moved
-            units.refresh(k)
-        count -= not bins[low]
-        failed = failed + 1 if bins[low] else 0
+    count, before = len(bins), len(bins) + 1
+    if count <= least:
+        return bins
+    units = _Units([k for k in range(count) if fill[k] < capacity], bins, fill, size, capacity)
+    while least < count < before:
+        before = count
+        for low in sorted((k for k in range(len(bins)) if 0 < fill[k] < capacity), key=fill.__getitem__):
+            if count <= least:
+                break
+            if fill[low] == capacity:
+                continue
+            units.remove(low)
+            while bins[low] and (swap := units.best(bins[low], fill[low])):
+                given, k, taken = swap
+                bins[low] = [i for i in bins[low] if i not in given] + taken
+                bins[k] = [i for i in bins[k] if i not in taken] + given
+                moved = sum(size[i] for i in given) - sum(size[i] for i in taken)
+                fill[low] -= moved
+                fill[k] += moved
+                units.remove(k)
+                units.add([k])
+            count -= not bins[low]
+            units.add([low])
     return [b for b in bins if b]
 
 
@@ -150,11 +154,9 @@ class _Units:
 
     def __init__(self, among: list[int], bins: list[list[int]], fill: list[int], size: list[int], capacity: int):
         self.bins, self.fill, self.size, self.capacity = bins, fill, size, capacity
-        listed = [(k, unit) for k in among for unit in self._units(bins[k])]
-        self.owner = np.array([k for k, _ in listed], np.int64)
-        self.unit = [unit for _, unit in listed]
-        self.total = np.array([sum(size[i] for i in unit) for unit in self.unit], np.int64)
-        self.room = np.array([capacity - fill[k] for k, _ in listed], np.int64)
+        # Columns: the bin, the two items or -1, their length, and the bin's room.
+        self.table = np.zeros((5, 0), np.int64)
+        self.add(among)
 
     @staticmethod
     def _units(items: list[int]) -> list[list[int]]:
@@ -162,21 +164,23 @@ class _Units:
 
     def best(self, items: list[int], filled: int) -> tuple[list[int], int, list[int]] | None:
         """The exchange that moves most length out of ``items`` into a bin at least as full."""
+        owner, one, two, total, room = self.table
         found = None
         for given in self._units(items)[1:]:
-            moved = sum(self.size[i] for i in given) - self.total
-            fits = (moved > 0) & (moved <= self.room) & (self.capacity - self.room + moved > filled)
-            if len(moved) and fits.any():
+            moved = sum(self.size[i] for i in given) - total
+            fits = (moved > 0) & (moved <= room) & (self.capacity - room + moved > filled)
+            if fits.any():
                 at = int(np.argmax(np.where(fits, moved, 0)))
                 if found is None or moved[at] > found[0]:
-                    found = int(moved[at]), (given, int(self.owner[at]), self.unit[at])
+                    found = int(moved[at]), (given, int(owner[at]), [int(i) for i in (one[at], two[at]) if i >= 0])
         return found and found[1]
 
-    def refresh(self, k: int) -> None:
-        """Replace what bin ``k`` can give after an exchange."""
-        keep = self.owner != k
-        fresh = self._units(self.bins[k]) if self.fill[k] < self.capacity else []
-        self.unit = [u for u, stays in zip(self.unit, keep, strict=True) if stays] + fresh
-        self.owner = np.append(self.owner[keep], np.full(len(fresh), k))
-        self.total = np.append(self.total[keep], np.array([sum(self.size[i] for i in u) for u in fresh], np.int64))
-        self.room = np.append(self.room[keep], np.full(len(fresh), self.capacity - self.fill[k]))
+    def remove(self, k: int) -> None:
+        self.table = self.table[:, self.table[0] != k]
+
+    def add(self, among: list[int]) -> None:
+        """List what those of the bins can give that are neither empty nor full."""
+        fresh = [(k, *(unit + [-1, -1])[:2], sum(self.size[i] for i in unit), self.capacity - self.fill[k])
+                 for k in among if 0 < self.fill[k] < self.capacity for unit in self._units(self.bins[k])]
+        if fresh:
+            self.table = np.concatenate([self.table, np.array(fresh, np.int64).T], axis=1)

@@ -217,6 +217,14 @@ def test_exchanges_empty_bins():
     assert all(sum(lengths[b]) <= 10 for b in bins)
 
 
+def test_every_underfull_bin_is_tried():
+    rng = np.random.default_rng(226)
+    lengths = np.sort(np.where(rng.random(1000) < 1 / 3, 600, rng.integers(200, 300, 1000)))[::-1]
+    bins, _ = packing.pack_lengths(lengths, 1024)
+    assert np.bincount(bins, weights=lengths).max() <= 1024
+    assert bins.max() + 1 <= 399
+
+
 def test_token_limits(docs):
     encode = tokens.encoder(tokens.ranks_path()).ids
     sizes = [len(encode(t)) // 4 for t in texts_of(docs).values()]
