@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrearlytics.llm.common import small, stored
 from arrearlytics.llm.tokens import encoder, ranks_path
 
 LENGTH = 1024
@@ -65,10 +66,19 @@ def pack(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", len
 
     blocks = max(1, math.ceil(docs.count() / BLOCK_ROWS))
     read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    pieces = read.mapInArrow(cut, _PIECES)
-    block = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)).cast("long")
-    return pieces.withColumn("block", block).groupBy("block").applyInPandas(
-        fill, f"{_PIECES}, sequence_id long, offset long")
+    pieces = stored(read.mapInArrow(cut, _PIECES))
+    return _dealt(pieces, blocks).groupBy("block").applyInPandas(fill, f"{_PIECES}, sequence_id long, offset long")
+
+
+def _dealt(pieces: DataFrame, blocks: int) -> DataFrame:
+    """``pieces``, which are stored, with a ``block`` for each: by hash, and equal ones spread over all blocks."""
+    key = ["doc_id", "piece", "ids_crc32"]
+    equal = stored(pieces.groupBy(F.xxhash64(*key).alias("key")).count().where("count > 1").select("key"))
+    # Stored rows keep their partition and order, so a task that runs again numbers them alike.
+    numbered = pieces.withColumn("key", F.xxhash64(*key)).withColumn("number", F.monotonically_increasing_id())
+    marked = numbered.join(small(equal.withColumn("equal", F.lit(True))), "key", "left")
+    salted = F.when(F.col("equal"), F.xxhash64("key", "number")).otherwise(F.col("key"))
+    return marked.select(*pieces.columns, F.pmod(salted, F.lit(blocks)).cast("long").alias("block"))
 
 
 def piece_bounds(total: int, length: int) -> list[tuple[int, int]]:

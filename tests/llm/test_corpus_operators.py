@@ -225,6 +225,13 @@ def test_every_underfull_bin_is_tried():
     assert bins.max() + 1 <= 399
 
 
+def test_equal_pieces_are_dealt_over_all_blocks(spark):
+    rows = [(None, 0, 0, 5, 77)] * 400 + [(i, 0, 0, 5, 77) for i in range(100)]
+    pieces = spark.createDataFrame(rows, packing._PIECES).repartition(3).localCheckpoint()
+    dealt = Counter(r["block"] for r in packing._dealt(pieces, 4).where("doc_id IS NULL").collect())
+    assert sum(dealt.values()) == 400 and len(dealt) == 4 and max(dealt.values()) < 200
+
+
 def test_token_limits(docs):
     encode = tokens.encoder(tokens.ranks_path()).ids
     sizes = [len(encode(t)) // 4 for t in texts_of(docs).values()]
