@@ -58,13 +58,15 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
 
     The sample is spread over the labelled ids by hash, so it is the same
     every time.  Labels of null, and ids without a document, are left out; a
-    repeated id counts once.
+    repeated id counts once, with the text of the smallest hash.
     """
     chosen = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(sample_rows))
     texts = docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id")).select(
         F.col("_id").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), "label")
+    texts = texts.groupBy("id").agg(F.min(F.struct(F.xxhash64("text").alias("key"), "text", "label")).alias("one")).select(
+        "id", "one.text", "one.label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -345,6 +345,13 @@ def test_quality_classifier_on_held_out_documents(spark):
     assert all(0 <= r["score"] <= 1 for r in scored) and len(scored) == 302
 
 
+def test_repeated_documents_vote_once(spark):
+    docs = spark.createDataFrame([(1, f"text number {i}") for i in range(50)] + [(2, "other")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    model = quality_classifier.train(docs, labels)
+    assert sorted(model.labels.tolist()) == [0, 1]
+
+
 OPERATORS = {
     "lines": line_dedup.find_repeated_lines, "pack": packing.pack, "near": near_duplicates.find_near_duplicates,
     "licences": licenses.scan_licenses, "tokens": token_counts.count_tokens, "rules": quality_rules.judge_quality,
