@@ -30,7 +30,8 @@ BANDS, ROWS = 32, 4
 #: Bits that a signature keeps of each min-hash. Equal min-hashes agree in both, others in one on average.
 BITS = 2
 #: Standard deviations by which a signature may be further off than the similarity asked for lets expect.
-SLACK = 4
+#: A pair at 0.8 is further off with a probability of 1e-7, about that of missing each other in all bands.
+SLACK = 6
 #: Bits of a set's parity sketch, in which each shingle flips one bit. Two sets differ in
 #: at least as many shingles as their sketches do in bits, so a sketch never rules out a link.
 PARITY_BITS = 1024

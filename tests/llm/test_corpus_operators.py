@@ -153,6 +153,14 @@ def test_parity_sketches_never_overstate_a_difference():
         assert size != 50 or differing > 0
 
 
+def test_signatures_hardly_ever_rule_out_a_link():
+    # A min-hash of sets at 0.8 differs with a probability of 0.2, and then in none, one or two of its bits.
+    chances = np.ones(1)
+    for _ in range(near_duplicates.BANDS * near_duplicates.ROWS):
+        chances = np.convolve(chances, [0.85, 0.1, 0.05])
+    assert chances[int(near_duplicates._distance_limit(0.8)) + 1:].sum() < 2e-7
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(50, 50)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
