@@ -1,4 +1,4 @@
-"""The corpus operators applied to a folder of tables: documents, benchmark and labels.
+"""The corpus operators applied to a folder of tables: documents, benchmark, labels and embeddings.
 
 Each function takes a session and the folder that holds ``<table>.parquet``
 and returns its operator's result as ids, counts and checksums.
@@ -6,10 +6,14 @@ and returns its operator's result as ids, counts and checksums.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrearlytics.llm.common import small, stored
 from arrearlytics.llm.decontaminate import find_contamination
+from arrearlytics.llm.fill_middle import fill_middle, restored
 from arrearlytics.llm.licenses import scan_licenses
 from arrearlytics.llm.line_dedup import find_repeated_lines
 from arrearlytics.llm.near_duplicates import find_near_duplicates
@@ -17,8 +21,11 @@ from arrearlytics.llm.packing import pack
 from arrearlytics.llm.personal_data import BASE_KINDS, find_personal_data
 from arrearlytics.llm.quality_classifier import score_quality, train
 from arrearlytics.llm.quality_rules import judge_quality
+from arrearlytics.llm.secrets import BASE_KINDS as SECRET_KINDS
+from arrearlytics.llm.secrets import find_secrets
 from arrearlytics.llm.sharding import assign_shards
 from arrearlytics.llm.token_counts import count_tokens
+from arrearlytics.llm.vector_codes import encode_vectors, train_codebooks
 
 SHARDS = 24
 
@@ -84,18 +91,45 @@ def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in each document: counts by kind, and all spans."""
-    found = find_personal_data(table(spark, folder, "documents"))
-    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
-    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
-                        _listed(F.col("spans")).alias("spans"))
+    return _span_digests(find_personal_data(table(spark, folder, "documents")), BASE_KINDS)
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for training to fill gaps, with checksums of the result and of the text rebuilt from it."""
+    cut = fill_middle(table(spark, folder, "documents"))
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code of eight bytes, how far it is off, and how far all those with the same label are."""
+    vectors = table(spark, folder, "embeddings")
+    codebooks = train_codebooks(vectors)
+    codes = stored(encode_vectors(vectors, codebooks, keep=("label",)))
+    labels = small(stored(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))))
+    checksum = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, codes["label"].eqNullSafe(labels["of"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The passwords, tokens, keys and credentials in each document: counts by kind, and all spans."""
+    return _span_digests(find_secrets(table(spark, folder, "documents")), SECRET_KINDS)
 
 
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def _span_digests(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """The number of spans of each of ``kinds``, a checksum of these spans, and all spans as text."""
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
+                        _listed(F.col("spans")).alias("spans"))
+
+
 def _listed(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
