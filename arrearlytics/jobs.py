@@ -24,7 +24,7 @@ from arrearlytics import config as C
 from arrearlytics.functions import calendar as cal
 from arrearlytics.plans import agencies, cohorts, kpis, marts, quality, recovery, runs, trends, workforce
 from arrearlytics.sources import extracts, sinks
-from arrearlytics.sources.tables import MAIN_DATES, REPORT_SOURCES, load_source, load_sources, read_raw
+from arrearlytics.sources.tables import MAIN_DATES, REPORT_SOURCES, load_source, load_sources, read_raw, source_stamp
 
 
 def _src(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -449,12 +449,23 @@ def mart_extract_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, outp
     """Build every mart of ``as_of``, write each as that date's partition, and
     return the manifest rows of the run."""
     root = run_root(spark, folder, output)
-    return runs.extract_marts(spark, _sources(spark, folder), root, as_of)
+    return runs.extract_marts(spark, _sources(spark, folder), root, as_of, source_stamp=source_stamp(spark, folder))
 
 
-def _extracted(spark: SparkSession, folder: str, as_of, output: str | None):
+def _extracted(spark: SparkSession, folder: str, as_of, output: str | None, again: bool = False):
+    """Output folder, manifest rows and marts of ``as_of``.
+
+    Takes the last finished run for that date if the source files have not
+    changed since, unless told to extract ``again``.
+    """
     root = run_root(spark, folder, output)
-    manifest = runs.extract_marts(spark, _sources(spark, folder), root, as_of)
+    stamp = source_stamp(spark, folder)
+    done = sinks.finished_runs(spark, root).get(cal.as_date(as_of))
+    if again or not stamp or not done or done[1] != stamp:
+        manifest = runs.extract_marts(spark, _sources(spark, folder), root, as_of, source_stamp=stamp)
+    else:
+        manifest = sinks.read_manifest(spark, root).where(F.col("data_fetch_date") == F.lit(cal.as_date(as_of))).select(
+            runs.MANIFEST_COLUMNS)
     return root, manifest, runs.read_marts(spark, root, as_of)
 
 
@@ -492,13 +503,13 @@ def _manifest(spark: SparkSession, folder: str, as_of, output: str | None) -> Da
 
 
 def mart_validation_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
-    """Extract the marts, write their check findings and return the gate status."""
+    """Write the check findings of the extracted marts and return the gate status."""
     root, manifest, written = _extracted(spark, folder, as_of, output)
     return runs.validate(spark, written, root, as_of, present=manifest)
 
 
 def chart_data_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
-    """Extract the marts, then compute and write every chart series from them.
+    """Compute and write every chart series from the extracted marts.
 
     The series are drafts: they go to ``draft_charts``, and only a refresh that
     passes its checks writes the published ``charts``.
@@ -518,7 +529,7 @@ def weekly_report_refresh(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
     single ``publish`` row with status ``blocked`` records it.  ``aging``
     replaces the folder's aging ledger.
     """
-    root, manifest, written = _extracted(spark, folder, as_of, output)
+    root, manifest, written = _extracted(spark, folder, as_of, output, again=True)
     quality.require_complete(quality.dataset_completeness(manifest, runs.MART_NAMES))
     status = runs.validate(spark, written, root, as_of, present=manifest)
     gate = status.agg(F.max("status")).first()[0]
@@ -597,3 +608,40 @@ def extract_reimport(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, outp
     archive = os.path.join(_envelope_folder(spark, folder, as_of, output), "m0_billing")
     schema = m0_billing(spark, folder, as_of).schema
     return extracts.reimport(extracts.read_envelopes(spark, archive), schema, query_id="m0_billing")
+
+
+def mart_archive_export(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
+    """Export every mart of ``as_of`` to an archive of header-plus-rows files in report order.
+
+    One row per mart: its name, fetch date, source, header and row count.  The
+    files lie in ``archive/<mart>/as_of=<date>`` below the output folder.
+    """
+    root, manifest, written = _extracted(spark, folder, as_of, output)
+    counts = {r["dataset"]: r["row_count"] for r in manifest.collect()}
+    written["m6_class_all"] = _kept(m6_class_all(spark, folder, as_of))
+    counts["m6_class_all"] = written["m6_class_all"].count()
+    return runs.export_archive(written, counts, root, as_of)
+
+
+def report_from_archive(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
+    """Export the marts that the headline report needs, then build it from these files alone.
+
+    Missing, unreadable and incomplete files are listed in
+    ``quality/archive_problems``, and only the values that need them are null.
+    """
+    root = run_root(spark, folder, output)
+    billing = marts.billing_marts(_src(spark, folder, "billing_cohorts"), as_of, keep=sinks.materialize)
+    m = {n: _kept(df) for n, df in {
+        **billing, "m1_assignment_repayment": m1_assignment_repayment(spark, folder, as_of),
+        "m2_class_all": m2_class_all(spark, folder, as_of), "m6_class_all": m6_class_all(spark, folder, as_of)}.items()}
+    runs.export_archive(m, {n: df.count() for n, df in m.items()}, root, as_of)
+    return archived_report(spark, root, as_of)
+
+
+def archived_report(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """The headline report from the archive files of ``as_of`` below ``root``; needs no source table."""
+    envelopes = sinks.materialize(extracts.read_archive(
+        spark, sinks.dataset_path(root, "archive", ""), runs.REPORT_MARTS, as_of))
+    path = sinks.dataset_path(root, "quality", "archive_problems")
+    sinks.write_dataset(runs.archive_problems(envelopes, runs.REPORT_MARTS), path, as_of)
+    return runs.report_from_files(envelopes, sinks.read_dataset(spark, path, as_of))

@@ -4,7 +4,7 @@ KPIs, and backfill past dates.
 A run reads each source once per group of marts that share it (the S-module
 and M2 marts, the billing marts and the work-time marts are each built from
 one persisted aggregate), writes every dataset as the partition of its as-of
-date, and hands downstream steps the datasets read back from storage.  Reading
+date, records itself in the manifest once all are complete, and hands downstream steps the datasets read back from storage.  Reading
 back cuts the lineage, so a lost executor late in the run never forces the
 sources to be scanned again.
 """
@@ -15,17 +15,26 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrearlytics import config as C
+from arrearlytics.functions import calendar as cal
+from arrearlytics.functions import ordering as order
+from arrearlytics.functions.calendar import parse_day
 from arrearlytics.plans import agencies, cohorts, kpis, marts, quality, recovery, trends, workforce
-from arrearlytics.sources import sinks
+from arrearlytics.sources import extracts, sinks
+from arrearlytics.sources.tables import SCHEMAS
 
 MART_NAMES = tuple(C.MART_SOURCES)
 
 # The marts the headline KPIs read.
 KPI_MARTS = ("m0_billing", "m0_billing_grouped", "m1_assignment_repayment", "m2_class_all")
 
+REPORT_MARTS = (*KPI_MARTS, "m6_class_all")
+
+MANIFEST_COLUMNS = ["dataset", "data_fetch_date", "data_source", "row_count"]
+
 # Datasets fetched together, which must share one as-of date.
 RELATED_MARTS = {
     "m0_billing": ("m0_billing", "m0_billing_grouped"),
@@ -78,23 +87,136 @@ def build_marts(src: dict[str, DataFrame], as_of=C.REPORT_DATE, keep=None) -> di
 
 
 def extract_marts(spark: SparkSession, src: dict[str, DataFrame], root: str, as_of=C.REPORT_DATE,
-                  parallel: int = 4) -> DataFrame:
+                  parallel: int = 4, source_stamp: str | None = None) -> DataFrame:
     """Build and write every mart as the ``as_of`` partition of its dataset,
-    then record the manifest.  Returns the manifest rows of this date."""
+    then record the manifest.  Returns the manifest rows of this date.
+
+    Until then readers of this date get the marts of its last finished run.
+    """
+    folder = sinks.free_folder(sinks.finished_runs(spark, root), as_of)
     kept = _Kept()
     try:
         built = build_marts(src, as_of, keep=kept)
         kept.fill(parallel)
-        counts = sinks.write_all(built, root, "marts", as_of, parallel)
+        counts = sinks.write_all(built, root, folder, as_of, parallel)
     finally:
         kept.release()
-    manifest = sinks.write_manifest(spark, root, as_of, counts, C.MART_SOURCES)
-    return manifest.select("dataset", "data_fetch_date", "data_source", "row_count")
+    manifest = sinks.write_manifest(spark, root, as_of, counts, C.MART_SOURCES, folder, source_stamp)
+    return manifest.select(MANIFEST_COLUMNS)
 
 
 def read_marts(spark: SparkSession, root: str, as_of, names=MART_NAMES) -> dict[str, DataFrame]:
-    """The written marts of ``as_of``, without the partition column."""
-    return {n: sinks.read_dataset(spark, sinks.dataset_path(root, "marts", n), as_of).drop("as_of") for n in names}
+    """The marts of the last finished run for ``as_of``, without the partition column."""
+    finished = sinks.finished_runs(spark, root)
+    if cal.as_date(as_of) not in finished:
+        raise LookupError(f"no finished run for {cal.as_date(as_of)} under {root}")
+    folder = finished[cal.as_date(as_of)][0]
+    return {n: sinks.read_dataset(spark, sinks.dataset_path(root, folder, n), as_of).drop("as_of") for n in names}
+
+
+def mart_schemas(spark: SparkSession) -> dict:
+    """Each mart's columns and types, known without any source table."""
+    none = {n: spark.createDataFrame([], SCHEMAS[n]) for n in SCHEMAS}
+    built = build_marts(none) | {"m6_class_all": marts.m6_class_all(none["aging_ledger"])}
+    return {n: df.schema for n, df in built.items()}
+
+
+# ---- archives of exported marts ---------------------------------------------
+
+ARCHIVE_SOURCES = C.MART_SOURCES | {"m6_class_all": "aging_ledger"}
+
+
+def report_order(name: str) -> list[Column]:
+    """The order in which reports list a mart's rows."""
+    if name.startswith("worktime_"):
+        return [F.col("area_type"), F.col("area_ranking_type"), order.slot_key(F.col("scope_x")), F.col("p_month")]
+    if name in ("s_class_all", "s_class_new", "s_class_mtd", "m2_class_all", "m6_class_all"):
+        return [F.col("p_month"), F.col("day")]
+    return {
+        "m1_assignment_repayment": [F.col("assigned_month"), F.col("month_day"), F.col("case_type")],
+        "m0_billing": [F.col("billing_date")],
+        "m0_billing_grouped": [F.col("billing_date"), F.col("c_billing_user_overdue_ind")],
+        "agency_daily": [F.col("mth"), F.col("dt"), F.col("case_type"), F.col("collector_ins")],
+        "case_stock": [F.col("mth"), order.case_group_key(F.col("case_group_type")), F.col("col_type")],
+        "full_call": [order.case_type_key(F.col("case_type")), F.col("year"), F.col("weeknum")],
+        "connect_rate": [F.col("year"), F.col("week_num"), order.ordered_category(F.col("call_type"))],
+        "precall_task": [F.col("call_date"), F.col("pre_type"), order.stage_key(F.col("stage"))],
+        "precall_afterkeep": [F.col("dt"), F.col("type"), order.stage_key(F.col("stage"), fine=True)],
+    }[name]
+
+
+def export_archive(m: dict[str, DataFrame], counts: dict[str, int], root: str, as_of, parallel: int = 4,
+                   file_rows: int = extracts.FILE_ROWS) -> DataFrame:
+    """Write the marts in ``m``, which have so many rows, as the archive files of ``as_of``.
+
+    Returns one row per mart: its name, fetch date, source, header and row count.
+    """
+    def one(name: str) -> None:
+        extracts.write_archive(m[name], sinks.dataset_path(root, "archive", name), name, ARCHIVE_SOURCES[name], as_of,
+                               report_order(name), counts[name], file_rows)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(one, m))
+    rows = [(n, cal.as_date(as_of), ARCHIVE_SOURCES[n], df.columns, counts[n]) for n, df in m.items()]
+    return next(iter(m.values())).sparkSession.createDataFrame(
+        rows, "dataset string, data_fetch_date date, data_source string, header array<string>, row_count bigint")
+
+
+def archive_problems(envelopes: DataFrame, names) -> DataFrame:
+    """What keeps a dataset of an archive from being used: ``dataset``, ``file_path`` and ``problem``.
+
+    A file can be unreadable or hold another number of rows than it says.  A
+    dataset is ``missing`` if it has no file, and ``incomplete`` if its files
+    hold fewer or more rows than they say all of them do.
+    """
+    spark = envelopes.sparkSession
+    checked = envelopes.select("dataset", "file_path", extracts.complete_file().alias("whole"),
+                               F.size("rows").alias("n"), F.col("metadata")["total_rows"].cast("bigint").alias("total"))
+    files = checked.where(~F.col("whole")).select("dataset", "file_path", F.lit("unreadable").alias("problem"))
+    wanted = spark.createDataFrame([(n,) for n in names], "dataset string")
+    per = checked.groupBy("dataset").agg(
+        F.every("whole").alias("whole"), F.sum("n").alias("n"), F.max("total").alias("total"))
+    sets = wanted.join(per, "dataset", "left").select(
+        "dataset", F.lit(None).cast("string").alias("file_path"),
+        F.when(F.col("whole").isNull(), "missing").when(F.col("whole") & (F.col("n") != F.col("total")), "incomplete")
+        .alias("problem"))
+    return files.unionByName(sets.where("problem IS NOT NULL"))
+
+
+NO_AS_OF = "no fetch date recorded with the billing mart, and none to be inferred from it"
+
+
+def archived_as_of(envelopes: DataFrame, m0_billing: DataFrame):
+    """The report date of an archive, and whether it was ``recorded`` or ``inferred``.
+
+    It is the fetch date in the billing mart's metadata, or else the day after
+    the last billing date with overdue principal.  Without either, fails.
+    """
+    said = envelopes.where(F.col("dataset") == "m0_billing").agg(F.max(parse_day(F.col("metadata")["data_fetch_date"]))).first()[0]
+    if said:
+        return said, "recorded"
+    last = m0_billing.where("c_billing_principal_pastdue_1d > 0").agg(F.max("billing_date")).first()[0]
+    if not last:
+        raise LookupError(NO_AS_OF)
+    return cal.days_before(last, -1), "inferred"
+
+
+def report_from_files(envelopes: DataFrame, problems: DataFrame) -> DataFrame:
+    """The headline report from an archive's files alone: ``kpi``, ``value``, ``as_of`` and ``as_of_source``.
+
+    Values that need a dataset with ``problems`` are null; all others are
+    computed.  Every report value has a row.
+    """
+    spark = envelopes.sparkSession
+    broken = {r["dataset"] for r in problems.select("dataset").distinct().collect()}
+    schemas = mart_schemas(spark)
+    m = {n: sinks.materialize(extracts.reimport(envelopes.where(F.col("dataset") == n), schemas[n]).drop("file_name", "row_index"))
+         for n in REPORT_MARTS if n not in broken}
+    if "m0_billing" not in m:
+        raise LookupError(NO_AS_OF)
+    as_of, source = archived_as_of(envelopes, m["m0_billing"])
+    return report_kpis(spark, m, as_of, m.get("m6_class_all")).select(
+        "kpi", "value", F.lit(as_of).alias("as_of"), F.lit(source).alias("as_of_source"))
 
 
 def mart_findings(m: dict[str, DataFrame]) -> DataFrame:
@@ -167,19 +289,19 @@ def chart_series(m: dict[str, DataFrame], as_of=C.REPORT_DATE) -> dict[str, Data
 
 def kpi_rows(spark: SparkSession, m: dict[str, DataFrame], as_of=C.REPORT_DATE,
              m6_daily: DataFrame | None = None) -> DataFrame:
-    """Every KPI row ``(kpi, value, period, previous_period)`` from the marts
+    """Every KPI row ``(kpi, value, period, previous_period)`` that the marts in ``m`` allow
     (the 31-180 days value needs ``m6_daily``)."""
-    share = cohorts.merged_order_share(m["m0_billing_grouped"], as_of)
-    parts = [
-        kpis.kpi_calendar(spark, as_of),
-        kpis.kpi_overdue(m["m0_billing"]),
-        kpis.kpi_weekly_cure(m["m0_billing"], as_of),
-        kpis.kpi_monthly_cure(m["m0_billing"], as_of),
-        kpis.kpi_segment_cure(m["m0_billing_grouped"], as_of),
-        kpis.kpi_merged_share(share),
-        kpis.kpi_m1_recovery(recovery.m1_recovery_curve(m["m1_assignment_repayment"])),
-        kpis.kpi_m2_recovery(m["m2_class_all"]),
-    ]
+    parts = [kpis.kpi_calendar(spark, as_of)]
+    if "m0_billing" in m:
+        parts += [kpis.kpi_overdue(m["m0_billing"]), kpis.kpi_weekly_cure(m["m0_billing"], as_of),
+                  kpis.kpi_monthly_cure(m["m0_billing"], as_of)]
+    if "m0_billing_grouped" in m:
+        share = cohorts.merged_order_share(m["m0_billing_grouped"], as_of)
+        parts += [kpis.kpi_segment_cure(m["m0_billing_grouped"], as_of), kpis.kpi_merged_share(share)]
+    if "m1_assignment_repayment" in m:
+        parts.append(kpis.kpi_m1_recovery(recovery.m1_recovery_curve(m["m1_assignment_repayment"])))
+    if "m2_class_all" in m:
+        parts.append(kpis.kpi_m2_recovery(m["m2_class_all"]))
     if m6_daily is not None:
         parts.append(kpis.kpi_m2m6_recovery(m6_daily))
     return reduce(DataFrame.unionByName, parts)

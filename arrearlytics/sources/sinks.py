@@ -6,6 +6,12 @@ other date untouched.  The date's earlier rows stay readable until the new
 ones are complete, so a write that fails changes nothing.  Row counts are
 taken with an ``Observation`` during the write, so no dataset is read twice.
 
+The marts of one date belong together.  A run writes them to the folder that
+the date's last finished run did not use, and its manifest entry, written last,
+names that folder.  Readers go through the manifest, so a run that stops half
+way leaves the earlier marts as they were.  Two runs for one date must not
+overlap.
+
 Outputs go under a root folder given by the caller, or, by default, under the
 shared folder the cluster names in ``spark.checkpoint.dir``.
 """
@@ -17,15 +23,20 @@ import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from arrearlytics.functions.calendar import as_date
 
 MANIFEST_SCHEMA = (
-    "dataset string, data_fetch_date date, data_source string, row_count bigint, query_time timestamp"
+    "dataset string, data_fetch_date date, data_source string, row_count bigint, query_time timestamp, "
+    "folder string, source_stamp string"
 )
 
+# The folders that runs for one date write their marts to in turn.
+MART_FOLDERS = ("marts", "marts_in_turn")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that all executors share.
@@ -97,20 +108,49 @@ def write_all(datasets: dict[str, DataFrame], root: str, kind: str, as_of, paral
         return dict(pool.map(one, datasets.items()))
 
 
-def write_manifest(spark: SparkSession, root: str, as_of, counts: dict[str, int], sources: dict[str, str]) -> DataFrame:
-    """Record one manifest row per dataset for ``as_of``, replacing that date's rows."""
+def write_manifest(spark: SparkSession, root: str, as_of, counts: dict[str, int], sources: dict[str, str],
+                   folder: str = MART_FOLDERS[0], source_stamp: str | None = None) -> DataFrame:
+    """Record a finished run for ``as_of``, one manifest row per dataset, and return these rows.
+
+    They replace that date's earlier ones for every reader, all at once: a
+    run's rows are one file, which is added to the manifest when complete.
+    ``folder`` says where the datasets are, ``source_stamp`` what they were
+    built from (see ``tables.source_stamp``).
+    """
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     t = as_date(as_of)
-    rows = [(name, t, sources.get(name), int(n), now) for name, n in counts.items()]
-    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    rows = [(name, t, sources.get(name), int(n), now, folder, source_stamp) for name, n in counts.items()]
+    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
     path = os.path.join(root, "manifest")
-    write_dataset(manifest, path, t)
-    return read_dataset(spark, path, t).drop("as_of")
+    manifest.withColumn("as_of", F.lit(t)).write.mode("append").partitionBy("as_of").parquet(path)
+    return _latest(spark.read.schema(MANIFEST_SCHEMA).parquet(partition_path(path, t)))
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Every manifest row ever written under ``root``."""
-    return spark.read.parquet(os.path.join(root, "manifest")).drop("as_of")
+    """The manifest rows of every date's last finished run under ``root``."""
+    return _latest(spark.read.schema(MANIFEST_SCHEMA).parquet(os.path.join(root, "manifest")))
+
+
+def _latest(manifest: DataFrame) -> DataFrame:
+    last = manifest.groupBy("data_fetch_date").agg(F.max("query_time").alias("query_time"))
+    return manifest.join(F.broadcast(last), ["data_fetch_date", "query_time"], "left_semi")
+
+
+def finished_runs(spark: SparkSession, root: str) -> dict[_dt.date, tuple[str, str | None]]:
+    """Folder and source stamp of the last finished run of each date."""
+    try:
+        runs = read_manifest(spark, root).select("data_fetch_date", "folder", "source_stamp").distinct().collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {r["data_fetch_date"]: (r["folder"] or MART_FOLDERS[0], r["source_stamp"]) for r in runs}
+
+
+def free_folder(finished: dict, as_of) -> str:
+    """Where a new run for ``as_of`` writes its marts: not where those of the last finished one are."""
+    used = finished.get(as_date(as_of), (None,))[0]
+    return MART_FOLDERS[1] if used == MART_FOLDERS[0] else MART_FOLDERS[0]
 
 
 def materialize(df: DataFrame) -> DataFrame:

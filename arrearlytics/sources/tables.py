@@ -152,3 +152,17 @@ def read_raw(spark: SparkSession, name: str, location: str) -> DataFrame:
     if location.startswith("catalog:"):
         return spark.read.table(f"{location[len('catalog:'):]}.{name}")
     return spark.read.parquet(os.path.join(location, f"{name}.parquet"))
+
+
+def source_stamp(spark: SparkSession, location: str, names=REPORT_SOURCES) -> str | None:
+    """A text that changes whenever a file of these tables does: their number, and a sum over paths, times and sizes.
+
+    Lists the files without reading them.  Catalog tables have no stamp.
+    """
+    if location.startswith("catalog:"):
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [os.path.join(location, f"{n}.parquet") for n in names])
+    one = F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)")
+    n, total = files.agg(F.count(F.lit(1)), F.sum(one)).first()
+    return f"{n} files, {total}"
