@@ -557,23 +557,18 @@ def as_of_backfill(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output
                    dates=None, aging: DataFrame | None = None) -> DataFrame:
     """Recompute marts and KPIs for past as-of dates, each as if run that day.
 
-    By default the four weekly dates before ``as_of``.  Each date's marts and
-    KPI table are written as that date's partitions, the KPIs apart from the
-    published report; returns the KPI rows of
-    every backfilled date.
+    By default the four weekly dates before ``as_of``.  Each source is read
+    once for all dates.  Each date's marts and KPI table are written as that
+    date's partitions, the KPIs apart from the published report; returns the
+    KPI rows of every backfilled date.
     """
     t = cal.as_date(as_of)
-    dates = [cal.as_date(d) for d in dates] if dates else [cal.days_before(t, 7 * k) for k in (4, 3, 2, 1)]
+    dates = sorted({cal.as_date(d) for d in dates}) if dates else [cal.days_before(t, 7 * k) for k in (4, 3, 2, 1)]
     root = run_root(spark, folder, output)
-    src = _sources(spark, folder)
     path = sinks.dataset_path(root, "backfill", "kpi_report")
-    for d in dates:
-        runs.extract_marts(spark, src, root, d)
-        m6 = marts.m6_class_all(_aging(spark, folder, aging), d)
-        kpi_marts = runs.read_marts(spark, root, d, runs.KPI_MARTS)
-        sinks.write_dataset(runs.report_kpis(spark, kpi_marts, d, m6), path, d)
-    kept = [d.isoformat() for d in dates]
-    return sinks.read_dataset(spark, path).where(F.col("as_of").cast("string").isin(*kept))
+    runs.extract_dates(spark, _sources(spark, folder) | {"aging_ledger": _aging(spark, folder, aging)}, root, dates)
+    runs.backfill_reports(spark, root, dates, path)
+    return sinks.read_dataset(spark, path).where(F.col("as_of").isin(*dates))
 
 
 # ---- extract envelopes --------------------------------------------------------

@@ -28,6 +28,13 @@ STAGE_AMOUNTS = ("assigned_principal", "overdue_added_principal", "repaid_princi
 # Stage ledger: S-module, M2 and aging marts
 # --------------------------------------------------------------------------
 
+def stage_window(as_of=C.REPORT_DATE, lookback_days: int = C.STAGE_LOOKBACK_DAYS) -> Column:
+    """Ledger rows of the months ``ym(T-lookback_days)`` to ``ym(T-1)``, dated ``T`` or earlier."""
+    first, last = cal.month_bounds(as_of, lookback_days)
+    return ((F.col("p_month") >= first) & (F.col("p_month") <= last)
+            & (F.col("p_date") <= F.lit(cal.as_date(as_of))))
+
+
 def stage_daily(
     stage_ledger: DataFrame,
     as_of=C.REPORT_DATE,
@@ -42,13 +49,7 @@ def stage_daily(
     ``MTD``).  Months run from ``ym(T-lookback_days)`` to ``ym(T-1)`` on the
     ledger's month text, and rows dated after ``T`` are excluded.
     """
-    first, last = cal.month_bounds(as_of, lookback_days)
-    t = cal.as_date(as_of)
-    rows = stage_ledger.where(
-        (F.col("p_month") >= first) & (F.col("p_month") <= last)
-        & (F.col("p_date") <= F.lit(t))
-        & F.col("case_type").isin(*case_types)
-    )
+    rows = stage_ledger.where(stage_window(as_of, lookback_days) & F.col("case_type").isin(*case_types))
     if scope == "new":
         rows = rows.where(F.col("assign_type") != C.OLD_CASE_ASSIGN_TYPE)
     elif scope == "mtd":
@@ -94,20 +95,24 @@ def stage_marts(
     ``keep`` (for example ``DataFrame.persist``) is applied to the shared
     aggregate so the marts built from it do not rescan the ledger.
     """
-    first, last = cal.month_bounds(as_of, lookback_days)
-    assign = F.col("assign_type")
-    scope = F.when(assign == C.OLD_CASE_ASSIGN_TYPE, "mtd").when(assign.isNotNull(), "new")
-    base = stage_ledger.where(
-        (F.col("p_month") >= first) & (F.col("p_month") <= last)
-        & (F.col("p_date") <= F.lit(cal.as_date(as_of)))
-        & F.col("case_type").isin(*C.S_MODULES, C.M2_BUCKET)
-    ).groupBy("p_month", F.dayofmonth("p_date").alias("day"), "case_type", scope.alias("scope")).agg(
+    base = stage_ledger.where(stage_window(as_of, lookback_days)).where(
+        F.col("case_type").isin(*C.S_MODULES, C.M2_BUCKET)
+    ).groupBy("p_month", F.dayofmonth("p_date").alias("day"), "case_type", case_scope().alias("scope")).agg(
         *[F.sum(c).alias(c) for c in STAGE_AMOUNTS]
     )
-    base = keep(base) if keep else base
+    return stage_marts_from(keep(base) if keep else base)
+
+
+def case_scope() -> Column:
+    """``mtd`` for old cases, ``new`` for others with an assign type, else null."""
+    assign = F.col("assign_type")
+    return F.when(assign == C.OLD_CASE_ASSIGN_TYPE, "mtd").when(assign.isNotNull(), "new")
 
+
+def stage_marts_from(base: DataFrame, by=()) -> dict[str, DataFrame]:
+    """The S-module and M2 marts from amounts by month, day, case type and scope, apart for each value of ``by``."""
     def mart(cond):
-        return base.where(cond).groupBy("p_month", "day", "case_type").agg(
+        return base.where(cond).groupBy(*by, "p_month", "day", "case_type").agg(
             *[F.sum(c).cast(AMOUNT_SUM).alias(c) for c in STAGE_AMOUNTS]
         )
 
@@ -129,12 +134,8 @@ def m6_class_all(
     Reads an aging ledger (one row per day and maximum days overdue) with the
     stage ledger's amounts; same month window as the stage marts.
     """
-    first, last = cal.month_bounds(as_of, lookback_days)
     rows = aging_ledger.where(
-        (F.col("p_month") >= first) & (F.col("p_month") <= last)
-        & (F.col("p_date") <= F.lit(cal.as_date(as_of)))
-        & F.col("installment_max_overdue_days").between(lo, hi)
-    )
+        stage_window(as_of, lookback_days) & F.col("installment_max_overdue_days").between(lo, hi))
     return rows.groupBy("p_month", F.dayofmonth("p_date").alias("day")).agg(
         *[F.sum(c).alias(c) for c in STAGE_AMOUNTS]
     )
@@ -176,12 +177,11 @@ BILLING_MEASURES = (
 )
 
 
-def _billing_window(billing_cohorts: DataFrame, as_of, lookback_days: int, floor) -> DataFrame:
+def billing_window(as_of=C.REPORT_DATE, lookback_days: int = C.BILLING_LOOKBACK_DAYS, floor=C.BILLING_FLOOR) -> Column:
+    """Billing dates from the later of ``floor`` and ``T-lookback_days`` to ``T-1``."""
     t = cal.as_date(as_of)
     start = max(cal.as_date(floor), cal.days_before(t, lookback_days))
-    return billing_cohorts.where(
-        (F.col("billing_date") >= F.lit(start)) & (F.col("billing_date") <= F.lit(cal.days_before(t, 1)))
-    )
+    return (F.col("billing_date") >= F.lit(start)) & (F.col("billing_date") <= F.lit(cal.days_before(t, 1)))
 
 
 def m0_billing(
@@ -193,7 +193,7 @@ def m0_billing(
     Dates run from the later of ``floor`` and ``T-lookback_days`` to ``T-1``;
     bills not yet due are out.  Every user indicator counts.
     """
-    rows = _billing_window(billing_cohorts, as_of, lookback_days, floor)
+    rows = billing_cohorts.where(billing_window(as_of, lookback_days, floor))
     return rows.groupBy("billing_date").agg(*[F.sum(c).alias(c) for c in BILLING_MEASURES])
 
 
@@ -202,7 +202,7 @@ def m0_billing_grouped(
     lookback_days: int = C.BILLING_LOOKBACK_DAYS, floor=C.BILLING_FLOOR,
 ) -> DataFrame:
     """``m0_billing`` split by the merged-order indicator (0 or 1 only)."""
-    rows = _billing_window(billing_cohorts, as_of, lookback_days, floor).where(
+    rows = billing_cohorts.where(billing_window(as_of, lookback_days, floor)).where(
         F.col("c_billing_user_overdue_ind").isin(0, 1)
     )
     return rows.groupBy("billing_date", "c_billing_user_overdue_ind").agg(
@@ -215,7 +215,7 @@ def billing_marts(
     lookback_days: int = C.BILLING_LOOKBACK_DAYS, floor=C.BILLING_FLOOR, keep=None,
 ) -> dict[str, DataFrame]:
     """Both billing marts from one aggregate by (billing date, indicator)."""
-    base = _billing_window(billing_cohorts, as_of, lookback_days, floor).groupBy(
+    base = billing_cohorts.where(billing_window(as_of, lookback_days, floor)).groupBy(
         "billing_date", "c_billing_user_overdue_ind"
     ).agg(*[F.sum(c).alias(c) for c in BILLING_MEASURES])
     base = keep(base) if keep else base
@@ -250,6 +250,11 @@ def agency_months(as_of=C.REPORT_DATE, lookback_days: int | None = None) -> tupl
     return cal.month_text(earlier, compact=True), cal.month_text(latest, compact=True)
 
 
+def agency_window(as_of=C.REPORT_DATE, lookback_days: int | None = None) -> Column:
+    """Agency rows of the two months compared, dated ``T`` or earlier."""
+    return F.col("mth").isin(*agency_months(as_of, lookback_days)) & (F.col("date") <= F.lit(cal.as_date(as_of)))
+
+
 def agency_daily(
     agency_ledger: DataFrame, as_of=C.REPORT_DATE, lookback_days: int | None = None
 ) -> DataFrame:
@@ -258,11 +263,7 @@ def agency_daily(
     Covers the previous and current month; null types and agencies form their
     own groups and names compare exactly.
     """
-    months = agency_months(as_of, lookback_days)
-    rows = agency_ledger.where(
-        F.col("mth").isin(*months) & (F.col("date") <= F.lit(cal.as_date(as_of)))
-    )
-    return rows.groupBy(
+    return agency_ledger.where(agency_window(as_of, lookback_days)).groupBy(
         "mth", F.dayofmonth("date").alias("dt"), "case_type", "collector_ins"
     ).agg(F.sum("repaid_principal").alias("repaid_principal"),
           F.sum("mtd_daily_assign_amt").alias("mtd_daily_assign_amt"))
@@ -279,25 +280,23 @@ WORKTIME_CHANNELS = {
 }
 
 
-def _eligible_worktime_rows(collector_days: DataFrame, as_of, lookback_days: int, min_minutes: float) -> DataFrame:
+def worktime_window(as_of=C.REPORT_DATE, lookback_days: int = C.WORKTIME_LOOKBACK_DAYS) -> Column:
+    """Collector days from the start of the month of ``T-lookback_days`` to ``T``."""
     t = cal.as_date(as_of)
     start = cal.add_months(cal.days_before(t, lookback_days), 0)
-    return collector_days.where(
-        (F.col("p_date") >= F.lit(start)) & (F.col("p_date") <= F.lit(t))
-        & cls.eligible_collector_day(min_minutes)
-    )
+    return (F.col("p_date") >= F.lit(start)) & (F.col("p_date") <= F.lit(t))
 
 
 WORKTIME_KEYS = ("area_type", "area_ranking_type", "p_month", "scope_x")
 
 
-def _with_previous_month(daily: DataFrame, as_of) -> DataFrame:
+def _with_previous_month(daily: DataFrame, as_of: Column, by) -> DataFrame:
     """Add the same slot's value in the previous month present, and the change
     for the month of ``T-1`` only."""
-    current = cal.month_text(cal.days_before(as_of, 1))
-    w = Window.partitionBy("area_type", "area_ranking_type", "scope_x").orderBy("p_month")
+    current = cal.month_of(F.date_sub(as_of, 1))
+    w = Window.partitionBy(*by, "area_type", "area_ranking_type", "scope_x").orderBy("p_month")
     last = F.lag("avg_eff_worktime").over(w)
-    return daily.select(*WORKTIME_KEYS, "avg_eff_worktime", last.alias("last_avg_eff_worktime")).withColumn(
+    return daily.select(*by, *WORKTIME_KEYS, "avg_eff_worktime", last.alias("last_avg_eff_worktime")).withColumn(
         "diff_avg_eff_worktime",
         F.when(F.col("p_month") == current, F.col("avg_eff_worktime") - F.col("last_avg_eff_worktime")),
     )
@@ -312,16 +311,27 @@ def worktime_marts(
     One grouping computes the sum and count of every channel's minutes, so
     the three marts share a single scan and shuffle of ``collector_days``.
     """
-    rows = _eligible_worktime_rows(collector_days, as_of, lookback_days, min_minutes)
-    groups = rows.groupBy(
-        "area_type", "area_ranking_type", cal.month_of(F.col("p_date")).alias("p_month"),
-        cal.comparable_day(F.col("p_date")).alias("scope_x"),
-    ).agg(*[agg for ch in channels for agg in (
-        F.sum(WORKTIME_CHANNELS[ch]()).alias(f"s_{ch}"), F.count(WORKTIME_CHANNELS[ch]()).alias(f"n_{ch}"))])
-    groups = keep(groups) if keep else groups
+    rows = collector_days.where(worktime_window(as_of, lookback_days) & cls.eligible_collector_day(min_minutes))
+    groups = rows.groupBy(*worktime_slots()).agg(*worktime_sums(channels))
+    return worktime_marts_from(keep(groups) if keep else groups, F.lit(cal.as_date(as_of)), channels=channels)
+
+
+def worktime_slots() -> list[Column]:
+    """What a collector day is grouped by: area, queue, month and comparable day."""
+    return [F.col("area_type"), F.col("area_ranking_type"), cal.month_of(F.col("p_date")).alias("p_month"),
+            cal.comparable_day(F.col("p_date")).alias("scope_x")]
+
+
+def worktime_sums(channels=tuple(WORKTIME_CHANNELS)) -> list[Column]:
+    return [agg for ch in channels for agg in (
+        F.sum(WORKTIME_CHANNELS[ch]()).alias(f"s_{ch}"), F.count(WORKTIME_CHANNELS[ch]()).alias(f"n_{ch}"))]
+
+
+def worktime_marts_from(groups: DataFrame, as_of: Column, by=(), channels=tuple(WORKTIME_CHANNELS)) -> dict[str, DataFrame]:
+    """The work-time marts from minutes by slot, apart for each value of ``by``."""
     return {
         f"worktime_{ch}": _with_previous_month(
-            groups.select(*WORKTIME_KEYS, ratio(f"s_{ch}", f"n_{ch}").alias("avg_eff_worktime")), as_of)
+            groups.select(*by, *WORKTIME_KEYS, ratio(f"s_{ch}", f"n_{ch}").alias("avg_eff_worktime")), as_of, by)
         for ch in channels
     }
 
@@ -443,43 +453,47 @@ def full_call(
     of the previous week present for that type (``lag_``) and the change
     (``_dif``).  All 36 window columns share one window specification.
     """
+    rows = call_productivity.where(recent("dt", as_of, lookback_days) & call_effort_scope())
+    return full_call_from(rows.select(
+        "dt", F.concat(F.col("case_type"), F.lit("-"), F.col("rank_type")).alias("case_type"),
+        *CALL_EFFORT_SUMS, *CALL_EFFORT_HIDDEN_SUMS), week_year=week_year)
+
+
+def recent(day: str, as_of, lookback_days: int) -> Column:
+    """Days from ``T-lookback_days`` to ``T``."""
     t = cal.as_date(as_of)
-    rows = call_productivity.where(
-        (F.col("dt") >= F.lit(cal.days_before(t, lookback_days))) & (F.col("dt") <= F.lit(t))
-        & (F.col("is_red_day") == "0")
-        & F.col("rank_type").isNotNull() & (F.col("rank_type") != "other")
-        & F.col("collector_type").isin(*C.CALL_EFFORT_COLLECTOR_TYPES)
-        & (F.col("is_completed_t0") == C.CALL_EFFORT_SETTLEMENT)
-    )
+    return (F.col(day) >= F.lit(cal.days_before(t, lookback_days))) & (F.col(day) <= F.lit(t))
+
+
+def call_effort_scope() -> Column:
+    """Call-effort rows that count: working days, ranked queues, own collectors and unsettled cases."""
+    return ((F.col("is_red_day") == "0")
+            & F.col("rank_type").isNotNull() & (F.col("rank_type") != "other")
+            & F.col("collector_type").isin(*C.CALL_EFFORT_COLLECTOR_TYPES)
+            & (F.col("is_completed_t0") == C.CALL_EFFORT_SETTLEMENT))
+
+
+def full_call_from(rows: DataFrame, by=(), week_year: str = "iso") -> DataFrame:
+    """``full_call`` from counters by day and ranked case type, apart for each value of ``by``."""
     weekly = rows.groupBy(
-        cal.week_year(F.col("dt"), week_year).alias("year"),
-        cal.iso_week(F.col("dt")).alias("weeknum"),
-        F.concat(F.col("case_type"), F.lit("-"), F.col("rank_type")).alias("case_type"),
+        *by, cal.week_year(F.col("dt"), week_year).alias("year"), cal.iso_week(F.col("dt")).alias("weeknum"), "case_type",
     ).agg(*[F.sum(c).alias(c) for c in CALL_EFFORT_SUMS + CALL_EFFORT_HIDDEN_SUMS])
     with_ratios = weekly.select(
-        "year", "weeknum", "case_type", *CALL_EFFORT_SUMS,
+        *by, "year", "weeknum", "case_type", *CALL_EFFORT_SUMS,
         *[ratio(n, d).alias(name) for name, (n, d) in CALL_EFFORT_RATIOS.items()],
     )
-    w = Window.partitionBy("case_type").orderBy("year", "weeknum")
+    w = Window.partitionBy(*by, "case_type").orderBy("year", "weeknum")
     cols = []
     for name in CALL_EFFORT_RATIOS:
         lag = F.lag(name).over(w)
         cols += [F.col(name), lag.alias(f"lag_{name}"), (F.col(name) - lag).alias(f"{name}_dif")]
-    return with_ratios.select("year", "weeknum", "case_type", *CALL_EFFORT_SUMS, *cols)
+    return with_ratios.select(*by, "year", "weeknum", "case_type", *CALL_EFFORT_SUMS, *cols)
 
 
 # --------------------------------------------------------------------------
 # Call log
 # --------------------------------------------------------------------------
 
-def _recent_calls(call_log: DataFrame, as_of, lookback_days: int) -> DataFrame:
-    t = cal.as_date(as_of)
-    return call_log.where(
-        (F.col("created_date") >= F.lit(cal.days_before(t, lookback_days)))
-        & (F.col("created_date") <= F.lit(t))
-    )
-
-
 def _reached() -> Column:
     """Whether someone was reached: connected, not transferred, with an outcome other than voicemail."""
     comment = F.col("collector_comment")
@@ -525,18 +539,27 @@ def connect_rate(
     very busy case does not skew any task: partial aggregation collapses it
     map-side.
     """
-    rows = _recent_calls(call_log, as_of, lookback_days).where(cls.call_scope() == "in_scope")
-    connected = _reached()
-    weekly = rows.groupBy(
-        cal.week_year(F.col("created_date"), week_year).alias("year"),
-        cal.iso_week(F.col("created_date")).alias("week_num"),
-        cls.call_type(F.col("call_type_code")).alias("call_type"),
+    return connect_rate_from(daily_calls(call_log.where(recent("created_date", as_of, lookback_days))), week_year=week_year)
+
+
+def daily_calls(call_log: DataFrame) -> DataFrame:
+    """In-scope and connected calls by day and call type."""
+    return call_log.where(cls.call_scope() == "in_scope").groupBy(
+        "created_date", cls.call_type(F.col("call_type_code")).alias("call_type")
     ).agg(
         F.count("policy_call_id").alias("call_cnt"),
-        F.count(F.when(connected, F.col("policy_call_id"))).alias("connected_cnt"),
+        F.count(F.when(_reached(), F.col("policy_call_id"))).alias("connected_cnt"),
     )
+
+
+def connect_rate_from(daily: DataFrame, by=(), week_year: str = "iso") -> DataFrame:
+    """``connect_rate`` from calls by day and type, apart for each value of ``by``."""
+    weekly = daily.groupBy(
+        *by, cal.week_year(F.col("created_date"), week_year).alias("year"),
+        cal.iso_week(F.col("created_date")).alias("week_num"), "call_type",
+    ).agg(F.sum("call_cnt").alias("call_cnt"), F.sum("connected_cnt").alias("connected_cnt"))
     return weekly.select(
-        "year", "week_num", "call_type", ratio("connected_cnt", "call_cnt").alias("connect_rate"), "call_cnt"
+        *by, "year", "week_num", "call_type", ratio("connected_cnt", "call_cnt").alias("connect_rate"), "call_cnt"
     )
 
 
@@ -545,7 +568,7 @@ def call_scope_breakdown(
 ) -> DataFrame:
     """Weekly calls per quality-scope class: how many calls each anomaly rule
     removes from the connect-rate analysis."""
-    rows = _recent_calls(call_log, as_of, lookback_days)
+    rows = call_log.where(recent("created_date", as_of, lookback_days))
     return rows.groupBy(
         cal.week_year(F.col("created_date"), week_year).alias("year"),
         cal.iso_week(F.col("created_date")).alias("week_num"),

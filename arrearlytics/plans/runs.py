@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import product
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from arrearlytics import config as C
 from arrearlytics.functions import calendar as cal
 from arrearlytics.functions import ordering as order
 from arrearlytics.functions.calendar import parse_day
-from arrearlytics.plans import agencies, cohorts, kpis, marts, quality, recovery, trends, workforce
+from arrearlytics.plans import agencies, backfill, cohorts, kpis, marts, quality, recovery, trends, workforce
 from arrearlytics.sources import extracts, sinks
 from arrearlytics.sources.tables import SCHEMAS
 
@@ -105,6 +106,44 @@ def extract_marts(spark: SparkSession, src: dict[str, DataFrame], root: str, as_
     return manifest.select(MANIFEST_COLUMNS)
 
 
+def extract_dates(spark: SparkSession, src: dict[str, DataFrame], root: str, dates: list, parallel: int = 4) -> None:
+    """Build, write and record every mart for all ``dates``, reading each source once (see ``backfill``).
+
+    ``src`` has the aging ledger too; its mart is written beside the others.
+    """
+    finished = sinks.finished_runs(spark, root)
+    folders = {t: sinks.free_folder(finished, t) for t in dates}
+    kept = _Kept()
+    counts: dict = {t: {} for t in dates}
+    try:
+        built = backfill.marts_of_dates(src, dates, kept)
+        kept.fill(parallel)
+
+        def one(item: tuple[str, str]) -> tuple[str, dict]:
+            folder, name = item
+            own = [t for t in dates if folders[t] == folder]
+            return name, sinks.write_dates(built[name], sinks.dataset_path(root, folder, name), own)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for name, rows in pool.map(one, product(sorted(set(folders.values())), built)):
+                for t, n in rows.items():
+                    counts[t][name] = n
+    finally:
+        kept.release()
+    for t in dates:
+        sinks.write_manifest(spark, root, t, {n: counts[t][n] for n in MART_NAMES}, C.MART_SOURCES, folders[t])
+
+
+def backfill_reports(spark: SparkSession, root: str, dates: list, path: str, parallel: int = 4) -> None:
+    """Write the headline report of each of ``dates``, whose marts have been extracted together, to ``path``."""
+    def one(t) -> None:
+        m = read_marts(spark, root, t, REPORT_MARTS)
+        sinks.write_dataset(report_kpis(spark, m, t, m["m6_class_all"]), path, t)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(one, dates))
+
+
 def read_marts(spark: SparkSession, root: str, as_of, names=MART_NAMES) -> dict[str, DataFrame]:
     """The marts of the last finished run for ``as_of``, without the partition column."""
     finished = sinks.finished_runs(spark, root)

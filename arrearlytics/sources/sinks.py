@@ -80,6 +80,21 @@ def write_dataset(df: DataFrame, path: str, as_of) -> int:
     return rows
 
 
+def write_dates(df: DataFrame, path: str, dates) -> dict[_dt.date, int]:
+    """Write the rows of ``dates`` by their column ``as_of``, each date as its partition, like ``write_dataset``.
+
+    Returns the number of rows of each date.
+    """
+    obs = Observation()
+    counts = [F.count_if(F.col("as_of") == F.lit(d)).alias(d.isoformat()) for d in dates]
+    (df.where(F.col("as_of").isin(*dates)).observe(obs, *counts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
+    rows = {d: int(obs.get[d.isoformat()]) for d in dates}
+    for d in (d for d, n in rows.items() if not n):
+        df.drop("as_of").limit(0).write.mode("overwrite").parquet(partition_path(path, d))
+    return rows
+
+
 def partition_path(path: str, as_of) -> str:
     """The folder holding one as-of date of a dataset."""
     return os.path.join(path, f"as_of={as_date(as_of).isoformat()}")

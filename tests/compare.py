@@ -76,10 +76,19 @@ def same_value(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
 def assert_same_rows(spark_df, con, sql):
     cols, expected = rows_of_duckdb(con, sql)
     assert spark_df.columns == cols, f"columns differ: {spark_df.columns} vs {cols}"
-    got = rows_of_spark(spark_df)
-    assert len(got) == len(expected), f"row count {len(got)} vs {len(expected)}"
+    assert_same(cols, rows_of_spark(spark_df), expected)
+
+
+def assert_same_frames(one, other, what=""):
+    """Two Spark results with the same columns have the same rows in any order."""
+    assert one.columns == other.columns, what
+    assert_same(one.columns, rows_of_spark(one), rows_of_spark(other), what)
+
+
+def assert_same(cols, got, expected, what=""):
+    assert len(got) == len(expected), f"{what} row count {len(got)} vs {len(expected)}"
     got.sort(key=_key)
     expected.sort(key=_key)
     for g, e in zip(got, expected):
         for c, a, b in zip(cols, g, e):
-            assert same_value(a, b), f"{c}: {a!r} vs {b!r}\n spark {g}\n sql   {e}"
+            assert same_value(a, b), f"{what} {c}: {a!r} vs {b!r}\n got      {g}\n expected {e}"
