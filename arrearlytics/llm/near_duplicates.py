@@ -2,11 +2,12 @@
 
 Documents with equal sets of shingles form one class first, so copies cost one
 row each.  Bands of the classes' min-hashes put similar classes into common
-buckets.  A bucket never emits all its pairs: its members are compared with
-its most central one, then with a few pivots, which joins most of them.  Last,
-those still outside their bucket's largest component are compared with every
-member of another component, so that no link of theirs is lost.  Signatures
-rule candidates out, full shingle sets confirm links.
+buckets.  Signatures rule candidates out, full shingle sets confirm links.
+
+A bucket never emits all its pairs.  Its members are compared with its most
+central one, which joins most of them.  The few that are then still outside
+their centre's component are compared with every other member, once for each
+centre rather than in every band, so that no link of theirs is lost.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ SLACK = 6
 #: Bits of a set's parity sketch, in which each shingle flips one bit. Two sets differ in
 #: at least as many shingles as their sketches do in bits, so a sketch never rules out a link.
 PARITY_BITS = 1024
-#: Buckets up to this size compare all members that are still apart; larger ones use as many pivots at a time.
-PIVOTS = 4
+#: Buckets up to this size compare all members.
+FEW = 4
+#: Members of one centre that a task compares with those outside its component.
+SHARE = 2000
 #: Shingles, of eight bytes each, of all sets together that may be broadcast; beyond it, joins shuffle.
 BROADCAST_SHINGLES = 4_000_000
 
@@ -69,19 +72,15 @@ def find_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     signed = stored(read.mapInArrow(_signer(shingle), _SIGNED))
     classes = signed.where("n_shingles > 0").groupBy("class").agg(
         F.min(F.struct("text_key", "bands", "signature")).alias("one")).select("class", "one.*")
-    members = _shared_buckets(classes)
-    sets = _full_sets(read, stored(members.select("class", "text_key").distinct()), shingle)
+    signatures = classes.select("class", "signature")
+    buckets = _shared_buckets(classes)
+    spokes = _spokes(buckets)
     limit = _distance_limit(similarity)
-
-    roots = connected_components(_confirm(_pairs_with_centre(members, limit), sets, percent))
-    trial = 0
-    while True:
-        more = _confirm(_pairs_apart(members, roots, limit, trial), sets, percent)
-        if more.isEmpty():
-            break
-        trial += 1
-        roots = connected_components(roots.toDF("a", "b").unionByName(more))
-    rest = _confirm(_pairs_of_outsiders(members, roots, sets, limit, percent), sets, percent)
+    pairs = stored(_alike(_pairs_of_few(buckets).unionByName(spokes.toDF("a", "b")).distinct(), signatures, limit))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).unionByName(spokes.select("class")).distinct()
+    sets = _full_sets(read, stored(wanted.join(classes.select("class", "text_key"), "class")), shingle)
+    roots = connected_components(_confirm(pairs, sets, percent))
+    rest = _confirm(_pairs_of_outsiders(spokes, roots, signatures, sets, limit, percent), sets, percent)
     if not rest.isEmpty():
         roots = connected_components(roots.toDF("a", "b").unionByName(rest))
     return _label(signed, roots)
@@ -173,78 +172,66 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
     """Each class with the bands, and their numbers of classes, that it shares with others."""
     banded = classes.select("class", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return stored(banded.join(sizes, "band").join(classes.select("class", "text_key", "signature"), "class"))
+    return stored(banded.join(sizes, "band"))
 
 
-def _pairs_with_centre(members: DataFrame, limit: float) -> DataFrame:
-    """Each class with the most central one of each of its buckets: that which shares buckets with most others."""
-    central = members.groupBy("class").agg(F.sum("size").alias("centrality"))
-    centres = members.join(central, "class").groupBy("band").agg(
-        F.max(F.struct("centrality", "class", "signature")).alias("centre")).select(
-        "band", F.col("centre.class").alias("b"), F.col("centre.signature").alias("other_signature"))
-    near = (F.col("class") != F.col("b")) & (_distance("signature", "other_signature") <= limit)
-    return members.join(centres, "band").where(near).select(F.col("class").alias("a"), "b").distinct()
+def _pairs_of_few(buckets: DataFrame) -> DataFrame:
+    """All pairs of small buckets."""
+    few = buckets.where(F.col("size") <= FEW)
+    return few.join(few.select("band", F.col("class").alias("b")), "band").where("class < b").select(F.col("class").alias("a"), "b")
 
 
-def _pairs_apart(members: DataFrame, roots: DataFrame, limit: float, trial: int) -> DataFrame:
-    """Pairs of classes that share a bucket but no component yet.
+def _spokes(buckets: DataFrame) -> DataFrame:
+    """The members of each large bucket with its centre: the class that shares buckets with most others."""
+    many = buckets.where(F.col("size") > FEW)
+    central = many.groupBy("class").agg(F.sum("size").alias("centrality"))
+    centres = many.join(central, "class").groupBy("band").agg(
+        F.max(F.struct("centrality", "class"))["class"].alias("centre"))
+    return stored(many.join(centres, "band").where("class <> centre").select("class", "centre").distinct())
 
-    The first trial takes all such pairs of small buckets.  In larger ones,
-    each trial compares every member with a few pivots, which differ from
-    bucket to bucket and from trial to trial.
-    """
-    rooted = members.join(roots, members["class"] == roots["node"], "left").select(
-        "band", "size", "class", "signature", F.coalesce("root", "class").alias("root"))
-    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    apart = stored(rooted.join(split.select("band"), "band"))
-    other = [F.col(c).alias(f"other_{c}") for c in ("class", "signature", "root")]
-    near = (F.col("root") != F.col("other_root")) & (_distance("signature", "other_signature") <= limit)
-
-    many = apart.where(F.col("size") > PIVOTS)
-    turn = F.xxhash64("class", "band", F.lit(trial))
-    pivots = many.groupBy("band", F.pmod(turn, F.lit(PIVOTS)).alias("seat")).agg(
-        F.min(F.struct(turn, "class", "signature", "root")).alias("pivot")).select(
-        "band", "seat", "pivot.*").select("band", "seat", *other)
-    # A class joins a component by one link, so it tries the nearest of the pivots in each seat.
-    nearest = many.join(pivots, "band").where(near).groupBy("class", "seat").agg(
-        F.min(F.struct(_distance("signature", "other_signature"), "other_class")).alias("nearest"))
-    pairs = nearest.select("class", "nearest.other_class")
-    if trial == 0:
-        few = apart.where(F.col("size") <= PIVOTS)
-        pairs = pairs.unionByName(few.join(few.select("band", *other), "band").where(
-            near & (F.col("class") < F.col("other_class"))).select("class", "other_class"))
-    return pairs.select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct()
-
-
-def _pairs_of_outsiders(members: DataFrame, roots: DataFrame, sets: DataFrame, limit: float,
+
+def _alike(pairs: DataFrame, signatures: DataFrame, limit: float) -> DataFrame:
+    """The pairs whose signatures don't rule out a link."""
+    for end in "ab":
+        pairs = pairs.join(signatures.select(F.col("class").alias(end), F.col("signature").alias(f"signature_{end}")), end)
+    return pairs.where(_distance("signature_a", "signature_b") <= limit).select("a", "b")
+
+
+def _pairs_of_outsiders(spokes: DataFrame, roots: DataFrame, signatures: DataFrame, sets: DataFrame, limit: float,
                         percent: int) -> DataFrame:
-    """All pairs of classes that share a large bucket but no component, and may be linked.
+    """All pairs of classes that share a centre but no component, and may be linked.
 
-    One of each such pair is outside the bucket's largest component, so only
-    these few classes look for partners.  Many are a little too different from
-    all members of a large group; the parity sketches tell most of these apart
-    before a pair leaves the join.
+    One of each such pair is outside the centre's component, so only these few
+    look for partners.  Many are a little too different from all members of a
+    large group; the parity sketches tell most of these apart before a pair
+    leaves the join.  The members of a large group are dealt to several tasks.
     """
-    rooted = members.where(F.col("size") > PIVOTS).join(roots, F.col("class") == F.col("node"), "left").select(
-        "band", "class", "signature", F.coalesce("root", "class").alias("root"))
-    largest = rooted.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
-        F.max(F.struct("n", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    sketches = sets.select("class", F.size("shingles").alias("n"), "parity")
-    apart = stored(rooted.join(largest.drop("parts"), "band").join(sketches, "class"))
-    outside = apart.where("root <> largest").select(
-        "band", *[F.col(c).alias(f"other_{c}") for c in ("class", "signature", "root", "n", "parity")])
+    def root_of(column: str, name: str) -> DataFrame:
+        return roots.select(F.col("node").alias(column), F.col("root").alias(name))
+
+    rooted = stored(spokes.join(root_of("class", "root"), "class", "left").join(root_of("centre", "inner"), "centre", "left").select(
+        "class", "centre", F.coalesce("root", "class").alias("root"), F.coalesce("inner", "centre").alias("inner")))
+    groups = rooted.groupBy("centre").agg(
+        F.ceil(F.count(F.lit(1)) / SHARE).cast("int").alias("shares"), F.min("root").alias("low"),
+        F.max("root").alias("high")).where("low <> high").select("centre", "shares")
+    sketches = sets.select("class", F.size("shingles").alias("n"), "parity").join(signatures, "class")
+    apart = stored(rooted.join(groups, "centre").join(sketches, "class"))
+    outside = apart.where("root <> inner").select(
+        "centre", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
+        *[F.col(c).alias(f"other_{c}") for c in ("class", "signature", "root", "n", "parity")])
+    members = apart.withColumn("share", F.pmod(F.xxhash64("class"), "shares").cast("int"))
     # Sets of n and m shingles, d of them in one set only, have the similarity (n + m - d) / (n + m + d).
     differing = _distance("parity", "other_parity", PARITY_BITS)
     near = ((F.col("root") != F.col("other_root")) & (_distance("signature", "other_signature") <= limit)
             & ((100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("other_n"))))
     # Of two outsiders, one asks the other.
-    once = (F.col("root") == F.col("largest")) | (F.col("class") < F.col("other_class"))
-    return apart.join(outside, "band").where(near & once).select(
-        F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct()
+    once = (F.col("root") == F.col("inner")) | (F.col("class") < F.col("other_class"))
+    return stored(members.join(outside, ["centre", "share"]).where(near & once).select(
+        F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct())
 
 
 def _full_sets(read: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The full shingle set, and its parity sketch, of each class that shares a bucket."""
+    """The full shingle set, and its parity sketch, of each of the ``wanted`` classes."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
@@ -260,14 +247,15 @@ def _full_sets(read: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                   .dropDuplicates(["class"]))
 
 
+def _asked(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The full sets of these classes, marked for broadcast if they are small together."""
+    asked = stored(sets.select("class", "shingles").join(small(stored(classes.distinct())), "class", "left_semi"))
+    return F.broadcast(asked) if (asked.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES else asked
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have the similarity asked for."""
-    pairs = stored(pairs)
-    asked = small(stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()))
-    asked = stored(sets.select("class", "shingles").join(asked, "class", "left_semi"))
-    if (asked.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
-        asked = F.broadcast(asked)
-    both = pairs
+    both, asked = pairs, _asked(sets, pairs.select(F.explode(F.array("a", "b")).alias("class")))
     for end in "ab":
         both = both.join(asked.select(F.col("class").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
