@@ -19,6 +19,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REMEMBERED = 400_000
 #: Characters that are encoded at once where words can't be taken one by one.
 BLOCK = 1 << 18
+#: What the vocabulary takes for white space, and how many in a row are encoded apart.
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_RUN = re.compile(f"{_SPACE}{{10000,}}")
 _BETWEEN_WORDS = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
 
 
@@ -47,6 +50,9 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
+        # Takes a text as one word, without the search for words, which gives up on very long white space.
+        self._encode_word = tiktoken.Encoding("word", pat_str=r"(?s:.+)", mergeable_ranks=ranks,
+                                              special_tokens={}).encode_ordinary
         self._after_blank = _Words(lambda word: self._ids(" " + word))
         with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as vocabulary:
             added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
@@ -71,7 +77,13 @@ class Encoder:
         return array("I", self._encode(text)).tobytes()
 
     def _in_blocks(self, text: str) -> bytes:
-        return b"".join(map(self._ids, _blocks(text)))
+        ids, at = [], 0
+        for run in _LONG_RUN.finditer(text):
+            # The last of several blanks belongs to what follows.
+            end = run.end() - (run.end() < len(text))
+            ids += [*map(self._ids, _blocks(text[at:run.start()])), array("I", self._encode_word(text[run.start():end])).tobytes()]
+            at = end
+        return b"".join([*ids, *map(self._ids, _blocks(text[at:]))])
 
 
 class _SpaceBesideBlank(Exception):
