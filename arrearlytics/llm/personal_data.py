@@ -27,7 +27,8 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://([^\s/?#@:]+:[^\s/?#@]+)@")
-_ACCOUNT = re.compile(r"(?:\s*(?:number|no\.?|nr\.?|#))?\s*[:=#]?\s*"
+# Blanks are taken whole, or long runs of them would be divided in every possible way.
+_ACCOUNT = re.compile(r"(?:\s*+(?:number|no\.?|nr\.?|#))?\s*+[:=#]?\s*+"
                       r"([a-z]{0,4}[0-9][a-z0-9]*(?:[ -][a-z0-9]*[0-9][a-z0-9]*)*)", re.IGNORECASE | re.ASCII)
 #: Words that announce an account or identity number.
 CUES = ("account", "acct", "iban", "passport", "ssn")
@@ -84,7 +85,7 @@ def _ip(text: str, at: int, since: int) -> tuple[int, int, bool] | None:
     match = _IP.match(text, at)
     if not match:  # nor does any later digit of this run begin one
         return at, _RUN.match(text, at).end(), False
-    return (at, match.end(), all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in match[0].split(".")))
+    return (at, match.end(), all(len(p) < 4 and int(p or "0") < 256 for p in (part.lstrip("0") for part in match[0].split("."))))
 
 
 def _card(text: str, at: int, since: int) -> tuple[int, int, bool] | None:
