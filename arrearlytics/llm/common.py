@@ -56,7 +56,21 @@ def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
 
 def drop_rows(docs: DataFrame, flagged: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` without the rows whose id and text key (``doc_id``, ``text_key``) are in ``flagged``."""
-    flagged = flagged.select(F.col("doc_id").alias("_flagged_id"), F.col("text_key").alias("_flagged_key")).distinct()
-    flagged = stored(flagged)
-    same = docs[id_col].eqNullSafe(F.col("_flagged_id")) & (text_key(docs[text_col]) == F.col("_flagged_key"))
-    return docs.join(small(flagged), same, "left_anti")
+    flagged = small(stored(flagged.select("doc_id", "text_key").distinct()))
+    return docs.alias("docs").join(flagged.alias("found"), same_document(id_col, text_col), "left_anti")
+
+
+def same_document(id_col: str, text_col: str) -> Column:
+    """Joins documents, aliased ``docs``, with ``doc_id`` and ``text_key`` of ``found``, whatever columns they have."""
+    return (of_docs(id_col).eqNullSafe(F.col("found.doc_id"))
+            & (text_key(of_docs(text_col)) == F.col("found.text_key")))
+
+
+def of_docs(column: str) -> Column:
+    """A column of the table aliased ``docs``."""
+    return F.col(f"docs.`{column}`")
+
+
+def with_text(docs: DataFrame, joined: DataFrame, text_col: str, text: Column) -> DataFrame:
+    """The columns of ``docs``, which is part of ``joined``, with ``text`` as the new text."""
+    return joined.select(*[text.alias(c) if c == text_col else of_docs(c) for c in docs.columns])

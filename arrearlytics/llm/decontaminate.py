@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrearlytics.llm.common import alnum_words, drop_rows, text_key
+from arrearlytics.llm.common import alnum_words, drop_rows, of_docs, same_document, text_key, with_text
 
 WINDOW = 10
 #: Text of benchmark windows that one pass over the documents broadcasts.
@@ -68,20 +68,16 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id
     A removed word takes the separators after it along.  Other texts, and all
     other columns, stay as they are.
     """
-    found = (find_contamination(docs, benchmark, id_col=id_col, text_col=text_col, **options)
-             .where("n_hit > 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "spans")
-             .dropDuplicates(["_id", "_key"]).withColumnRenamed("spans", "_spans"))
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (text_key(docs[text_col]) == F.col("_key"))
+    found = find_contamination(docs, benchmark, id_col=id_col, text_col=text_col, **options).where("n_hit > 0").select(
+        "doc_id", "text_key", "spans").dropDuplicates(["doc_id", "text_key"])
+    joined = docs.alias("docs").join(found.alias("found"), same_document(id_col, text_col), "left")
     word = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
     apart = rf"[^0-9A-Za-z\x{{80}}-\x{{10FFFF}}]"
-    text = F.col(text_col)
+    text, spans = of_docs(text_col), F.col("found.spans")
     pieces = F.regexp_extract_all(text, F.lit(f"{word}+{apart}*"), F.lit(0))
-    kept = F.filter(pieces, lambda _, i: ~F.exists(
-        "_spans", lambda s: (s["start"] <= i) & (i < s["end"])))
+    kept = F.filter(pieces, lambda _, i: ~F.exists(spans, lambda s: (s["start"] <= i) & (i < s["end"])))
     cleaned = F.concat(F.regexp_extract(text, f"^{apart}*", 0), F.array_join(kept, ""))
-    return (docs.join(found, same, "left")
-            .withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(cleaned))
-            .select(*docs.columns))
+    return with_text(docs, joined, text_col, F.when(spans.isNull(), text).otherwise(cleaned))
 
 
 def _windows(benchmark: DataFrame, item_col: str, text_col: str, window: int) -> DataFrame:

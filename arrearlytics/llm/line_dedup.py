@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrearlytics.llm.common import small, stored, text_key
+from arrearlytics.llm.common import of_docs, same_document, small, stored, text_key, with_text
 from arrearlytics.llm.hashing import mix, sequence_powers, word_hashes
 
 #: Shorter lines only match when they are equal: a single word, such as a name or a year, often makes them differ in
@@ -75,14 +75,11 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     Other columns stay as they are.
     """
     found = find_repeated_lines(docs, id_col=id_col, text_col=text_col, **options).where(F.size("repeated") > 0)
-    marked = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                          F.col("repeated").alias("_repeated"), (F.size("repeated") == F.col("n_lines")).alias("_empty"))
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (text_key(docs[text_col]) == F.col("_key"))
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.array_contains("_repeated", i))
-    return (docs.join(marked, same, "left").where("_empty IS NULL OR NOT _empty")
-            .withColumn(text_col, F.when(F.col("_id").isNull() & F.col("_repeated").isNull(), F.col(text_col))
-                        .otherwise(F.array_join(kept, "\n")))
-            .select(*docs.columns))
+    joined = docs.alias("docs").join(found.alias("found"), same_document(id_col, text_col), "left")
+    repeated, text = F.col("found.repeated"), of_docs(text_col)
+    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(repeated, i))
+    left = joined.where(repeated.isNull() | (F.size(repeated) < F.col("found.n_lines")))
+    return with_text(docs, left, text_col, F.when(repeated.isNull(), text).otherwise(F.array_join(kept, "\n")))
 
 
 def one_word_apart(a: list[str], b: list[str]) -> bool:

@@ -63,8 +63,8 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     chosen = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(sample_rows))
-    texts = docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id")).select(
-        F.col("_id").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), "label")
+    read = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    texts = read.join(F.broadcast(chosen), F.col("id") == F.col("_id")).select("id", "text", "label")
     texts = texts.groupBy("id").agg(F.min(F.struct(F.xxhash64("text").alias("key"), "text", "label")).alias("one")).select(
         "id", "one.text", "one.label")
 

@@ -1,8 +1,10 @@
 """The corpus operators against brute-force versions, on small made-up documents with odd rows among them."""
 
+import os
 import random
 import re
 import zlib
+from array import array
 from collections import Counter
 
 import numpy as np
@@ -12,7 +14,8 @@ from tokenizers import Tokenizer
 from arrearlytics.llm import components, decontaminate, licenses, line_dedup, near_duplicates, packing, personal_data
 from arrearlytics.llm import quality_classifier, quality_rules, sharding, token_counts, tokens
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, class string, words string, hash string"
+SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, class string, words string, hash string, "
+          "_id string, _key string, label string, found string")
 BLANK = r"[^\x20\x09-\x0D]+"
 
 
@@ -34,7 +37,7 @@ def made_up():
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(i, t, None, f"s{i % 3}" if i % 7 else None, None, "c", "w", "h") for i, t in enumerate(made_up())]
+    rows = [(i, t, None, f"s{i % 3}" if i % 7 else None, None, "c", "w", "h", "i", "k", "l", "f") for i, t in enumerate(made_up())]
     return spark.createDataFrame(rows, SCHEMA).repartition(4)
 
 
@@ -369,9 +372,46 @@ OPERATORS = {
 }
 
 
+def classify(docs):
+    labels = docs.sparkSession.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    return quality_classifier.score_quality(docs, quality_classifier.train(docs, labels))
+
+
+OPERATORS["quality"] = classify
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_and_empty_tables(odd, name):
     rows = OPERATORS[name](odd).count()
-    if name in ("near", "rules", "shards", "personal", "benchmark"):
+    if name in ("near", "rules", "shards", "personal", "benchmark", "quality"):
         assert rows == odd.count()
     assert OPERATORS[name](odd.limit(0)).count() == 0
+
+
+def test_long_runs_keep_their_ids():
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
+    own = tokens.encoder(tokens.ranks_path())
+    for run in (" ", "\n", "\t \n", "\u3000", "\x1f", "\r\n "):
+        for text in (f"{run * 30_000}", f"a{run * 30_000}b", f"a {run * 30_000} !", f"x{run * 9_999}\n{run * 20_000}1{run * 15_000}"):
+            assert array("I", own.ids(text)).tolist() == encode(text, add_special_tokens=False).ids, (run, len(text))
+    for run in (" ", "\n", "a", "1", "!", "é"):  # longer ones take the other encoder too long
+        assert len(own.ids(f"a{run * 1_000_000} b")) > 0
+
+
+def test_personal_data_in_long_runs():
+    for run in ("0", " ", "1", "+", "@", "a", "- ", "1.", "://", "account "):
+        personal_data.find_spans(f"account {run * (1_000_000 // len(run))} 1.1.1.1")
+    assert personal_data.find_spans("0" * 5000 + "1.1.1.1 ") == [("ip", 0, 5007)]
+    text = "account" + " " * 100_000 + "number : 12345678"
+    assert [text[a:b] for _, a, b in personal_data.find_spans(text)] == ["12345678"]
+
+
+def test_near_copies_of_a_large_group_meet_once(spark):
+    """Copies of one text, each with some words changed: every link is found, and few candidates are emitted."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = [" ".join(f"x{rng.randrange(200)}" if rng.random() < .001 * (i % 90) else w for w in base) for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = {i: set(zip(t.split(), t.split()[1:], strict=False)) for i, t in enumerate(texts)}
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.find_near_duplicates(docs, shingle=2).collect()}
+    assert found == linked(sets, 80) and len(set(found.values())) > 5
