@@ -244,6 +244,12 @@ def caseload_breakdown(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) ->
     return workforce.caseload_breakdown(stock, workforce.caseload_rollup(stock), as_of)
 
 
+def stage_scorecard(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Recovery, caseload, work time and call effort per S module over three months."""
+    tables = ("stage_ledger", "case_stock_days", "collector_days", "call_productivity")
+    return workforce.stage_scorecard(*[_src(spark, folder, n) for n in tables], as_of)
+
+
 # ---- call and dialler trends ----------------------------------------------
 
 def call_productivity_trend(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
@@ -531,7 +537,9 @@ def weekly_report_refresh(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
     """
     root, manifest, written = _extracted(spark, folder, as_of, output, again=True)
     quality.require_complete(quality.dataset_completeness(manifest, runs.MART_NAMES))
-    status = runs.validate(spark, written, root, as_of, present=manifest)
+    written["m6_class_all"] = _kept(marts.m6_class_all(_aging(spark, folder, aging), as_of))
+    names = [*runs.MART_NAMES, "m6_class_all"]
+    status = runs.validate(spark, written, root, as_of, names=names)
     gate = status.agg(F.max("status")).first()[0]
     steps = [
         manifest.select(F.lit("extract").alias("step"), "dataset", "row_count",
@@ -542,9 +550,8 @@ def weekly_report_refresh(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
     ]
     if gate == 0 or force_publish:
         counts = runs.write_charts(written, root, as_of)
-        m6 = marts.m6_class_all(_aging(spark, folder, aging), as_of)
         counts["kpi_report"] = sinks.write_dataset(
-            runs.report_kpis(spark, written, as_of, m6), sinks.dataset_path(root, "report", "kpi_report"), as_of)
+            runs.report_kpis(spark, written, as_of, written["m6_class_all"]), sinks.dataset_path(root, "report", "kpi_report"), as_of)
         steps.append(runs.counts_frame(spark, "publish", counts, "x").select(
             "step", "dataset", "row_count", F.lit("written").alias("status")))
     else:

@@ -366,6 +366,14 @@ def worktime_wa(collector_days: DataFrame, as_of=C.REPORT_DATE) -> DataFrame:
 # Caseload
 # --------------------------------------------------------------------------
 
+def case_stock_scope() -> Column:
+    """Caseload rows that count: collection queues of S modules on working days, with a known staffing mode."""
+    return ((F.col("area_type") == C.COLLECTION_QUEUE_AREA)
+            & (F.col("is_red_day") == "0")
+            & cls.contains_any(F.col("case_group_type"), C.S_MODULES)
+            & (cls.staffing_mode(F.col("collector_type"), F.col("collector_name")) != "other"))
+
+
 def case_stock(
     case_stock_days: DataFrame, as_of=C.REPORT_DATE, lookback_days: int = C.STAGE_LOOKBACK_DAYS
 ) -> DataFrame:
@@ -382,15 +390,12 @@ def case_stock(
     rows = case_stock_days.where(
         # the plain text bounds are implied by the month bounds and reach the scan
         (F.col("dt") >= first) & (F.col("dt") < after_last)
-        & (mth >= first) & (mth <= last)
-        & (F.col("area_type") == C.COLLECTION_QUEUE_AREA)
-        & (F.col("is_red_day") == "0")
-        & cls.contains_any(F.col("case_group_type"), C.S_MODULES)
+        & (mth >= first) & (mth <= last) & case_stock_scope()
     ).select(
         mth.alias("mth"), "dt", "case_group_type",
         cls.staffing_mode(F.col("collector_type"), F.col("collector_name")).alias("col_type"),
         "collector_name", "iswork", "case_stock_cnt",
-    ).where(F.col("col_type") != "other")
+    )
     daily = rows.groupBy("mth", "dt", "case_group_type", "col_type").agg(
         F.sum("case_stock_cnt").alias("stock"),
         F.count_distinct(F.when(F.col("iswork") == 1, F.col("collector_name"))).alias("staff"),

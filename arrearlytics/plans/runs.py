@@ -16,6 +16,7 @@ from functools import reduce
 from itertools import product
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ MART_NAMES = tuple(C.MART_SOURCES)
 # The marts the headline KPIs read.
 KPI_MARTS = ("m0_billing", "m0_billing_grouped", "m1_assignment_repayment", "m2_class_all")
 
+WORKTIME_MARTS = ("worktime_total", "worktime_call", "worktime_wa")
+
 REPORT_MARTS = (*KPI_MARTS, "m6_class_all")
 
 MANIFEST_COLUMNS = ["dataset", "data_fetch_date", "data_source", "row_count"]
@@ -40,7 +43,7 @@ MANIFEST_COLUMNS = ["dataset", "data_fetch_date", "data_source", "row_count"]
 RELATED_MARTS = {
     "m0_billing": ("m0_billing", "m0_billing_grouped"),
     "s_class_all": ("s_class_all", "s_class_new", "s_class_mtd", "m2_class_all"),
-    "worktime_total": ("worktime_total", "worktime_call", "worktime_wa"),
+    "worktime_total": WORKTIME_MARTS,
     "precall_task": ("precall_task", "precall_afterkeep"),
 }
 
@@ -258,23 +261,53 @@ def report_from_files(envelopes: DataFrame, problems: DataFrame) -> DataFrame:
         "kpi", "value", F.lit(as_of).alias("as_of"), F.lit(source).alias("as_of_source"))
 
 
-def mart_findings(m: dict[str, DataFrame]) -> DataFrame:
-    """Findings of every mart's check suite."""
-    return reduce(DataFrame.unionByName, [
-        quality.stage_mart_checks(m["s_class_all"], m["s_class_new"], m["s_class_mtd"], m["m2_class_all"]),
-        quality.m1_billing_checks(m["m1_assignment_repayment"], m["m0_billing"], m["m0_billing_grouped"]),
-        quality.agency_worktime_checks(m["agency_daily"], {n: m[n] for n in ("worktime_total", "worktime_call",
-                                                                            "worktime_wa")}),
-        quality.call_mart_checks(m["case_stock"], m["full_call"], m["connect_rate"]),
-        quality.precall_mart_checks(m["precall_task"], m["precall_afterkeep"]),
-    ])
+# Each check suite with the marts that it checks.
+CHECK_SUITES = (
+    (quality.stage_mart_checks, ("s_class_all", "s_class_new", "s_class_mtd", "m2_class_all")),
+    (quality.m1_billing_checks, ("m1_assignment_repayment", "m0_billing", "m0_billing_grouped")),
+    (lambda agency, *times: quality.agency_worktime_checks(agency, dict(zip(WORKTIME_MARTS, times, strict=True))),
+     ("agency_daily", *WORKTIME_MARTS)),
+    (quality.call_mart_checks, ("case_stock", "full_call", "connect_rate")),
+    (quality.precall_mart_checks, ("precall_task", "precall_afterkeep")),
+    (quality.m6_mart_checks, ("m6_class_all",)),
+)
+
+
+def mart_findings(spark: SparkSession, m: dict[str, DataFrame], parallel: int = 4) -> DataFrame:
+    """Findings of the check suites of all marts in ``m``.
+
+    Every mart's checks run by themselves.  If they can't run, because the mart
+    can't be read or lacks what a rule needs, the mart gets the failed finding
+    ``checks_ran`` and all others still report.
+    """
+    def one(item) -> list[tuple]:
+        (suite, names), name = item
+        try:
+            # Of the suite's union, only this mart's part is computed.
+            return [tuple(r) for r in suite(*[m[n] for n in names]).where(F.col("dataset") == name).collect()]
+        except PySparkException:
+            return alone(suite, names, name)
+
+    def alone(suite, names, name: str) -> list[tuple]:
+        """Once more with empty marts in place of the others, one of which may be the broken one."""
+        schemas = mart_schemas(spark)
+        others = [m[n] if n == name else spark.createDataFrame([], schemas[n]) for n in names]
+        try:
+            return [tuple(r) for r in suite(*others).where(F.col("dataset") == name).collect()]
+        except PySparkException:
+            return [(name, "checks_ran", quality.FAIL, False, 1)]
+
+    items = [(suite, name) for suite in CHECK_SUITES if set(suite[1]) <= set(m) for name in suite[1]]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = [row for found in pool.map(one, items) for row in found]
+    return spark.createDataFrame(rows, quality.FINDING_SCHEMA)
 
 
 def validate(spark: SparkSession, m: dict[str, DataFrame], root: str, as_of, present: DataFrame | None = None,
              names=MART_NAMES) -> DataFrame:
     """Write the findings of ``as_of`` and return the per-mart gate status."""
     path = sinks.dataset_path(root, "quality", "findings")
-    sinks.write_dataset(mart_findings(m), path, as_of)
+    sinks.write_dataset(mart_findings(spark, m), path, as_of)
     findings = sinks.read_dataset(spark, path, as_of)
     return quality.validation_status(findings, names, present)
 

@@ -1,7 +1,7 @@
-"""Workforce analytics: work-time comparison and caseload per collector.
+"""Workforce analytics: work-time comparison, caseload per collector, and result beside effort.
 
-Inputs are the monthly marts (``worktime_*`` and ``case_stock``), a few
-thousand rows at most.  Month x group grids are built by exploding the months
+But for the scorecard, inputs are the monthly marts (``worktime_*`` and
+``case_stock``), a few thousand rows at most.  Month x group grids are built by exploding the months
 of the look-back window, which are known from the as-of date alone, and
 semi-joining the months actually present: no cross join is needed.
 """
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from arrearlytics import config as C
 from arrearlytics.functions import calendar as cal
-from arrearlytics.functions.classify import queue_label
+from arrearlytics.functions.classify import eligible_collector_day, queue_label
 from arrearlytics.operators.ratios import ratio
+from arrearlytics.plans.marts import call_effort_scope, case_stock_scope
 
 
 def worktime_comparison(worktime_rows: DataFrame, channel: str = "total") -> DataFrame:
@@ -95,3 +96,52 @@ def caseload_breakdown(case_stock: DataFrame, rollup: DataFrame, as_of=C.REPORT_
         rollup.select("mth", F.col("segment").alias("col_type"), "percol"), ["mth", "col_type"], "left"
     ).select("mth", "col_type", F.lit("all").alias("case_group_type"), "cases", "staff", "percol")
     return groups.unionByName(totals)
+
+
+def stage_scorecard(stage_ledger: DataFrame, case_stock_days: DataFrame, collector_days: DataFrame,
+                    call_productivity: DataFrame, as_of=C.REPORT_DATE) -> DataFrame:
+    """Result beside effort: recovery, caseload, work time and call effort per S module and month.
+
+    Covers the month of ``T-1`` and the two before, with rows dated ``T`` or
+    earlier, and has a row for every month and module.  Recovery goes by the
+    ledger's own month and is 0 without a positive base; the effort columns go
+    by each row's date and are null where no row is left.
+    """
+    t = cal.as_date(as_of)
+    latest = cal.days_before(t, 1)
+    first = cal.add_months(latest, -2)
+    months = cal.months_between(cal.month_text(first), cal.month_text(latest))
+    keys = ["month", "case_type"]
+
+    def dated(day: str):
+        return (F.col(day) >= F.lit(first)) & (F.col(day) <= F.lit(t))
+
+    repaid, placed, added = (F.coalesce(F.sum(c), F.lit(0)) for c in (
+        "repaid_principal", "assigned_principal", "overdue_added_principal"))
+    recovery = stage_ledger.where(
+        F.col("p_month").isin(*months) & (F.col("p_date") <= F.lit(t)) & F.col("case_type").isin(*C.S_MODULES)
+    ).groupBy(F.col("p_month").alias("month"), "case_type").agg(
+        F.when(placed + added > 0, 100 * repaid.cast("double") / (placed + added).cast("double")).alias("recovery_rate_pct"))
+
+    stocked = case_stock_days.where((F.col("dt") >= cal.day_text(first)) & (F.col("dt") <= cal.day_text(t)) & case_stock_scope())
+    working = F.when(F.col("iswork") == 1, F.col("collector_name"))
+    caseload = stocked.groupBy(
+        F.concat_ws("-", F.substring("dt", 1, 4), F.substring("dt", 5, 2)).alias("month"),
+        F.substring("case_group_type", 1, 2).alias("case_type"),
+    ).agg(F.sum("case_stock_cnt").alias("stock"), F.count_distinct("dt", working).alias("staff")).select(
+        *keys, ratio("stock", "staff").alias("cases_per_collector"))
+
+    worked = collector_days.where(dated("p_date") & eligible_collector_day())
+    worktime = worked.groupBy(cal.month_of(F.col("p_date")).alias("month"), F.col("area_type").alias("case_type")).agg(
+        F.avg((F.col("calling_minutes") + F.col("wa_minutes")).cast("double")).alias("avg_worktime"))
+
+    effort = call_productivity.where(dated("dt") & call_effort_scope()).groupBy(
+        cal.month_of(F.col("dt")).alias("month"), "case_type",
+    ).agg(*[F.sum(c).alias(c) for c in ("call_cnt", "full_frequency_case_cnt", "call_case_cnt")]).select(
+        *keys, ratio("call_cnt", "call_case_cnt").alias("calls_per_case"),
+        ratio("full_frequency_case_cnt", "call_case_cnt").alias("full_rate"))
+
+    out = stage_ledger.sparkSession.createDataFrame([(m, s) for m in months for s in C.S_MODULES], "month string, case_type string")
+    for part in (recovery, caseload, worktime, effort):
+        out = out.join(part, keys, "left")
+    return out.withColumn("recovery_rate_pct", F.coalesce("recovery_rate_pct", F.lit(0.0)))

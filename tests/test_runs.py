@@ -147,3 +147,18 @@ def test_draft_charts_stay_out_of_the_published_folder(spark, tmp_path):
     out = jobs.chart_data_run(spark, table_dir("sf0.001"), AS_OF, output=str(tmp_path / "r"))
     assert {"m6_recovery_curve", "stage_recovery_curve"} <= {r["dataset"] for r in out.collect()}
     assert os.path.exists(tmp_path / "r" / "draft_charts") and not os.path.exists(tmp_path / "r" / "charts")
+
+
+def test_a_broken_mart_fails_alone(spark, tmp_path):
+    path, root = table_dir("sf0.01"), str(tmp_path)
+    m = runs.build_marts(load_sources(spark, path), AS_OF)
+    whole = {r["dataset"]: r for r in runs.validate(spark, m, root, AS_OF).collect()}
+    # marts deliberately broken for the test: one fails when read, one lacks a column that its checks need
+    m["full_call"] = m["full_call"].withColumn("call_cnt", F.raise_error(F.lit("broken")).cast("bigint"))
+    m["worktime_wa"] = m["worktime_wa"].drop("avg_eff_worktime")
+    found = {r["dataset"]: r for r in runs.validate(spark, m, root, AS_OF).collect()}
+    for name in runs.MART_NAMES:
+        if name in ("full_call", "worktime_wa"):
+            assert (found[name]["checks"], found[name]["failed"], found[name]["status"]) == (1, 1, 1)
+        else:
+            assert tuple(found[name])[:4] == tuple(whole[name])[:4]

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from arrearlytics.plans import recovery, workforce
+from arrearlytics.sources.tables import SCHEMAS
 
 CASE_STOCK = ("mth string, case_group_type string, col_type string, case_stock_cnt bigint, num_dt bigint, "
               "avg_case_stock_cnt_daily double, avg_num_col_daily double, avg_case_stock_cnt_daily_percol double")
@@ -43,3 +44,12 @@ def test_recovery_curve_accumulates_and_guards_empty_base(spark):
         "overdue_added_principal decimal(28,2), repaid_principal decimal(28,2)")
     got = [r["recovery_rate_pct"] for r in recovery.stage_recovery_curve(daily).orderBy("day").collect()]
     assert got == [0.0, pytest.approx(20.0), pytest.approx(25.0), pytest.approx(25.0)]
+
+
+def test_scorecard_has_every_month_and_module(spark):
+    none = {n: spark.createDataFrame([], SCHEMAS[n]) for n in (
+        "stage_ledger", "case_stock_days", "collector_days", "call_productivity")}
+    rows = workforce.stage_scorecard(*none.values(), "2026-01-01").collect()
+    assert sorted((r["month"], r["case_type"]) for r in rows) == [
+        (m, s) for m in ("2025-10", "2025-11", "2025-12") for s in ("S1", "S2", "S3")]
+    assert all(tuple(r)[2:] == (0.0, None, None, None, None) for r in rows)
