@@ -249,7 +249,7 @@ def _full_sets(read: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 def _asked(sets: DataFrame, classes: DataFrame) -> DataFrame:
     """The full sets of these classes, marked for broadcast if they are small together."""
-    asked = stored(sets.select("class", "shingles").join(small(stored(classes.distinct())), "class", "left_semi"))
+    asked = sets.select("class", "shingles").join(small(stored(classes.distinct())), "class", "left_semi")
     return F.broadcast(asked) if (asked.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES else asked
 
 
