@@ -70,15 +70,14 @@ def find_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     read = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_key(F.col(text_col)).alias("text_key"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     signed = stored(read.mapInArrow(_signer(shingle), _SIGNED))
-    classes = signed.where("n_shingles > 0").groupBy("class").agg(
-        F.min(F.struct("text_key", "bands", "signature")).alias("one")).select("class", "one.*")
-    signatures = classes.select("class", "signature")
-    buckets = _shared_buckets(classes)
+    classes = signed.where("n_shingles > 0").groupBy("class")
+    signatures = stored(classes.agg(F.min(F.struct("text_key", "signature")).alias("one")).select("class", "one.*"))
+    buckets = _shared_buckets(classes.agg(F.min("bands").alias("bands")))
     spokes = _spokes(buckets)
     limit = _distance_limit(similarity)
     pairs = stored(_alike(_pairs_of_few(buckets).unionByName(spokes.toDF("a", "b")).distinct(), signatures, limit))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).unionByName(spokes.select("class")).distinct()
-    sets = _full_sets(read, stored(wanted.join(classes.select("class", "text_key"), "class")), shingle)
+    sets = _full_sets(read, stored(wanted.join(signatures.select("class", "text_key"), "class")), shingle)
     roots = connected_components(_confirm(pairs, sets, percent))
     rest = _confirm(_pairs_of_outsiders(spokes, roots, signatures, sets, limit, percent), sets, percent)
     if not rest.isEmpty():
@@ -214,7 +213,7 @@ def _pairs_of_outsiders(spokes: DataFrame, roots: DataFrame, signatures: DataFra
     groups = rooted.groupBy("centre").agg(
         F.ceil(F.count(F.lit(1)) / SHARE).cast("int").alias("shares"), F.min("root").alias("low"),
         F.max("root").alias("high")).where("low <> high").select("centre", "shares")
-    sketches = sets.select("class", F.size("shingles").alias("n"), "parity").join(signatures, "class")
+    sketches = sets.select("class", F.size("shingles").alias("n"), "parity").join(signatures.drop("text_key"), "class")
     apart = stored(rooted.join(groups, "centre").join(sketches, "class"))
     outside = apart.where("root <> inner").select(
         "centre", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
