@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from arrearlytics import config as C
 from arrearlytics.functions import calendar as cal
-from arrearlytics.plans import agencies, cohorts, kpis, marts, quality, recovery, runs, trends, workforce
+from arrearlytics.plans import agencies, cohorts, intake, kpis, marts, quality, recovery, runs, trends, workforce
+from arrearlytics.plans.finding_details import finding_details as details_of
 from arrearlytics.sources import extracts, sinks
 from arrearlytics.sources.tables import MAIN_DATES, REPORT_SOURCES, load_source, load_sources, read_raw, source_stamp
 
@@ -416,6 +417,11 @@ def source_month_profile(spark: SparkSession, folder: str, as_of=C.REPORT_DATE)
     return reduce(DataFrame.unionByName, parts)
 
 
+def source_label_profile(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Every stage, type, product and agency in the source tables with its rows, dates and usual spelling."""
+    return intake.label_profile({n: read_raw(spark, n, folder) for n in REPORT_SOURCES})
+
+
 def as_of_resolution(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
     """The as-of date implied by the billing data (fails when none can be inferred)."""
     return quality.resolve_as_of(_src(spark, folder, "billing_cohorts"))
@@ -451,6 +457,12 @@ def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return load_sources(spark, folder)
 
 
+def source_intake_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
+    """Write a clean copy of every source table and return how many rows were mended, set aside and removed."""
+    tables = {n: read_raw(spark, n, folder) for n in (*REPORT_SOURCES, "aging_ledger")}
+    return intake.clean_sources(spark, tables, run_root(spark, folder, output), as_of)
+
+
 def mart_extract_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
     """Build every mart of ``as_of``, write each as that date's partition, and
     return the manifest rows of the run."""
@@ -514,6 +526,13 @@ def mart_validation_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, o
     return runs.validate(spark, written, root, as_of, present=manifest)
 
 
+def finding_details(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
+    """The rows, days and values behind every check of the extracted marts that did not pass."""
+    _, _, written = _extracted(spark, folder, as_of, output)
+    written["m6_class_all"] = _kept(m6_class_all(spark, folder, as_of))
+    return details_of(runs.mart_findings(spark, written), written)
+
+
 def chart_data_run(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, output: str | None = None) -> DataFrame:
     """Compute and write every chart series from the extracted marts.
 

@@ -104,8 +104,36 @@ def _missing_columns(df: DataFrame, dataset: str, required, severity: str = FAIL
 STAGE_COLUMNS = ("p_month", "day", "case_type", "assigned_principal", "overdue_added_principal", "repaid_principal")
 
 
-def _over_100() -> Column:
-    return count_if((F.col("assigned_principal") > 0) & (F.col("repaid_principal") > F.col("assigned_principal")))
+def row_rules(mart: str) -> list[tuple[str, str, Column]]:
+    """The rules that judge each row of a mart by itself: name, severity and the condition that breaks it."""
+    over_100 = (F.col("assigned_principal") > 0) & (F.col("repaid_principal") > F.col("assigned_principal"))
+
+    def dialler(mode_col: str) -> list[tuple[str, str, Column]]:
+        return [("null_stage", FAIL, F.col("stage").isNull()),
+                ("mode_domain", FAIL, ~F.coalesce(F.col(mode_col).isin(*DIALLER_MODES), F.lit(False)))]
+
+    if mart in ("s_class_all", "s_class_new"):
+        return [("rate_over_100", WARN, over_100)]
+    if mart == "m1_assignment_repayment":
+        return [("rate_over_100", FAIL, over_100),
+                ("null_repaid", WARN, F.col("repaid_principal").isNull() | F.col("repaid_case_cnt").isNull())]
+    if mart == "agency_daily":
+        return [("null_amounts", WARN, F.col("repaid_principal").isNull() | F.col("mtd_daily_assign_amt").isNull())]
+    if mart.startswith("worktime_"):
+        return [("null_avg", FAIL, F.col("avg_eff_worktime").isNull())]
+    if mart == "precall_task":
+        return [*dialler("pre_type"), ("eff_duration_range", FAIL, outside("eff_duration_ratio", 0, 10)),
+                ("ratio_range", FAIL, reduce(lambda a, b: a | b, [outside(c, 0, 1) for c in PRECALL_UNIT_RATIOS]))]
+    if mart == "precall_afterkeep":
+        digits = F.regexp_replace(F.col("dt").cast("string"), "-", "").rlike(r"^[0-9]{8}$")
+        return [*dialler("type"), ("date_shape", FAIL, ~F.coalesce(digits, F.lit(False))),
+                ("rate_range", FAIL, outside("keep_rate", 0, 1) | outside("conn_rate_afterkeep", 0, 1)),
+                ("negative_calls", FAIL, F.col("avg_callcnt_percase_afterkeep") < 0)]
+    return []
+
+
+def _row_counts(mart: str) -> list[tuple[str, str, Column]]:
+    return [(rule, severity, count_if(broken)) for rule, severity, broken in row_rules(mart)]
 
 
 def stage_mart_checks(s_all: DataFrame, s_new: DataFrame, s_mtd: DataFrame, m2: DataFrame,
@@ -115,8 +143,7 @@ def stage_mart_checks(s_all: DataFrame, s_new: DataFrame, s_mtd: DataFrame, m2:
     parts = []
     for name, df in (("s_class_all", s_all), ("s_class_new", s_new), ("s_class_mtd", s_mtd)):
         rules = [("case_types", FAIL, domain_mismatch("case_type", modules))]
-        if name != "s_class_mtd":
-            rules.append(("rate_over_100", WARN, _over_100()))
+        rules += _row_counts(name)
         parts.append(_group_finding(df, name, "rows_per_day", FAIL, ["p_month", "day"], n=len(modules)))
         parts.append(_findings(df, name, rules))
     parts.append(_missing_columns(m2, "m2_class_all", STAGE_COLUMNS))
@@ -150,8 +177,7 @@ def m1_billing_checks(m1: DataFrame, m0: DataFrame, m0_grouped: DataFrame, segme
     parts = [_findings(m1, "m1_assignment_repayment", [
         ("min_months", FAIL, F.greatest(F.lit(0), F.lit(min_months) - F.count_distinct("assigned_month"))),
         ("case_types", FAIL, domain_mismatch("case_type", segments)),
-        ("rate_over_100", FAIL, _over_100()),
-        ("null_repaid", WARN, count_if(F.col("repaid_principal").isNull() | F.col("repaid_case_cnt").isNull())),
+        *_row_counts("m1_assignment_repayment"),
     ])]
     for name, df, n in (("m0_billing", m0, 1), ("m0_billing_grouped", m0_grouped, 2)):
         parts.append(_findings(df, name, [("not_empty", FAIL, empty()), ("date_gaps", FAIL, date_gaps("billing_date"))]))
@@ -164,12 +190,10 @@ def agency_worktime_checks(agency: DataFrame, worktime: dict[str, DataFrame], mi
     averages and presence."""
     parts = [_findings(agency, "agency_daily", [
         ("min_months", FAIL, F.greatest(F.lit(0), F.lit(min_months) - F.count_distinct("mth"))),
-        ("null_amounts", WARN, count_if(F.col("repaid_principal").isNull() | F.col("mtd_daily_assign_amt").isNull())),
+        *_row_counts("agency_daily"),
     ])]
     for name, df in worktime.items():
-        parts.append(_findings(df, name, [
-            ("null_avg", FAIL, count_if(F.col("avg_eff_worktime").isNull())), ("not_empty", FAIL, empty()),
-        ]))
+        parts.append(_findings(df, name, [*_row_counts(name), ("not_empty", FAIL, empty())]))
     return _union(parts)
 
 
@@ -204,27 +228,10 @@ PRECALL_UNIT_RATIOS = ("conn_loss_ratio", "conn_ratio", "vm_ratio_agent_conn")
 def precall_mart_checks(precall_task: DataFrame, precall_afterkeep: DataFrame) -> DataFrame:
     """Dialler marts: presence, null stages, duplicate keys, mode domain, date
     shape and ratio ranges (null and NaN values pass range rules)."""
-    def common(mode_col):
-        return [
-            ("not_empty", FAIL, empty()),
-            ("null_stage", FAIL, count_if(F.col("stage").isNull())),
-            ("mode_domain", FAIL, count_if(~F.coalesce(F.col(mode_col).isin(*DIALLER_MODES), F.lit(False)))),
-        ]
-
-    task_rules = common("pre_type") + [
-        ("eff_duration_range", FAIL, count_if(outside("eff_duration_ratio", 0, 10))),
-        ("ratio_range", FAIL, count_if(reduce(lambda a, b: a | b, [outside(c, 0, 1) for c in PRECALL_UNIT_RATIOS]))),
-    ]
-    digits = F.regexp_replace(F.col("dt").cast("string"), "-", "").rlike(r"^[0-9]{8}$")
-    keep_rules = common("type") + [
-        ("date_shape", FAIL, count_if(~F.coalesce(digits, F.lit(False)))),
-        ("rate_range", FAIL, count_if(outside("keep_rate", 0, 1) | outside("conn_rate_afterkeep", 0, 1))),
-        ("negative_calls", FAIL, count_if(F.col("avg_callcnt_percase_afterkeep") < 0)),
-    ]
     return _union([
-        _findings(precall_task, "precall_task", task_rules),
+        _findings(precall_task, "precall_task", [("not_empty", FAIL, empty()), *_row_counts("precall_task")]),
         _group_finding(precall_task, "precall_task", "duplicate_key", FAIL, ["call_date", "pre_type", "stage"], at_least=2),
-        _findings(precall_afterkeep, "precall_afterkeep", keep_rules),
+        _findings(precall_afterkeep, "precall_afterkeep", [("not_empty", FAIL, empty()), *_row_counts("precall_afterkeep")]),
         _group_finding(precall_afterkeep, "precall_afterkeep", "duplicate_key", FAIL, ["dt", "type", "stage"], at_least=2),
     ])
 
@@ -279,15 +286,19 @@ def repeat_profile(table_name: str, df: DataFrame) -> DataFrame:
     )
 
 
+def main_day(df: DataFrame, date_col: str) -> Column:
+    """A date column as a date; text is read as ``yyyyMMdd`` or ``yyyy-MM-dd``, and null if unreadable."""
+    c = F.col(date_col)
+    return c if df.schema[date_col].dataType.typeName() == "date" else parse_day(c.cast("string"))
+
+
 def month_profile(table_name: str, df: DataFrame, date_col: str) -> DataFrame:
     """Rows and first/last date per month of a table's main date.
 
     Text dates are read as ``yyyyMMdd`` or ``yyyy-MM-dd``; unreadable or null
     dates fall into month null.
     """
-    c = F.col(date_col)
-    day = c if dict(df.dtypes)[date_col] == "date" else parse_day(c.cast("string"))
-    rows = df.select(day.alias("d"))
+    rows = df.select(main_day(df, date_col).alias("d"))
     return rows.groupBy(F.date_format("d", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.min("d").alias("first_date"), F.max("d").alias("last_date")
     ).select(F.lit(table_name).alias("table_name"), "month", "rows", "first_date", "last_date")

@@ -144,6 +144,14 @@ MAIN_DATES = {
     "stage_ledger": "p_date", "m1_snapshot": "dt", "billing_cohorts": "billing_date", "agency_ledger": "date",
     "collector_days": "p_date", "case_stock_days": "dt", "call_productivity": "dt", "call_log": "created_date",
     "dial_tasks": "dt", "dial_batches": "call_create_date", "kept_case_calls": "dt", "holiday_calendar": "date",
+    "aging_ledger": "p_date",
+}
+
+# Further names under which a source's column may arrive.
+OTHER_NAMES = {
+    "agency_ledger": {"date": ("dt", "p_date")},
+    "dial_tasks": {"type": ("pre_type",)},
+    "stage_ledger": {"p_date": ("dt",)},
 }
 
 
