@@ -1,11 +1,15 @@
 """Licence scans: which known licence notices a document carries.
 
 Each wording of a notice is a set of five-word shingles, or one shorter run if
-it has fewer words.  The shingles that give a wording its min-hashes are looked
-up in every document.  Where one stands, the passage around it is compared with
-the whole wording, and the share of the wording's shingles that it holds
+it has fewer words.  Documents are read in overlapping windows, half as long
+again as the wordings looked for.  Windows and wordings that share a min-hash
+are compared, and the share of the wording's shingles that the window holds
 decides.
 
+A window around a wording has at least a quarter of all their shingles in
+common with it at the least containment, so each min-hash is shared with that
+probability, and all of ``BANDS`` fail with one of 1e-6.
+
 Notices of related licences differ in a word or two, so a passage may hold most
 of several.  Of matches that share words, the one that agrees in most words is
 returned.
@@ -20,7 +24,8 @@ from arrearlytics.llm.common import alnum_words, text_key
 from arrearlytics.llm.notices import NOTICES
 
 SHINGLE = 5
-BANDS = 24
+#: Bands of one min-hash each.
+BANDS = 48
 MIN_CONTAINMENT = 0.8
 
 
@@ -36,31 +41,55 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | N
     names to a wording or several.
     """
     known = _known(docs.sparkSession, notices or NOTICES)
-    probes = known.select("wording", "size", "run", "notice", F.explode(F.array_distinct("minima_of")).alias("hash")).select(
-        "wording", "size", "run", "hash", F.array_position("notice", F.col("hash")).cast("int").alias("nth"))
+    windows = _windows(docs, known, id_col, text_col)
+    bands = windows.select("*", F.posexplode(_minima("shingles")).alias("band", "minimum")).select(
+        "*", F.col("minimum.value").alias("value"), F.col("minimum.of").alias("of"))
+    wordings = known.select("wording", "run", "width", "notice", F.posexplode(_minima("notice")).alias("band", "minimum")).select(
+        "wording", "run", "width", "band", F.col("minimum.value").alias("value"),
+        F.array_position("notice", F.col("minimum.of")).alias("nth"))
+    # Where the wording would begin, by most of the min-hashes that it shares with the window.
+    begin = F.col("start") + F.array_position("shingles", F.col("of")) - F.col("nth")
+    found = bands.join(F.broadcast(wordings), ["run", "width", "band", "value"]).groupBy(
+        "doc_id", "text_key", "start", "shingles", "wording").agg(F.mode(begin.cast("int"), True).alias("begin"))
+    compared = found.join(F.broadcast(known.select("wording", "license", "run", "notice")), "wording")
+    held = F.size(F.array_intersect("shingles", "notice"))
+    matches = compared.withColumn("held", held).withColumn("containment", F.col("held") / F.size("notice")).where(
+        F.col("containment") >= min_containment)
+    return (_best(matches.withColumn("places", _places())).groupBy("doc_id", "text_key", "license")
+            .agg(F.max("containment").alias("containment"),
+                 F.min_by("first_word", F.struct(-F.col("containment"), "first_word")).alias("first_word")))
+
+
+def _windows(docs: DataFrame, known: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents' overlapping windows for each width of wordings, as ``start`` and ``shingles``.
+
+    A window without any shingle of the wordings has no min-hash in common with
+    them, so only those around such shingles are made.
+    """
     lengths = [r["run"] for r in known.select("run").distinct().collect()]
     at = docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("text_key"),
                      alnum_words(F.col(text_col)).alias("words"))
     at = at.select("doc_id", "text_key", "words", F.posexplode("words").alias("pos", "word"))
-    starts = known.select(F.explode("starts").alias("word")).distinct()
+    starts = known.select(F.explode("words").alias("word")).distinct()
     runs = F.array(*[_run("words", F.col("pos"), n) for n in lengths])
     at = at.join(F.broadcast(starts), "word", "left_semi").select(
         "doc_id", "text_key", "words", "pos", F.explode(runs).alias("hash"))
-    # Where the wording would begin, and half its length more on either side.
-    begin = (F.col("pos") - F.col("nth") + 1).cast("int")
-    margin = F.floor(F.col("size") / 2).cast("int")
-    start = F.greatest(begin - margin, F.lit(0))
-    passages = at.join(F.broadcast(probes), "hash").select(
-        "doc_id", "text_key", "wording", begin.alias("begin"), start.alias("start"),
-        F.slice("words", start + 1, begin + margin + F.col("size") + F.col("run") - 1 - start).alias("words")).distinct()
-    compared = passages.join(F.broadcast(known.select("wording", "license", "run", "notice")), "wording").withColumn(
-        "shingles", shingle_hashes("words", "run"))
-    held = F.size(F.array_intersect("shingles", "notice"))
-    matches = compared.withColumn("held", held).withColumn("containment", F.col("held") / F.size("notice")).where(
-        F.col("containment") >= min_containment)
-    return (_best(matches.withColumn("places", _places())).groupBy("doc_id", "text_key", "license")
-            .agg(F.max("containment").alias("containment"),
-                 F.min_by("first_word", F.struct(-F.col("containment"), "first_word")).alias("first_word")))
+    shingles = known.select("run", "width", F.explode("notice").alias("hash")).distinct()
+    # Windows begin every quarter of a width and hold one and a half.
+    step = F.greatest(F.floor(F.col("width") / 4), F.lit(1)).cast("int")
+    length = F.col("width") + F.floor(F.col("width") / 2).cast("int")
+    first = F.greatest(F.ceil((F.col("pos") - length + 1) / step), F.lit(0)).cast("int")
+    nth = F.explode(F.sequence(first, F.floor(F.col("pos") / step).cast("int")))
+    around = at.join(F.broadcast(shingles), "hash").select("*", nth.alias("nth")).select(
+        "doc_id", "text_key", "run", "width", (F.col("nth") * step).alias("start"),
+        F.slice("words", F.col("nth") * step + 1, length + F.col("run") - 1).alias("words")).distinct()
+    return around.withColumn("shingles", shingle_hashes("words", "run")).drop("words")
+
+
+def _minima(shingles: str) -> Column:
+    """For each band the least hash of any shingle, and the shingle that gives it."""
+    return F.array(*[F.array_min(F.transform(shingles, lambda h: F.struct(
+        F.xxhash64(h, F.lit(seed)).alias("value"), h.alias("of")))) for seed in range(BANDS)])
 
 
 def shingle_hashes(words: str, run: str) -> Column:
@@ -103,13 +132,11 @@ def _best(matches: DataFrame) -> DataFrame:
 
 
 def _known(spark: SparkSession, notices: dict[str, str | tuple[str, ...]]) -> DataFrame:
-    """Each wording's shingles, their number and length, those that give its min-hashes, and the words these begin with."""
+    """Each wording's words and shingles, their length in words, and the width of the windows that it is looked for in."""
     texts = [(name, text) for name, of in sorted(notices.items()) for text in ([of] if isinstance(of, str) else of)]
     rows = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "wording int, license string, text string")
     cut = rows.select("wording", "license", alnum_words(F.col("text")).alias("words")).where(F.size("words") > 0).withColumn(
         "run", F.least(F.size("words"), F.lit(SHINGLE))).withColumn("notice", F.array_distinct(shingle_hashes("words", "run")))
-    smallest = [F.array_min(F.transform("notice", lambda h: F.struct(F.xxhash64(h, F.lit(seed)).alias("value"),
-                                                                     h.alias("of")))) for seed in range(BANDS)]
-    return cut.select("wording", "license", "run", "notice", F.size("notice").alias("size"),
-                      F.transform(F.array(*smallest), lambda s: s["of"]).alias("minima_of"),
-                      F.array_distinct("words").alias("starts"))
+    # Wordings of up to 1, 2, 4, 8, ... shingles are looked for in windows of one width.
+    width = F.pow(F.lit(2), F.ceil(F.log2(F.size("notice")))).cast("int")
+    return cut.select("wording", "license", "run", "notice", width.alias("width"), "words")

@@ -295,6 +295,31 @@ def test_licences(spark):
     assert found == {(0, "mit-text", 0), (1, "mit-text", 25), (2, "mit-text", 25), (4, "cc-by-nc-4.0", 0)}
 
 
+def test_windows_find_every_wording_that_a_plain_scan_finds(spark):
+    draw = random.Random(5)
+    wordings = {f"w{n}": [f"{n}x{i}" for i in range(n)] for n in (3, 5, 6, 9, 12, 14, 21, 36, 37, 70)}
+    texts = []
+    for words in wordings.values():
+        for changes in range(6):
+            text = list(words)
+            for _ in range(changes):
+                text[draw.randrange(len(text))] = "changed"
+            texts.append(" ".join([*(f"a{i}" for i in range(draw.randrange(60))), *text, *(f"b{i}" for i in range(draw.randrange(60)))]))
+    expected = {}
+    for i, text in enumerate(texts):
+        for name, words in wordings.items():
+            run = min(len(words), licenses.SHINGLE)
+            shingles = {tuple(words[j:j + run]) for j in range(len(words) - run + 1)}
+            own = text.split()
+            held = len(shingles & {tuple(own[j:j + run]) for j in range(len(own) - run + 1)})
+            if held >= licenses.MIN_CONTAINMENT * len(shingles):
+                expected[i, name] = held / len(shingles)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = licenses.scan_licenses(docs, {name: " ".join(words) for name, words in wordings.items()}).collect()
+    assert len(expected) > len(wordings)
+    assert {(r["doc_id"], r["license"]): r["containment"] for r in got} == expected
+
+
 def test_notices_go_to_their_own_licence(spark):
     gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
            "published by the Free Software Foundation, either version {} of the License, or any later version.")
