@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from arrearlytics import config as C
 from arrearlytics.functions import calendar as cal
-from arrearlytics.plans import agencies, cohorts, intake, kpis, marts, quality, recovery, runs, trends, workforce
+from arrearlytics.plans import agencies, cohorts, insights, intake, kpis, marts, quality, recovery, runs, trends, workforce
 from arrearlytics.plans.finding_details import finding_details as details_of
 from arrearlytics.sources import extracts, sinks
 from arrearlytics.sources.tables import MAIN_DATES, REPORT_SOURCES, load_source, load_sources, read_raw, source_stamp
@@ -366,6 +366,24 @@ def kpi_template_coverage(spark: SparkSession, folder: str, as_of=C.REPORT_DATE,
     return kpis.require_covered(coverage) if strict else coverage
 
 
+# ---- behind the headline figures ---------------------------------------------
+
+def overdue_change_drivers(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """Which products and user segments changed the overdue rate, by paying worse or by growing."""
+    return insights.overdue_change_drivers(_kept(insights.overdue_segments(_src(spark, folder, "billing_cohorts"), as_of)))
+
+
+def recovery_forecast(spark: SparkSession, folder: str, as_of=C.REPORT_DATE, aging: DataFrame | None = None) -> DataFrame:
+    """Each bucket's recovery rate expected at month end, with its range and past error."""
+    rates = insights.bucket_rates(_src(spark, folder, "stage_ledger"), _aging(spark, folder, aging), as_of)
+    return insights.recovery_forecast(_kept(rates))
+
+
+def contact_decay(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:
+    """The chance of reaching someone after so many days of calling a case in vain."""
+    return insights.contact_decay(_src(spark, folder, "call_log"), as_of)
+
+
 # ---- quality checks -------------------------------------------------------
 
 def stage_mart_checks(spark: SparkSession, folder: str, as_of=C.REPORT_DATE) -> DataFrame:

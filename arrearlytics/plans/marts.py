@@ -508,6 +508,15 @@ def _reached() -> Column:
     )
 
 
+def daily_case_calls(call_log: DataFrame, as_of=C.REPORT_DATE) -> DataFrame:
+    """In-scope and connected calls by case and day up to ``as_of``; a call loaded twice counts once."""
+    calls = call_log.where((F.col("created_date") <= F.lit(cal.as_date(as_of))) & (cls.call_scope() == "in_scope"))
+    once = calls.select("policy_call_id", "case_id", "created_date", _reached().alias("reached")).dropDuplicates(
+        ["policy_call_id"])
+    return once.groupBy("case_id", "created_date").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if("reached").alias("connected"))
+
+
 def case_contact_history(call_log: DataFrame, as_of=C.REPORT_DATE) -> DataFrame:
     """How often and when each case was called, and when someone was last reached.
 
@@ -516,11 +525,7 @@ def case_contact_history(call_log: DataFrame, as_of=C.REPORT_DATE) -> DataFrame:
     the last step as one row per day.  ``calls_since_connected`` counts calls
     on days after the last contact, or all calls of a case never reached.
     """
-    calls = call_log.where((F.col("created_date") <= F.lit(cal.as_date(as_of))) & (cls.call_scope() == "in_scope"))
-    once = calls.select("policy_call_id", "case_id", "created_date", _reached().alias("reached")).dropDuplicates(
-        ["policy_call_id"])
-    daily = once.groupBy("case_id", "created_date").agg(
-        F.count(F.lit(1)).alias("calls"), F.count_if("reached").alias("connected"))
+    daily = daily_case_calls(call_log, as_of)
     by_day = F.array_agg(F.struct("created_date", "calls"))
     cases = daily.groupBy("case_id").agg(
         F.sum("calls").alias("calls"), F.count(F.lit(1)).alias("call_days"),
