@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import statistics
 import zlib
 from array import array
 from collections import Counter
@@ -274,6 +275,31 @@ def test_hosts_of_failing_documents_are_rejected(spark):
     assert {r["doc_id"] for r in judged.where("kept").collect()} == set(range(500, 1002))
 
 
+def test_host_rates_equal_those_worked_out_by_hand(spark):
+    counts = {"a": (40, 4), "b": (10, 9), "c": (1, 1), "d": (200, 20), "e": (3, 0)}
+    rows = [(host, i < failed) for host, (n, failed) in counts.items() for i in range(n)] + [(None, True)]
+    got = quality_rules.host_failure_rates(spark.createDataFrame(rows, "host string, base_failed boolean"))
+    mean = sum(f for _, f in counts.values()) / sum(n for n, _ in counts.values())
+    weight = max(mean * (1 - mean) / statistics.pvariance([f / n for n, f in counts.values()]) - 1, 1.0)
+    assert {r["host"]: r["host_failure"] for r in got.collect()} == pytest.approx(
+        {host: (f + mean * weight) / (n + weight) for host, (n, f) in counts.items()})
+
+
+def test_every_number_gets_a_place_of_its_own(spark):
+    for total in (1, 2, 3, 7, 50, 101, 1000):
+        numbers = spark.range(total)
+        first, other = ([r[0] for r in numbers.select(sharding.permuted(numbers["id"], total, seed)).collect()] for seed in (0, 1))
+        assert sorted(first) == sorted(other) == list(range(total))
+        assert total < 50 or first != other != list(range(total))
+
+
+def test_shards_tell_size_and_checksum(spark):
+    texts = ["", None, "é ü", "\U0001f600" * 3, "a" * 5000]
+    placed = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2)
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in placed.collect()} == {
+        i: (len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t in enumerate(texts)}
+
+
 def test_shards_are_even_and_reproducible(spark, odd):
     placed = sharding.assign_shards(odd, 7)
     by_shard = {}
