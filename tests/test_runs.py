@@ -87,6 +87,17 @@ def test_refresh_blocks_publishing_when_checks_fail(spark, tmp_path):
         assert publish and all(r["status"] == "written" for r in publish)
 
 
+def test_forced_refresh_publishes_the_report_that_the_job_returns(spark, tmp_path):
+    out = jobs.weekly_report_refresh(spark, table_dir("sf0.001"), AS_OF, output=str(tmp_path), force_publish=True).collect()
+    published = {r["dataset"]: (r["row_count"], r["status"]) for r in out if r["step"] == "publish"}
+    assert published["kpi_report"] == (33, "written") and {status for _, status in published.values()} == {"written"}
+    report = sinks.read_dataset(spark, str(tmp_path / "report" / "kpi_report"), AS_OF)
+    wanted = jobs.kpi_report(spark, table_dir("sf0.001"), AS_OF)
+    assert {r["kpi"]: r["value"] for r in report.collect()} == pytest.approx({r["kpi"]: r["value"] for r in wanted.collect()})
+    curve = sinks.read_dataset(spark, str(tmp_path / "charts" / "m2_recovery_curve"), AS_OF)
+    assert curve.count() == published["m2_recovery_curve"][0] == jobs.m2_recovery_curve(spark, table_dir("sf0.001"), AS_OF).count()
+
+
 def test_reimport_resolves_year_less_dates_and_fallbacks(spark, tmp_path):
     # a hand-written envelope in the older layout: unnamed MM-dd date column, no queue on one row
     doc = ('{"metadata": {"query_id": "w"}, "header": ["", "area_type", "area_ranking_type"], "rowCount": 3, '
