@@ -8,6 +8,9 @@ A bucket never emits all its pairs.  Its members are compared with its most
 central one, which joins most of them.  The few that are then still outside
 their centre's component are compared with every other member, once for each
 centre rather than in every band, so that no link of theirs is lost.
+
+Full sets are by far the largest rows.  They are cut from the texts when pairs
+are to be confirmed, travel once to where they meet, and are never stored.
 """
 
 from __future__ import annotations
@@ -38,10 +41,8 @@ SLACK = 6
 PARITY_BITS = 1024
 #: Buckets up to this size compare all members.
 FEW = 4
-#: Members of one centre that a task compares with those outside its component.
+#: Members of one centre, or sets to compare with the same one, that are dealt to a task at once.
 SHARE = 2000
-#: Shingles, of eight bytes each, of all sets together that may be broadcast; beyond it, joins shuffle.
-BROADCAST_SHINGLES = 4_000_000
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -76,10 +77,9 @@ def find_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     spokes = _spokes(buckets)
     limit = _distance_limit(similarity)
     pairs = stored(_alike(_pairs_of_few(buckets).unionByName(spokes.toDF("a", "b")).distinct(), signatures, limit))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).unionByName(spokes.select("class")).distinct()
-    sets = _full_sets(read, stored(wanted.join(signatures.select("class", "text_key"), "class")), shingle)
-    roots = connected_components(_confirm(pairs, sets, percent))
-    rest = _confirm(_pairs_of_outsiders(spokes, roots, signatures, sets, limit, percent), sets, percent)
+    roots = connected_components(_confirm(pairs, read, signatures, shingle, percent))
+    others = _pairs_of_outsiders(spokes, roots, read, signatures, shingle, limit, percent)
+    rest = _confirm(others, read, signatures, shingle, percent)
     if not rest.isEmpty():
         roots = connected_components(roots.toDF("a", "b").unionByName(rest))
     return _label(signed, roots)
@@ -196,8 +196,8 @@ def _alike(pairs: DataFrame, signatures: DataFrame, limit: float) -> DataFrame:
     return pairs.where(_distance("signature_a", "signature_b") <= limit).select("a", "b")
 
 
-def _pairs_of_outsiders(spokes: DataFrame, roots: DataFrame, signatures: DataFrame, sets: DataFrame, limit: float,
-                        percent: int) -> DataFrame:
+def _pairs_of_outsiders(spokes: DataFrame, roots: DataFrame, read: DataFrame, signatures: DataFrame, size: int,
+                        limit: float, percent: int) -> DataFrame:
     """All pairs of classes that share a centre but no component, and may be linked.
 
     One of each such pair is outside the centre's component, so only these few
@@ -213,8 +213,10 @@ def _pairs_of_outsiders(spokes: DataFrame, roots: DataFrame, signatures: DataFra
     groups = rooted.groupBy("centre").agg(
         F.ceil(F.count(F.lit(1)) / SHARE).cast("int").alias("shares"), F.min("root").alias("low"),
         F.max("root").alias("high")).where("low <> high").select("centre", "shares")
-    sketches = sets.select("class", F.size("shingles").alias("n"), "parity").join(signatures.drop("text_key"), "class")
-    apart = stored(rooted.join(groups, "centre").join(sketches, "class"))
+    split = stored(rooted.join(groups, "centre"))
+    wanted = stored(signatures.join(split.select("class").distinct(), "class"))
+    apart = stored(split.join(_sketches(read, wanted.drop("signature"), size), "class").join(
+        wanted.drop("text_key"), "class"))
     outside = apart.where("root <> inner").select(
         "centre", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
         *[F.col(c).alias(f"other_{c}") for c in ("class", "signature", "root", "n", "parity")])
@@ -229,37 +231,86 @@ def _pairs_of_outsiders(spokes: DataFrame, roots: DataFrame, signatures: DataFra
         F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct())
 
 
-def _full_sets(read: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The full shingle set, and its parity sketch, of each of the ``wanted`` classes."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                sets = [shingle_set(t.as_py(), size) for t in part.column("text")]
-                yield pa.RecordBatch.from_arrays([
-                    part.column("class"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                    pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
-                ], ["class", "shingles", "parity"])
+def _sketches(read: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The number of shingles ``n`` and the ``parity`` sketch of each of the ``wanted`` classes."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets in _cut(batches, size):
+            yield pa.RecordBatch.from_arrays([
+                part.column("class"), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
+            ], ["class", "n", "parity"])
 
-    texts = read.select("text_key", "text").join(small(wanted), "text_key")
-    return stored(texts.select("class", "text").mapInArrow(cut, "class long, shingles array<long>, parity array<long>")
-                  .dropDuplicates(["class"]))
+    return _texts(read, wanted).mapInArrow(sketch, "class long, n long, parity array<long>").dropDuplicates(["class"])
 
 
-def _asked(sets: DataFrame, classes: DataFrame) -> DataFrame:
-    """The full sets of these classes, marked for broadcast if they are small together."""
-    asked = sets.select("class", "shingles").join(small(stored(classes.distinct())), "class", "left_semi")
-    return F.broadcast(asked) if (asked.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES else asked
+def _texts(read: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts, copies included, of the ``wanted`` classes."""
+    return read.select("text_key", "text").join(small(wanted), "text_key").select("class", "text")
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets have the similarity asked for."""
-    both, asked = pairs, _asked(sets, pairs.select(F.explode(F.array("a", "b")).alias("class")))
-    for end in "ab":
-        both = both.join(asked.select(F.col("class").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
-    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    union = F.size("shingles_a") + F.size("shingles_b") - shared
-    return stored(both.where(100 * shared >= percent * union).select("a", "b"))
+def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Small batches of texts with their shingle sets; each class comes once, however many copies a task reads."""
+    seen = set()
+    for batch in batches:
+        new = []
+        for i, one in enumerate(batch.column("class").to_pylist()):
+            if one not in seen:
+                seen.add(one)
+                new.append(i)
+        for at in range(0, len(new), 256):
+            part = batch.take(pa.array(new[at:at + 256]))
+            yield part, [shingle_set(t.as_py(), size) for t in part.column("text")]
+
+
+def _confirm(pairs: DataFrame, read: DataFrame, signatures: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full sets have the similarity asked for.
+
+    The sets of all ``a`` that are paired with the same ``b`` meet there.  If
+    they are many, they are dealt to several meetings, each with the set of ``b``.
+    """
+    shares = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / SHARE).alias("shares"))
+    met = stored(pairs.join(shares, "b").select(
+        "a", "b", F.xxhash64("b", F.pmod(F.xxhash64("a"), "shares")).alias("meeting")))
+    places = stored(met.select(F.col("a").alias("class"), "meeting", F.lit(True).alias("guest")).unionByName(
+        met.select(F.col("b").alias("class"), "meeting", F.lit(False).alias("guest"))).distinct())
+    wanted = stored(places.select("class").distinct().join(signatures.select("class", "text_key"), "class"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets in _cut(batches, size):
+            yield pa.RecordBatch.from_arrays([
+                part.column("class"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+            ], ["class", "shingles"])
+
+    sets = _texts(read, wanted).mapInArrow(cut, "class long, shingles array<long>")
+    meetings = sets.join(small(places), "class").select("meeting", "guest", "class", "shingles").repartition("meeting")
+    return stored(meetings.sortWithinPartitions("meeting", "guest", "class").mapInArrow(
+        _comparer(percent), "a long, b long"))
+
+
+def _comparer(percent: int):
+    """Compares the sets that meet: each guest's with the host's, which comes first."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meeting, hosts, last = None, {}, None
+        for batch in batches:
+            links = []
+            rows = zip(*(batch.column(c).to_pylist() for c in ("meeting", "guest", "class")), batch.column("shingles"))
+            for at, guest, own, shingles in rows:
+                if at != meeting:
+                    meeting, hosts, last = at, {}, None
+                if guest and own == last:  # a copy of its text, read by another task
+                    continue
+                found = shingles.values.to_numpy()
+                if not guest:
+                    hosts[own] = found.copy()
+                    continue
+                last = own
+                for host, others in hosts.items():
+                    shared = len(np.intersect1d(found, others, assume_unique=True))
+                    if 100 * shared >= percent * (len(found) + len(others) - shared):
+                        links.append((own, host))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([link[k] for link in links], pa.int64()) for k in range(2)], ["a", "b"])
+    return compare
 
 
 def _label(signed: DataFrame, roots: DataFrame) -> DataFrame:

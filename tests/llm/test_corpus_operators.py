@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from arrearlytics.llm import components, decontaminate, licenses, line_dedup, near_duplicates, packing, personal_data
+from arrearlytics.llm import common, components, decontaminate, licenses, line_dedup, near_duplicates, packing, personal_data
 from arrearlytics.llm import quality_classifier, quality_rules, sharding, token_counts, tokens
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, class string, words string, hash string, "
@@ -146,6 +146,43 @@ def test_large_group_with_members_that_are_just_too_different(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
 
 
+def edited_copies(seed, count):
+    """Copies of one text, made up for the test: most have some words changed, and each comes twice."""
+    rng = random.Random(seed)
+    base, texts = sentence(rng, 120).split(), []
+    for i in range(count):
+        words = list(base)
+        for k in rng.sample(range(len(words)), i % 12):
+            words[k] = f"e{rng.randrange(400)}"
+        texts += [" ".join(words)] * 2
+    return texts
+
+
+def test_full_sets_travel_once_and_are_never_stored(spark, monkeypatch):
+    frames = []
+
+    def recorded(df):
+        frames.append((df.columns, df._jdf.queryExecution().executedPlan().toString()))
+        return common.stored(df)
+
+    monkeypatch.setattr(near_duplicates, "stored", recorded)
+    docs = spark.createDataFrame(list(enumerate(edited_copies(5, 40))), "doc_id long, text string")
+    near_duplicates.find_near_duplicates(docs, shingle=2).collect()
+    assert not [columns for columns, _ in frames if "shingles" in columns]
+    moved = [plan.split("MapInArrow")[1] for _, plan in frames if plan.count("MapInArrow") == 2]
+    assert moved and all(way.count("Exchange hashpartitioning") == 1 for way in moved)
+
+
+def test_sets_dealt_to_several_meetings_find_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHARE", 3)
+    texts = edited_copies(6, 60)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    expected = linked({i: set(zip(t.split(), t.split()[1:], strict=False)) for i, t in enumerate(texts)}, 80)
+    assert 5 < len(set(expected.values())) < 60
+    found = near_duplicates.find_near_duplicates(docs, shingle=2)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
 def test_parity_sketches_never_overstate_a_difference():
     rng = np.random.default_rng(3)
     for size in (0, 1, 50, 3000):
