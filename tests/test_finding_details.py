@@ -48,8 +48,12 @@ def adds_up(found, got):
 def test_occurrences_add_up_to_the_violations_of_every_mart(spark):
     src = load_sources(spark, table_dir("sf0.01"))
     built = {n: df.persist() for n, df in runs.build_marts(src).items()}
-    found = runs.mart_findings(spark, built)
-    assert adds_up(found, details.finding_details(found, built))
+    try:
+        found = runs.mart_findings(spark, built)
+        assert adds_up(found, details.finding_details(found, built))
+    finally:
+        for df in built.values():
+            df.unpersist()
 
 
 def test_empty_marts_fail_as_a_whole(spark):
